@@ -56,4 +56,4 @@ def int_key(c, dtype: str = "double", key_type: str = "int") -> Column:
 def is_whole(c) -> Column:
     """True when a present numeric key has no fractional part."""
     c = _col(c)
-    return c == F.floor(c)
+    return c == F.bround(c, 0)
