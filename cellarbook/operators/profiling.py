@@ -115,11 +115,12 @@ def approx_quantiles(df: DataFrame, column: str, fractions: Sequence[float], acc
     """One row per fraction: a value whose rank is within n / accuracy of the exact quantile rank."""
     qs = [float(f) for f in fractions]
     values = F.percentile_approx(F.col(column), F.array(*[F.lit(f) for f in qs]), accuracy)
+    fractions_col = F.array(*[F.lit(f) for f in qs])
     return (
         df.where(F.col(column).isNotNull())
         .agg(values.alias("_values"))
-        .select(F.explode(F.arrays_zip(F.array(*[F.lit(f) for f in qs]), F.col("_values"))).alias("_q"))
-        .select(F.col("_q.0").alias("quantile"), F.col("_q.1").alias(column))
+        .select(F.posexplode("_values").alias("_pos", column))
+        .select(F.element_at(fractions_col, F.col("_pos") + 1).alias("quantile"), column)
     )
 
 

@@ -43,7 +43,7 @@ class Workspace:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -81,6 +81,15 @@ class Workspace:
         self._swap(name, location)
         return self.table(name)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table (creating it if needed) as one more committed write into its version."""
+        if not self.exists(name):
+            return self.save(name, df)
+        location = self.location(name)
+        df.write.mode("append").parquet(location)
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return self.table(name)
+
     def replace(self, name: str, derive) -> DataFrame:
         """Replace a table by ``derive(current table)``, which may read the table itself."""
         return self.save(name, derive(self.table(name)))
