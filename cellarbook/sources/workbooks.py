@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from cellarbook.sources.files import filesystem
 from cellarbook.sources.xlsx import MAX_SHEET_ROWS, Workbook, WorkbookError, write_workbook
 
 # Required columns of each kind of extract, in the order they are checked, with
@@ -167,17 +168,6 @@ def ingest_log(decoded: DataFrame) -> DataFrame:
 # ---- writing ---------------------------------------------------------------
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and in-filesystem path of a folder given as a local path or a URI."""
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), re.sub(r"^file:/*", "/", path)
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    if not path.startswith("/"):
-        raise ValueError(f"workbook folders must be absolute paths or URIs, got {path!r}")
-    return pafs.LocalFileSystem(), path
-
-
 class _Written(WriterCommitMessage):
     def __init__(self, files: list[str]):
         self.files = files
@@ -227,8 +217,8 @@ class WorkbookWriter(DataSourceArrowWriter):
 
         context = TaskContext.get()
         task = f"{context.partitionId():05d}-{context.attemptNumber()}" if context else uuid.uuid4().hex[:8]
-        fs, _ = _filesystem(self.folder)
-        staging = _filesystem(self.staging)[1]
+        fs, _ = filesystem(self.folder)
+        staging = filesystem(self.staging)[1]
         fs.create_dir(staging, recursive=True)
         self.staging = staging
         rows = (tuple(r) for batch in iterator for r in zip(*[c.to_pylist() for c in batch.columns]))
@@ -243,8 +233,8 @@ class WorkbookWriter(DataSourceArrowWriter):
         return _Written(files)
 
     def commit(self, messages: list[_Written]) -> None:
-        fs, folder = _filesystem(self.folder)
-        staging = _filesystem(self.staging)[1]
+        fs, folder = filesystem(self.folder)
+        staging = filesystem(self.staging)[1]
         version_dir = f"{folder}/v-{self.version}"
         fs.create_dir(version_dir, recursive=True)
         files = [f for m in messages if m is not None for f in m.files]
@@ -259,8 +249,8 @@ class WorkbookWriter(DataSourceArrowWriter):
             out.write(f"v-{self.version}".encode())
 
     def abort(self, messages: list[_Written]) -> None:
-        fs, _ = _filesystem(self.folder)
-        staging = _filesystem(self.staging)[1]
+        fs, _ = filesystem(self.folder)
+        staging = filesystem(self.staging)[1]
         if fs.get_file_info(staging).type != pafs.FileType.NotFound:
             fs.delete_dir(staging)
 
@@ -307,7 +297,7 @@ def write_workbooks(
 
 def current_version(folder: str) -> str:
     """The version folder ``_CURRENT`` points at."""
-    fs, root = _filesystem(folder)
+    fs, root = filesystem(folder)
     with fs.open_input_stream(f"{root}/_CURRENT") as fh:
         return f"{folder.rstrip('/')}/{fh.read().decode().strip()}"
 
