@@ -29,7 +29,11 @@ READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    # An unquoted empty field is null; a quoted empty field ("") stays an empty
+    # string. The parser reports the former as the null marker below, which
+    # never occurs in text, and the latter as an empty value.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
