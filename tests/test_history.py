@@ -90,11 +90,11 @@ def test_streaming_ingest_survives_restart(spark, sf_small):
             web.where(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/part-{tag}-{i:03d}")
 
     land(files[:half], "a")
-    source = landing_stream(spark, landing, web.schema, "*.parquet")
+    source = landing_stream(spark, f"{landing}/*", web.schema, "*.parquet")
     ingest_history(spark, source, f"{out}/history", f"{out}/ckpt").awaitTermination()
     land(files[half:], "b")
     land(files[:2], "c")
-    source = landing_stream(spark, landing, web.schema, "*.parquet")
+    source = landing_stream(spark, f"{landing}/*", web.schema, "*.parquet")
     ingest_history(spark, source, f"{out}/history", f"{out}/ckpt").awaitTermination()
     got = history_table(spark, f"{out}/history")
     columns = [c for c in web.columns if c != "loaded_at"]
@@ -110,9 +110,9 @@ def test_streaming_metrics_survive_restart(spark, sf_small):
     out = tempfile.mkdtemp(prefix="cellarbook-stream-")
     early, late = erp.randomSplit([0.7, 0.3], seed=7)
     early.write.parquet(f"{landing}/part-1")
-    start_extract_metrics(landing_stream(spark, landing, erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
+    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
     late.write.parquet(f"{landing}/part-2")
-    start_extract_metrics(landing_stream(spark, landing, erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
+    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
     got = current_metrics(spark, f"{out}/m")
     want = erp.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
