@@ -41,16 +41,21 @@ def salted_join(
     key: str,
     hot_key_rows: int = HOT_KEY_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys of ``big`` across ``salt_buckets`` tasks.
 
+    Hot keys are counted on ``hot_source`` when given: a cheap one-column scan
+    whose per-key counts are at least those of ``big`` (for instance the raw
+    rows ``big`` is cleaned from), so ``big`` itself is not computed twice.
     The hot-key list is bounded by ``MAX_HOT_KEYS`` rows, so broadcasting it is
     safe; keys beyond the list take the ordinary shuffle path, so the result
-    is exact either way. Row order inside a bucket is decided by a hash of the
-    whole row, so a retried task salts its rows the same way.
+    is exact either way. A row's bucket is a hash of the whole row, so a
+    retried task salts its rows the same way.
     """
     spark = big.sparkSession
-    hot_rows = hot_keys(big, key, hot_key_rows).collect()
+    source = big if hot_source is None else hot_source
+    hot_rows = hot_keys(source.select(key), key, hot_key_rows).collect()
     if not hot_rows:
         return big.join(small, key, "inner")
     hot = spark.createDataFrame(hot_rows, big.select(key).schema).withColumn("_hot", F.lit(True))
@@ -90,13 +95,17 @@ def bridge_join(
     links_clean: DataFrame,
     web_clean: DataFrame,
     hot_key_rows: int = HOT_KEY_ROWS,
+    web_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Catalogue -> mapping -> web product rows; repeated keys on any side multiply rows.
 
-    SKUs compare exactly (case, blanks and leading zeros matter).
+    SKUs compare exactly (case, blanks and leading zeros matter). ``web_keys``
+    (a column ``id_web`` with at least as many rows per SKU as ``web_clean``)
+    lets the hot-SKU count scan the raw export instead of recomputing the
+    clean table.
     """
     erp_links = erp_clean.join(links_clean, "product_id", "inner")
-    joined = salted_join(web_clean, erp_links, "id_web", hot_key_rows=hot_key_rows)
+    joined = salted_join(web_clean, erp_links, "id_web", hot_key_rows=hot_key_rows, hot_source=web_keys)
     return joined.select(
         "product_id", "id_web", "price", "stock_quantity", "stock_status", "total_sales", "post_title"
     )

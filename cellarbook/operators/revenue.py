@@ -18,6 +18,7 @@ def product_revenue(
     links_clean: DataFrame,
     web_clean: DataFrame,
     hot_key_rows: int = HOT_KEY_ROWS,
+    web_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per matched (catalogue row, link, web row) with its revenue.
 
@@ -25,7 +26,7 @@ def product_revenue(
     chiffre_affaires = price * total_sales, null when the price is missing.
     Identical output rows (catalogue rows differing only in stock) are kept.
     """
-    joined = bridge_join(erp_clean, links_clean, web_clean, hot_key_rows=hot_key_rows)
+    joined = bridge_join(erp_clean, links_clean, web_clean, hot_key_rows=hot_key_rows, web_keys=web_keys)
     units = units_or_zero("total_sales")
     return joined.select(
         "product_id",

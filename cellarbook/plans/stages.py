@@ -12,7 +12,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
+from cellarbook.operators.cleaning import (
+    clean_catalog,
+    clean_product_links,
+    clean_web_products,
+    web_product_keys,
+)
 from cellarbook.operators.reconcile import HOT_KEY_ROWS
 from cellarbook.operators.revenue import product_revenue
 from cellarbook.operators.scoring import classify
@@ -42,7 +47,13 @@ class Stages:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return product_revenue(self.erp_clean, self.liaison_clean, self.web_clean, self.hot_key_rows)
+        return product_revenue(
+            self.erp_clean,
+            self.liaison_clean,
+            self.web_clean,
+            self.hot_key_rows,
+            web_keys=web_product_keys(self.raw.web),
+        )
 
     @cached_property
     def scored(self) -> DataFrame:
