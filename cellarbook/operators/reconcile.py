@@ -15,8 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.sources.files import file_fingerprint
+
 # A join key holding at least this many rows on the large side is split.
 HOT_KEY_ROWS = 2_000_000
+# Inputs whose files total less than this cannot fill one skewed shuffle
+# partition (adaptive execution treats partitions under 256 MB as normal, and
+# Parquet expands several times when decoded), so they skip the hot-key count.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
 # Most hot keys handled by salting; the rest still join exactly, unsalted.
 MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 64
@@ -35,6 +41,19 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS)
     )
 
 
+def _below(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` reads only files whose sizes add up to less than ``limit`` bytes."""
+    files = df.inputFiles()
+    if not files:
+        return False
+    total = 0
+    for _, size, _ in file_fingerprint(files):
+        total += size
+        if total >= limit:
+            return False
+    return True
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -55,6 +74,8 @@ def salted_join(
     """
     spark = big.sparkSession
     source = big if hot_source is None else hot_source
+    if _below(source, SMALL_INPUT_BYTES):
+        return big.join(small, key, "inner")
     hot_rows = hot_keys(source.select(key), key, hot_key_rows).collect()
     if not hot_rows:
         return big.join(small, key, "inner")

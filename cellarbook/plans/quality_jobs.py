@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.operators import quality as q
+from cellarbook.operators.scoring import with_z_score
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.tables import Workspace
@@ -85,9 +86,20 @@ def classification_gate_job(spark: SparkSession, base_dir: str, expect: Expectat
     return _gate_job(spark, base_dir, expect.gates()[3])
 
 
+def materialized_inputs(ws: Workspace, stages: Stages) -> dict[str, DataFrame]:
+    """Gate inputs written once as tables, so the join behind three gates and the scores runs once."""
+    merged = ws.save("merged", stages.merged)
+    return {
+        "erp_clean": stages.erp_clean,
+        "web_clean": stages.web_clean,
+        "merged": merged,
+        "scored": with_z_score(merged),
+    }
+
+
 def quality_gate_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
     """Audit: all sixteen checks of the four gates, evaluated without stopping."""
-    tables = gate_inputs(Stages.read(spark, base_dir))
+    tables = materialized_inputs(Workspace.fresh(spark, "quality_audit"), Stages.read(spark, base_dir))
     out = None
     for gate in expect.gates():
         rows = q.evaluate(gate, tables)
