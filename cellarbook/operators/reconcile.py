@@ -172,3 +172,35 @@ def unmatched_keys(erp_clean: DataFrame, links_clean: DataFrame, web_clean: Data
         .unionByName(count_missing("link_without_web", link_skus, web_skus, "id_web"))
         .unionByName(count_missing("web_without_link", web_skus, link_skus, "id_web"))
     )
+
+
+def double_counted_sales(merged: DataFrame, web_clean: DataFrame) -> DataFrame:
+    """SKUs whose joined rows come from several products, with the units and revenue counted twice.
+
+    Per such SKU: products (distinct product_id), merged_rows, counted_units
+    (units over its joined rows), web_units (units over its clean web rows,
+    each counted once, missing as 0), excess_units = counted_units - web_units,
+    and counted_revenue (revenue over its joined rows).
+    """
+    per_sku = (
+        merged.groupBy("id_web")
+        .agg(
+            F.count_distinct("product_id").alias("products"),
+            F.count(F.lit(1)).alias("merged_rows"),
+            F.sum(F.col("total_sales").cast("decimal(38,10)")).alias("_counted"),
+            F.sum(F.col("chiffre_affaires").cast("decimal(38,10)")).alias("_revenue"),
+        )
+        .where(F.col("products") > 1)
+    )
+    web_units = web_clean.groupBy("id_web").agg(
+        F.sum(F.coalesce(F.col("total_sales"), F.lit(0.0)).cast("decimal(38,10)")).alias("_web")
+    )
+    return per_sku.join(web_units, "id_web", "inner").select(
+        "id_web",
+        "products",
+        "merged_rows",
+        F.col("_counted").cast("double").alias("counted_units"),
+        F.col("_web").cast("double").alias("web_units"),
+        (F.col("_counted") - F.col("_web")).cast("double").alias("excess_units"),
+        F.col("_revenue").cast("double").alias("counted_revenue"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.keys import is_missing
 from cellarbook.operators import profiling as p
 from cellarbook.operators.cleaning import PRODUCT_POST_TYPE
-from cellarbook.operators.reconcile import duplicate_groups, link_fanout, unmatched_keys
+from cellarbook.operators.reconcile import double_counted_sales, duplicate_groups, link_fanout, unmatched_keys
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.raw import ERP_TABLE, LINKS_TABLE, WEB_TABLE, RawExtracts, read_table
@@ -275,3 +275,25 @@ def null_key_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
         one = written.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+DOUBLE_COUNTED_SALES_SQL = with_stages(
+    """
+SELECT m.id_web, m.products, m.merged_rows,
+       CAST(m.counted AS DOUBLE) AS counted_units, CAST(w.web AS DOUBLE) AS web_units,
+       CAST(m.counted - w.web AS DOUBLE) AS excess_units, CAST(m.revenue AS DOUBLE) AS counted_revenue
+FROM (SELECT id_web, count(DISTINCT product_id) AS products, count(*) AS merged_rows,
+             sum(CAST(total_sales AS DECIMAL(38,10))) AS counted,
+             sum(CAST(chiffre_affaires AS DECIMAL(38,10))) AS revenue
+      FROM merged GROUP BY id_web HAVING count(DISTINCT product_id) > 1) m
+JOIN (SELECT id_web, sum(CAST(COALESCE(total_sales, 0) AS DECIMAL(38,10))) AS web
+      FROM web_clean GROUP BY id_web) w ON m.id_web = w.id_web
+""",
+    upto="merged",
+)
+
+
+def double_counted_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs linked to several products whose units the join counts more than once."""
+    s = Stages.read(spark, base_dir)
+    return double_counted_sales(s.merged, s.web_clean)
