@@ -18,6 +18,7 @@ it evaluated and ends with ``GateFailure`` at the first failing gate.
 
 from __future__ import annotations
 
+import argparse
 import hashlib
 import json
 from collections.abc import Callable
@@ -35,7 +36,9 @@ from cellarbook.plans.quality_jobs import Expectations
 from cellarbook.sources.csv import SCORED_SCHEMA, read_csv, write_csv
 from cellarbook.sources.files import file_fingerprint, read_record, remove_tree, write_record
 from cellarbook.sources.raw import RawExtracts
+from cellarbook.session import JOB_CONF
 from cellarbook.sources.tables import Workspace
+from cellarbook.sources.workbooks import decode_workbooks, landing_files, raw_rows
 
 # Stages in run order.
 STAGES = [
@@ -112,9 +115,6 @@ class MonthlyRun:
                 remove_tree(path)
             remove_tree(self._record_path(stage))
 
-    def _tables(self, **frames: DataFrame) -> dict:
-        return {"tables": {name: self.ws.location(name) for name in frames}}
-
     # ---- gates ------------------------------------------------------------
 
     def _gate(self, stage: str, gate: q.Gate, upstream: list[str], inputs: Callable[[], dict]) -> dict:
@@ -276,3 +276,54 @@ def resume_monthly_run_job(spark: SparkSession, base_dir: str, expect: Expectati
     except q.GateFailure:
         pass
     return monthly_revenue_run(spark, raw, ws.folder, "run", expect)
+
+
+def raw_from_landing(spark: SparkSession, landing: str) -> RawExtracts:
+    """Raw extracts decoded from a landing folder of workbooks (erp/, liaison/, web/ subfolders)."""
+    decoded = decode_workbooks(landing_files(spark, landing))
+    return RawExtracts(
+        raw_rows(decoded, "erp").drop("path"),
+        raw_rows(decoded, "liaison").drop("path"),
+        raw_rows(decoded, "web").drop("path"),
+    )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: ``python -m cellarbook.plans.monthly --raw-dir D --output O --run-id R [figures]``.
+
+    Under spark-submit, ship the package with ``--py-files`` and run this module.
+    """
+    parser = argparse.ArgumentParser(description="Monthly revenue run behind four quality gates.")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw-dir", help="folder with erp_catalog, product_links, web_export Parquet tables")
+    source.add_argument("--landing-dir", help="folder of workbook extracts in erp/, liaison/, web/")
+    parser.add_argument("--output", required=True, help="shared output folder")
+    parser.add_argument("--run-id", required=True, help="run identifier; the same id resumes a stopped run")
+    defaults = Expectations()
+    parser.add_argument("--erp-rows", type=int, default=defaults.erp_rows)
+    parser.add_argument("--web-rows", type=int, default=defaults.web_rows)
+    parser.add_argument("--merged-rows", type=int, default=defaults.merged_rows)
+    parser.add_argument("--control-total", type=float, default=defaults.control_total)
+    parser.add_argument("--premium-rows", type=int, default=defaults.premium_rows)
+    args = parser.parse_args(argv)
+
+    builder = SparkSession.builder.appName(f"monthly-revenue-{args.run_id}")
+    for key, value in JOB_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    raw = (
+        RawExtracts.read(spark, args.raw_dir) if args.raw_dir else raw_from_landing(spark, args.landing_dir)
+    )
+    expect = Expectations(args.erp_rows, args.web_rows, args.merged_rows, args.control_total, args.premium_rows)
+    try:
+        rows = monthly_revenue_run(spark, raw, args.output, args.run_id, expect)
+    except q.GateFailure as failure:
+        failure.results.show(truncate=False)
+        print(failure.message)
+        return 1
+    rows.show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -189,3 +189,22 @@ def test_workspace_create_refuses_existing_and_replace_swaps(spark):
     assert [tuple(r) for r in ws.table("t1").collect()] == [(1, 2)]
     ws.replace("t1", lambda df: df.withColumn("b", F.col("a") * 2).drop("b").withColumn("b", F.col("a") * 2))
     assert ws.table("t1").columns == ["a", "b"]
+
+
+def test_landing_folder_reads_like_the_landing_table(spark, sf_mid):
+    from cellarbook.plans.monthly import raw_from_landing
+    from cellarbook.sources.workbooks import landing_files
+
+    table = spark.read.parquet(os.path.join(sf_mid, "landing_workbooks.parquet"))
+    landing = tempfile.mkdtemp(prefix="cellarbook-landing-")
+    for row in table.select("path", "content").collect():
+        target = os.path.join(landing, row["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(row["content"])
+    files = landing_files(spark, landing)
+    assert files.count() == table.count()
+    from_table = decode_workbooks(table)
+    raw = raw_from_landing(spark, landing)
+    for kind, df in (("erp", raw.erp), ("liaison", raw.links), ("web", raw.web)):
+        assert sorted(map(str, df.collect())) == sorted(map(str, raw_rows(from_table, kind).drop("path").collect()))
