@@ -1,4 +1,4 @@
-"""Reference SQL for the stage tables, written for DuckDB over the raw tables.
+"""SQL statements of the stage tables, written for DuckDB over the raw tables.
 
 Each statement states what a stage returns in plain SQL, so that tests can
 compare the Spark jobs with an independent engine over the same Parquet

@@ -1,5 +1,5 @@
 """Physical plans: filters and columns reach the scans, no Python or single-task steps in the hot path,
-and the queries without reference SQL checked against brute-force versions."""
+and the queries without an SQL statement checked against brute-force versions."""
 
 from __future__ import annotations
 
