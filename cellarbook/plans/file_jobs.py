@@ -101,16 +101,6 @@ def revenue_report_job(spark: SparkSession, base_dir: str, expect: Expectations
     return revenue_detail(merged)
 
 
-PUBLISH_CLASS_FILES_SQL = with_stages(
-    """
-SELECT CASE WHEN z_score > 2 THEN 'vins_premium' ELSE 'vins_ordinaires' END AS file,
-       product_id, id_web, nom_produit, price, total_sales, chiffre_affaires, z_score
-FROM scored WHERE z_score IS NOT NULL
-""",
-    upto="scored",
-)
-
-
 def publish_class_files(ws: Workspace, gate: q.Gate, scored_table: str = "merged") -> DataFrame:
     """Enforce the classification gate, then copy the staged class files to the output folder."""
     spark = ws.spark

@@ -67,6 +67,11 @@ def test_run_passes_all_gates_and_publishes(spark, raw):
     published = published_class_rows(spark, run_folder)
     counts = {r["file"]: r["count"] for r in published.groupBy("file").count().collect()}
     assert counts == {"vins_premium": 30, "vins_ordinaires": 684}
+    scored = MonthlyRun(spark, raw, out, "m1").ws.table("merged")
+    labelled = scored.select(
+        F.when(F.col("z_score") > 2, "vins_premium").otherwise("vins_ordinaires").alias("file"), "*"
+    )
+    assert sorted(map(str, published.collect())) == sorted(map(str, labelled.collect()))
 
 
 def test_failed_gate_blocks_later_outputs(spark, raw):
