@@ -27,12 +27,23 @@ CLEANERS = {
 }
 
 
-def _null_safe_anti(new: DataFrame, existing: DataFrame) -> DataFrame:
+def _null_safe_equal(left: DataFrame, right: DataFrame):
     cond = None
-    for c in new.columns:
-        eq = new[c].eqNullSafe(existing[c])
+    for c in left.columns:
+        eq = left[c].eqNullSafe(right[c])
         cond = eq if cond is None else cond & eq
-    return new.join(existing, cond, "left_anti")
+    return cond
+
+
+def _null_safe_anti(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``new`` not already in ``existing`` (nulls compare equal).
+
+    The committed table only is large; a semi-join first keeps the few
+    existing rows that match new ones (Spark broadcasts the new rows when its
+    runtime size check allows), so the full table is scanned but not shuffled.
+    """
+    overlap = existing.join(new, _null_safe_equal(existing, new), "left_semi")
+    return new.join(overlap, _null_safe_equal(new, overlap), "left_anti")
 
 
 class IncrementalLoader:
