@@ -75,7 +75,7 @@ def _typed(cell, kind: str):
 
 
 def decode_file(path: str, content: bytes, strict: bool) -> Iterator[dict]:
-    """Rows of one landed workbook: one file row (status, data_rows), then its data rows."""
+    """Rows of one landed workbook, streamed: its typed data rows, then one file row (status, data_rows)."""
     kind = kind_of(path)
     if kind is None:
         yield {"path": path, "kind": None, "is_file_row": True, "status": "unknown kind", "data_rows": 0}
@@ -95,7 +95,7 @@ def decode_file(path: str, content: bytes, strict: bool) -> Iterator[dict]:
         yield {"path": path, "kind": kind, "is_file_row": True, "status": f"missing column {missing[0]}", "data_rows": 0}
         return
     positions = [(name, header[name], typ) for name, typ in columns]
-    out = []
+    count = 0
     for row_number, cells in rows:
         present = [cells.get(col) for _, col, _ in positions]
         if all(c is None for c in present):
@@ -103,30 +103,35 @@ def decode_file(path: str, content: bytes, strict: bool) -> Iterator[dict]:
         record = {"path": path, "kind": kind, "is_file_row": False, "row_number": row_number}
         for (name, _, typ), cell in zip(positions, present):
             record[name] = _typed(cell, typ)
-        out.append(record)
-    yield {"path": path, "kind": kind, "is_file_row": True, "status": "ok", "data_rows": len(out)}
-    yield from out
+        count += 1
+        yield record
+    yield {"path": path, "kind": kind, "is_file_row": True, "status": "ok", "data_rows": count}
+
+
+_ARROW_TYPES = {"string": pa.string(), "boolean": pa.bool_(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+BATCH_ROWS = 8192
 
 
 def _decoder(strict: bool):
     names = DECODED_SCHEMA.fieldNames()
-    arrow_schema = pa.schema(
-        [pa.field(f.name, {"string": pa.string(), "boolean": pa.bool_(), "bigint": pa.int64(),
-                            "int": pa.int32(), "double": pa.float64()}[f.dataType.simpleString()])
-         for f in DECODED_SCHEMA.fields]
-    )
+    arrow_schema = pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in DECODED_SCHEMA.fields])
+
+    def to_batch(chunk: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({n: [r.get(n) for r in chunk] for n in names}, schema=arrow_schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                records = list(decode_file(path, contents[i].as_py(), strict))
-                for start in range(0, len(records), 8192):
-                    chunk = records[start : start + 8192]
-                    yield pa.RecordBatch.from_pydict(
-                        {n: [r.get(n) for r in chunk] for n in names}, schema=arrow_schema
-                    )
+                chunk: list[dict] = []
+                for record in decode_file(path, contents[i].as_py(), strict):
+                    chunk.append(record)
+                    if len(chunk) == BATCH_ROWS:
+                        yield to_batch(chunk)
+                        chunk = []
+                if chunk:
+                    yield to_batch(chunk)
 
     return decode
 
@@ -318,6 +323,12 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
     )
     names = ["path", "row_number"] + [n for n, _ in columns]
 
+    def to_batch(records: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[j] for r in records], type=arrow_schema.field(j).type) for j in range(len(names))],
+            schema=arrow_schema,
+        )
+
     def decode(batches):
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -334,11 +345,11 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
                         continue
                     typed = [_typed(v, "long" if t in ("long", "int") else t) for v, (_, t) in zip(values, columns)]
                     records.append([path, row_number, *typed])
+                    if len(records) == BATCH_ROWS:
+                        yield to_batch(records)
+                        records = []
                 if records:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([r[j] for r in records], type=arrow_schema.field(j).type) for j in range(len(names))],
-                        schema=arrow_schema,
-                    )
+                    yield to_batch(records)
 
     files = landing_files(spark, folder).select("path", "content")
     parts = spark.sparkContext.defaultParallelism
