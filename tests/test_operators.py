@@ -206,3 +206,18 @@ def test_bridge_join_hot_sku_is_exact(spark, dirty):
     salted = sorted(tuple(r) for r in bridge_join(erp, links, web, hot_key_rows=1).collect())
     plain = sorted(tuple(r) for r in bridge_join(erp, links, web).collect())
     assert salted == plain and all(not (isinstance(v, float) and math.isnan(v)) for row in salted for v in row)
+
+
+def test_salted_bridge_join_on_real_tables(spark, sf_mid, monkeypatch):
+    from cellarbook.operators import reconcile
+    from cellarbook.operators.cleaning import web_product_keys
+    from cellarbook.sources.raw import RawExtracts
+
+    raw = RawExtracts.read(spark, sf_mid)
+    erp, links, web = clean_catalog(raw.erp), clean_product_links(raw.links), clean_web_products(raw.web)
+    plain = sorted(map(str, product_revenue(erp, links, web).collect()))
+    monkeypatch.setattr(reconcile, "SMALL_INPUT_BYTES", 0)
+    hot = [r[0] for r in reconcile.hot_keys(web_product_keys(raw.web), "id_web", 100).collect()]
+    assert hot, "the gift-box SKU should count as hot at this threshold"
+    salted = product_revenue(erp, links, web, hot_key_rows=100, web_keys=web_product_keys(raw.web))
+    assert sorted(map(str, salted.collect())) == plain
