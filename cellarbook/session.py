@@ -24,6 +24,11 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Target sizes for scan splits and for post-shuffle partitions after
+    # adaptive coalescing; set spark.sql.shuffle.partitions high enough that
+    # the largest shuffle starts at or below this size per partition.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
 }
 
 OUTPUT_DIR_CONF = "spark.cellarbook.dir"

@@ -112,3 +112,16 @@ def test_run_on_raw_tables_stops_at_cleaning_gate(spark, sf_small):
         monthly_revenue_run(spark, RawExtracts.read(spark, sf_small), out, "m4")
     assert failure.value.gate == "tests_nettoyage"
     assert failure.value.results.where(F.col("gate") == "tests_nettoyage").count() == 4
+
+
+def test_classification_gate_failure_keeps_report_but_not_class_files(spark, raw):
+    out = tempfile.mkdtemp(prefix="cellarbook-monthly-")
+    with pytest.raises(GateFailure) as failure:
+        monthly_revenue_run(spark, raw, out, "m5", Expectations(premium_rows=31))
+    assert str(failure.value) == "ERREUR TEST: Vins premium != 31"
+    assert failure.value.results.count() == 16
+    run_folder = os.path.join(out, "runs", "m5")
+    assert read_report_detail(spark, os.path.join(run_folder, "output", "rapport_chiffre_affaires")).count() == 714
+    assert not os.path.exists(os.path.join(run_folder, "output", "vins_premium"))
+    assert not os.path.exists(os.path.join(run_folder, "output", "vins_ordinaires"))
+    assert MonthlyRun(spark, raw, out, "m5").ws.table("merged").columns[-1] == "z_score"
