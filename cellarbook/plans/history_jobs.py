@@ -12,14 +12,24 @@ from cellarbook.operators.scoring import classify
 from cellarbook.plans.incremental import IncrementalLoader, load_log_summary
 from cellarbook.plans.sql import LIAISON_CLEAN_SQL, MERGED_SQL, SCORED_SQL, CLASSIFIED_SQL
 from cellarbook.sources.raw import ERP_TABLE, WEB_TABLE, RawExtracts, read_table
+from cellarbook.sources.state import KeyedStateTable
 from cellarbook.sources.tables import Workspace
 
 
-def upsert_latest(ws: Workspace, table: str, incoming: DataFrame, latest) -> DataFrame:
-    """Merge ``incoming`` versions into ``table`` keeping each key's latest state (idempotent)."""
+def upsert_latest(ws: Workspace, table: str, key: str, incoming: DataFrame, latest) -> DataFrame:
+    """Merge ``incoming`` versions into ``table`` in place by ``key``, keeping each key's latest state.
+
+    Only the key buckets the incoming rows touch are rewritten; applying the
+    same extract again changes nothing.
+    """
+    state = KeyedStateTable(ws.spark, ws.path("state", table), key)
+    state.merge(incoming, latest)
+    name = f"{ws.database}.{table}"
     if not ws.exists(table):
-        return ws.save(table, latest(incoming))
-    return ws.replace(table, lambda current: latest(current.unionByName(incoming)))
+        ws.spark.catalog.createTable(name, path=state.path, source="parquet")
+    ws.spark.catalog.recoverPartitions(name)
+    ws.spark.catalog.refreshTable(name)
+    return ws.table(table).drop("key_bucket")
 
 
 LATEST_CATALOG_UPSERT_SQL = """
@@ -37,7 +47,7 @@ def latest_catalog_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every ERP extract into a catalogue table keyed by product, keeping the latest state."""
     ws = Workspace.fresh(spark, "catalog_upsert")
     incoming = catalog_versions(read_table(spark, base_dir, ERP_TABLE))
-    return upsert_latest(ws, "catalog_latest", incoming, latest_catalog)
+    return upsert_latest(ws, "catalog_latest", "product_id", incoming, latest_catalog)
 
 
 LATEST_WEB_UPSERT_SQL = """
@@ -56,7 +66,7 @@ def latest_web_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every web export into a post table keyed by post number, keeping the latest version."""
     ws = Workspace.fresh(spark, "web_upsert")
     incoming = post_versions(read_table(spark, base_dir, WEB_TABLE))
-    return upsert_latest(ws, "posts_latest", incoming, latest_posts)
+    return upsert_latest(ws, "posts_latest", "post_id", incoming, latest_posts)
 
 
 def latest_inputs(raw: RawExtracts) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -34,8 +34,9 @@ def test_upsert_order_and_repeats_do_not_matter(spark, sf_small):
     ws = Workspace.fresh(spark, "upsert_test")
     for name in list(reversed(files)) + files[:2]:
         extract = catalog_versions(raw.where(F.col("source_file") == name))
-        upsert_latest(ws, "catalog", extract, latest_catalog)
-    assert _sorted(ws.table("catalog")) == _sorted(all_at_once)
+        table = upsert_latest(ws, "catalog", "product_id", extract, latest_catalog)
+    assert _sorted(table) == _sorted(all_at_once)
+    assert _sorted(ws.table("catalog").drop("key_bucket")) == _sorted(all_at_once)
 
 
 def _micros(ts: datetime) -> int:
