@@ -17,6 +17,7 @@ from cellarbook.functions.keys import int_key, is_missing, is_whole
 from cellarbook.functions.text import normal_title
 from cellarbook.operators.cleaning import PRODUCT_POST_TYPE, web_products
 from cellarbook.operators.scoring import ordinary, premium
+from cellarbook.session import ship_package
 
 
 def web_row_counts(raw_web: DataFrame) -> DataFrame:
@@ -126,6 +127,7 @@ def approx_quantiles(df: DataFrame, column: str, fractions: Sequence[float], acc
 
 def title_variants(web_clean: DataFrame) -> DataFrame:
     """SKUs whose titles collapse to fewer spelling-insensitive forms than stored forms."""
+    ship_package(web_clean.sparkSession)
     titles = web_clean.where(F.col("post_title").isNotNull()).select("id_web", "post_title").distinct()
     return (
         titles.withColumn("_normal", normal_title("post_title"))

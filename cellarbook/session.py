@@ -9,8 +9,10 @@ the session get a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,28 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Operators that run Python inside tasks (the workbook codec, the title
+    normal form) call this once per application; it adds a zip of the package
+    with ``SparkContext.addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cellarbook-pkg-"), "cellarbook.zip")
+    with zipfile.ZipFile(archive, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

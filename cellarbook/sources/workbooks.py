@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from cellarbook.session import ship_package
 from cellarbook.sources.files import filesystem
 from cellarbook.sources.xlsx import MAX_SHEET_ROWS, Workbook, WorkbookError, write_workbook
 
@@ -143,6 +144,7 @@ def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None =
     the job with an error naming the file; otherwise it gets a status row.
     """
     spark = files.sparkSession
+    ship_package(spark)
     parts = tasks or spark.sparkContext.defaultParallelism
     spread = files.select("path", "content").repartition(parts, "path")
     return spread.mapInArrow(_decoder(strict), DECODED_SCHEMA)
@@ -283,6 +285,7 @@ def write_workbooks(
     max_rows: int = MAX_SHEET_ROWS - 1,
 ) -> str:
     """Write ``df`` as workbooks into a new version of ``folder``; return the version folder."""
+    ship_package(df.sparkSession)
     register_workbook_source(df.sparkSession)
     version = uuid.uuid4().hex[:12]
     (
@@ -351,6 +354,7 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
                 if records:
                     yield to_batch(records)
 
+    ship_package(spark)
     files = landing_files(spark, folder).select("path", "content")
     parts = spark.sparkContext.defaultParallelism
     return files.repartition(parts, "path").mapInArrow(decode, schema)
