@@ -125,3 +125,29 @@ def test_classification_gate_failure_keeps_report_but_not_class_files(spark, raw
     assert not os.path.exists(os.path.join(run_folder, "output", "vins_premium"))
     assert not os.path.exists(os.path.join(run_folder, "output", "vins_ordinaires"))
     assert MonthlyRun(spark, raw, out, "m5").ws.table("merged").columns[-1] == "z_score"
+
+
+def test_finished_run_started_again_changes_nothing(spark, raw):
+    out = tempfile.mkdtemp(prefix="cellarbook-monthly-")
+    first = sorted(map(str, monthly_revenue_run(spark, raw, out, "m6").collect()))
+    stages = os.path.join(out, "runs", "m6", "_stages")
+    records = {name: read_record(os.path.join(stages, name)) for name in os.listdir(stages)}
+    second = sorted(map(str, monthly_revenue_run(spark, raw, out, "m6").collect()))
+    assert first == second
+    assert {name: read_record(os.path.join(stages, name)) for name in os.listdir(stages)} == records
+
+
+def test_stage_lost_before_its_record_is_redone(spark, raw):
+    out = tempfile.mkdtemp(prefix="cellarbook-monthly-")
+    monthly_revenue_run(spark, raw, out, "m7")
+    run_folder = os.path.join(out, "runs", "m7")
+    stages = os.path.join(run_folder, "_stages")
+    clean_before = read_record(os.path.join(stages, "clean.json"))
+    # As if the process stopped after scoring but before recording it: the
+    # scored stage and everything after it have no record.
+    for name in ("scored.json", "gate_classification.json", "publish.json"):
+        os.remove(os.path.join(stages, name))
+    rows = _rows(monthly_revenue_run(spark, raw, out, "m7"))
+    assert len(rows) == 16 and all(v[2] for v in rows.values())
+    assert read_record(os.path.join(stages, "clean.json")) == clean_before
+    assert published_class_rows(spark, run_folder).count() == 714
