@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from cellarbook.sources.files import file_fingerprint
 
-# A join key holding at least this many rows on the large side is split.
+# A join key holding at least this many rows on the large side is split;
+# ``spark.cellarbook.hotKeyRows`` overrides it for a session (a good value is
+# a few times the rows of one post-shuffle partition).
 HOT_KEY_ROWS = 2_000_000
+HOT_KEY_ROWS_CONF = "spark.cellarbook.hotKeyRows"
 # Inputs whose files total less than this cannot fill one skewed shuffle
 # partition (adaptive execution treats partitions under 256 MB as normal, and
 # Parquet expands several times when decoded), so they skip the hot-key count.
@@ -73,6 +76,8 @@ def salted_join(
     retried task salts its rows the same way.
     """
     spark = big.sparkSession
+    if hot_key_rows == HOT_KEY_ROWS:
+        hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
     source = big if hot_source is None else hot_source
     if _below(source, SMALL_INPUT_BYTES):
         return big.join(small, key, "inner")
