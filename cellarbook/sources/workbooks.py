@@ -22,13 +22,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from cellarbook.session import ship_package
-from cellarbook.sources.files import filesystem
+from cellarbook.sources.files import filesystem, write_text
 from cellarbook.sources.xlsx import MAX_SHEET_ROWS, Workbook, WorkbookError, write_workbook
 
 # Required columns of each kind of extract, in the order they are checked, with
@@ -220,8 +221,6 @@ class WorkbookWriter(DataSourceArrowWriter):
         return name
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        from pyspark import TaskContext
-
         context = TaskContext.get()
         task = f"{context.partitionId():05d}-{context.attemptNumber()}" if context else uuid.uuid4().hex[:8]
         fs, _ = filesystem(self.folder)
@@ -252,8 +251,7 @@ class WorkbookWriter(DataSourceArrowWriter):
         for name in files:
             fs.move(f"{staging}/{name}", f"{version_dir}/{name}")
         fs.delete_dir(staging)
-        with fs.open_output_stream(f"{folder}/_CURRENT") as out:
-            out.write(f"v-{self.version}".encode())
+        write_text(f"{self.folder}/_CURRENT", f"v-{self.version}")
 
     def abort(self, messages: list[_Written]) -> None:
         fs, _ = filesystem(self.folder)
