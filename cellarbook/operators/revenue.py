@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import round_money, rounded_total, row_revenue, total_or_zero, units_or_zero
+from cellarbook.functions.money import EXACT, round_money, rounded_total, row_revenue, total_or_zero, units_or_zero
 from cellarbook.operators.reconcile import HOT_KEY_ROWS, bridge_join
 
 # Columns of the joined revenue table, in order.
@@ -72,3 +72,27 @@ def revenue_in_cents(merged: DataFrame) -> DataFrame:
 def revenue_detail(merged: DataFrame) -> DataFrame:
     """The report's detail sheet: the six joined columns in order, repeated rows kept."""
     return merged.select(*MERGED_COLUMNS)
+
+
+def top_products(merged: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` products with the highest revenue, with their share of all revenue.
+
+    Per product: merged_rows, units, revenue (exact, in cents) and share =
+    revenue / grand total (null when the total is 0); ordered by revenue, then
+    product_id. Each partition keeps only its best ``k`` before the final
+    merge, and the grand total is a one-row aggregate broadcast back.
+    """
+    per_product = merged.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("merged_rows"),
+        F.sum(F.col("total_sales").cast(EXACT)).alias("_units"),
+        F.coalesce(F.sum(F.col("chiffre_affaires").cast(EXACT)), F.lit(0).cast(EXACT)).alias("_revenue"),
+    )
+    grand = merged.agg(F.coalesce(F.sum(F.col("chiffre_affaires").cast(EXACT)), F.lit(0).cast(EXACT)).alias("_total"))
+    top = per_product.orderBy(F.desc("_revenue"), F.asc("product_id")).limit(k)
+    return top.crossJoin(F.broadcast(grand)).select(
+        "product_id",
+        "merged_rows",
+        F.col("_units").cast("double").alias("units"),
+        F.round(F.col("_revenue"), 2).cast("double").alias("revenue"),
+        F.when(F.col("_total") != 0, F.round(F.col("_revenue") / F.col("_total"), 6)).cast("double").alias("share"),
+    )

@@ -13,6 +13,7 @@ from cellarbook.operators.revenue import (
     MERGED_COLUMNS,
     revenue_in_cents,
     revenue_total,
+    top_products,
     with_row_revenue,
 )
 from cellarbook.operators.scoring import class_summary, threshold_split, with_z_score
@@ -225,3 +226,23 @@ def table_replace_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ws.save("merged", Stages.read(spark, base_dir).merged)
     ws.replace("merged", lambda merged: with_z_score(merged).select(*MERGED_COLUMNS, "z_score"))
     return ws.table("merged")
+
+
+TOP_REVENUE_PRODUCTS_SQL = with_stages(
+    """
+SELECT p.product_id, p.merged_rows, CAST(p.units AS DOUBLE) AS units,
+       CAST(round(p.revenue, 2) AS DOUBLE) AS revenue,
+       CAST(CASE WHEN t.total <> 0 THEN round(p.revenue / t.total, 6) END AS DOUBLE) AS share
+FROM (SELECT product_id, count(*) AS merged_rows, sum(CAST(total_sales AS DECIMAL(38,10))) AS units,
+             COALESCE(sum(CAST(chiffre_affaires AS DECIMAL(38,10))), 0) AS revenue
+      FROM merged GROUP BY product_id) p,
+     (SELECT COALESCE(sum(CAST(chiffre_affaires AS DECIMAL(38,10))), 0) AS total FROM merged) t
+ORDER BY p.revenue DESC, p.product_id LIMIT 20
+""",
+    upto="merged",
+)
+
+
+def top_revenue_products_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The products with the highest revenue and their share of the grand total."""
+    return top_products(Stages.read(spark, base_dir).merged, k)
