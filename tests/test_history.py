@@ -122,3 +122,34 @@ def test_streaming_metrics_survive_restart(spark, sf_small):
         F.max("loaded_at").alias("last_loaded_at"),
     )
     assert _sorted(got) == _sorted(want)
+
+
+def test_keyed_state_rewrites_only_touched_buckets(spark):
+    from cellarbook.operators.history import keep_latest
+    from cellarbook.sources.state import KeyedStateTable
+
+    def latest(df):
+        return keep_latest(df, "k", ["v"])
+
+    path = os.path.join(tempfile.mkdtemp(prefix="cellarbook-state-"), "state")
+    table = KeyedStateTable(spark, path, "k", buckets=8)
+    table.merge(spark.createDataFrame([(k, 1) for k in range(200)], "k int, v int"), latest)
+
+    def bucket_files():
+        out = {}
+        for folder in os.listdir(path):
+            if folder.startswith("key_bucket="):
+                out[folder] = sorted(os.listdir(os.path.join(path, folder)))
+        return out
+
+    before = bucket_files()
+    assert len(before) == 8
+    update = spark.createDataFrame([(3, 2), (4, 0)], "k int, v int")
+    result = table.merge(update, latest)
+    after = bucket_files()
+    changed = {b for b in before if before[b] != after[b]}
+    assert 1 <= len(changed) <= 2
+    rows = {r["k"]: r["v"] for r in result.collect()}
+    assert len(rows) == 200 and rows[3] == 2 and rows[4] == 1
+    again = {r["k"]: r["v"] for r in table.merge(update, latest).collect()}
+    assert again == rows
