@@ -130,10 +130,20 @@ def xlsx_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(ws: Workspace, files: DataFrame) -> DataFrame:
-    """Append accepted files' rows to raw_erp, raw_liaison, raw_web; write and return the ingest log."""
+    """Append accepted files' rows to raw_erp, raw_liaison, raw_web; write and return the ingest log.
+
+    Ingesting is idempotent: files already in the log are skipped, and rows of
+    a file already present in a raw table (a run stopped before writing its
+    log) are not appended again. The log is written last.
+    """
+    if ws.exists("ingest_log"):
+        files = files.join(ws.table("ingest_log").select("path"), "path", "left_anti")
     decoded = ws.save("ingest_decoded", decode_workbooks(files, strict=False))
     for kind, table in (("erp", "raw_erp"), ("liaison", "raw_liaison"), ("web", "raw_web")):
-        ws.append(table, raw_rows(decoded, kind))
+        rows = raw_rows(decoded, kind)
+        if ws.exists(table):
+            rows = rows.join(ws.table(table).select("path").distinct(), "path", "left_anti")
+        ws.append(table, rows)
     return ws.append("ingest_log", ingest_log(decoded))
 
 

@@ -208,3 +208,19 @@ def test_landing_folder_reads_like_the_landing_table(spark, sf_mid):
     raw = raw_from_landing(spark, landing)
     for kind, df in (("erp", raw.erp), ("liaison", raw.links), ("web", raw.web)):
         assert sorted(map(str, df.collect())) == sorted(map(str, raw_rows(from_table, kind).drop("path").collect()))
+
+
+def test_workbook_ingest_is_idempotent(spark, sf_mid):
+    from cellarbook.plans.file_jobs import ingest_workbooks
+
+    files = spark.read.parquet(os.path.join(sf_mid, "landing_workbooks.parquet"))
+    ws = Workspace.fresh(spark, "ingest_test")
+    first = sorted(map(str, ingest_workbooks(ws, files).collect()))
+    counts = {t: ws.table(t).count() for t in ("raw_erp", "raw_liaison", "raw_web")}
+    assert all(counts.values())
+    # A run that stopped after appending rows but before its log: drop the log and ingest again.
+    ws.spark.sql(f"DROP TABLE {ws.qualified('ingest_log')}")
+    second = sorted(map(str, ingest_workbooks(ws, files).collect()))
+    third = sorted(map(str, ingest_workbooks(ws, files).collect()))
+    assert first == second == third
+    assert {t: ws.table(t).count() for t in counts} == counts
