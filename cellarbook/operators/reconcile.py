@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.sources.files import file_fingerprint
+from cellarbook.sources.files import total_size_below
 
 # A join key holding at least this many rows on the large side is split;
 # ``spark.cellarbook.hotKeyRows`` overrides it for a session (a good value is
@@ -47,14 +47,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS)
 def _below(df: DataFrame, limit: int) -> bool:
     """True when ``df`` reads only files whose sizes add up to less than ``limit`` bytes."""
     files = df.inputFiles()
-    if not files:
-        return False
-    total = 0
-    for _, size, _ in file_fingerprint(files):
-        total += size
-        if total >= limit:
-            return False
-    return True
+    return bool(files) and total_size_below(files, limit)
 
 
 def salted_join(
