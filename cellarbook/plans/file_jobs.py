@@ -81,7 +81,9 @@ def xlsx_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the revenue detail and total as workbooks; return the detail rows read back."""
     ws = Workspace.fresh(spark, "xlsx_sink")
     folder = ws.path(REPORT_NAME)
-    write_revenue_report(Stages.read(spark, base_dir).merged, folder)
+    # The total and the detail both read the joined rows: write them once.
+    merged = ws.save("merged", Stages.read(spark, base_dir).merged)
+    write_revenue_report(merged, folder)
     return read_report_detail(spark, folder)
 
 
