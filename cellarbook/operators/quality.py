@@ -1,9 +1,9 @@
 """Data-quality checks and the four gates of the monthly run.
 
 A check is three aggregate expressions (observed, expected, passed) over one
-table. ``evaluate`` computes all checks on a table in a single aggregate, so a
-gate costs one scan per table it reads, and turns the one-row results into one
-row per check. ``enforce`` then collects those few rows and raises the first
+table. ``evaluate`` (one gate) and ``evaluate_all`` (several gates) compute
+all checks on a table in a single aggregate, so checking costs one scan per
+table read, and turn the one-row results into one row per check. ``enforce`` then collects those few rows and raises the first
 failure. Evaluating is kept apart from raising on purpose: an error hidden in a
 projected column can be pruned away by the optimizer, so a gate must look at
 its results explicitly.
@@ -123,53 +123,64 @@ def _const(value: float) -> Column:
     return F.lit(float(value))
 
 
-def _wide(gate: Gate, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row holding observed, expected and passed of every check of the gate."""
+def _wide(gates: Sequence[Gate], tables: dict[str, DataFrame]) -> DataFrame:
+    """One row with observed, expected and passed of every check of ``gates``.
+
+    Checks reading the same table are computed in one aggregate, whichever
+    gate they belong to, so each input table is scanned once.
+    """
     sources = dict(tables)
-    for name, build in gate.derived.items():
-        sources[name] = build(tables)
+    for gate in gates:
+        for name, build in gate.derived.items():
+            if name not in sources:
+                sources[name] = build(tables)
+    checks = [(g, c) for g, gate in enumerate(gates) for c in gate.checks]
     row = None
-    for table in dict.fromkeys(c.table for c in gate.checks):
+    for table in dict.fromkeys(c.table for _, c in checks):
         exprs = []
-        for c in gate.checks:
-            if c.table != table:
-                continue
-            exprs += [
-                c.observed.cast("double").alias(f"o{c.position}"),
-                c.expected.cast("double").alias(f"e{c.position}"),
-                c.passed_expr().alias(f"p{c.position}"),
-            ]
+        for g, c in checks:
+            if c.table == table:
+                exprs += [
+                    c.observed.cast("double").alias(f"o{g}_{c.position}"),
+                    c.expected.cast("double").alias(f"e{g}_{c.position}"),
+                    c.passed_expr().alias(f"p{g}_{c.position}"),
+                ]
         one = sources[table].agg(*exprs)
         row = one if row is None else row.crossJoin(one)
     return row
 
 
-def evaluate(gate: Gate, tables: dict[str, DataFrame]) -> DataFrame:
-    """One result row per check: gate, position, check, observed, expected, passed."""
-    wide = _wide(gate, tables)
+def evaluate_all(gates: Sequence[Gate], tables: dict[str, DataFrame]) -> DataFrame:
+    """One result row per check of every gate: gate, position, check, observed, expected, passed."""
+    wide = _wide(gates, tables)
     rows = F.array(
         *[
             F.struct(
                 F.lit(gate.name).alias("gate"),
                 F.lit(c.position).cast("int").alias("position"),
                 F.lit(c.name).alias("check"),
-                F.col(f"o{c.position}").alias("observed"),
-                F.col(f"e{c.position}").alias("expected"),
-                F.coalesce(F.col(f"p{c.position}"), F.lit(False)).alias("passed"),
+                F.col(f"o{g}_{c.position}").alias("observed"),
+                F.col(f"e{g}_{c.position}").alias("expected"),
+                F.coalesce(F.col(f"p{g}_{c.position}"), F.lit(False)).alias("passed"),
             )
+            for g, gate in enumerate(gates)
             for c in gate.checks
         ]
     )
     return wide.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def evaluate(gate: Gate, tables: dict[str, DataFrame]) -> DataFrame:
+    """One result row per check of one gate."""
+    return evaluate_all([gate], tables)
+
+
 def verdict(gate: Gate, tables: dict[str, DataFrame]) -> DataFrame:
     """One row, ``result``: the first failed check's message in position order, or the pass line."""
-    wide = _wide(gate, tables)
-    ordered = sorted(gate.checks, key=lambda c: c.position)
+    wide = _wide([gate], tables)
     expr = None
-    for c in ordered:
-        failed = ~F.coalesce(F.col(f"p{c.position}"), F.lit(False))
+    for c in sorted(gate.checks, key=lambda c: c.position):
+        failed = ~F.coalesce(F.col(f"p0_{c.position}"), F.lit(False))
         expr = F.when(failed, F.lit(c.message)) if expr is None else expr.when(failed, F.lit(c.message))
     return wide.select(expr.otherwise(F.lit(gate.pass_line())).alias("result"))
 

@@ -100,11 +100,7 @@ def materialized_inputs(ws: Workspace, stages: Stages) -> dict[str, DataFrame]:
 def quality_gate_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
     """Audit: all sixteen checks of the four gates, evaluated without stopping."""
     tables = materialized_inputs(Workspace.fresh(spark, "quality_audit"), Stages.read(spark, base_dir))
-    out = None
-    for gate in expect.gates():
-        rows = q.evaluate(gate, tables)
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return q.evaluate_all(expect.gates(), tables)
 
 
 def case_when_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
