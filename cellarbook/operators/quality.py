@@ -25,12 +25,11 @@ from cellarbook.operators.scoring import ordinary, premium
 
 RESULT_COLUMNS = ["gate", "position", "check", "observed", "expected", "passed"]
 
-# Gate names and their pass lines, as the monthly run reports them.
+# Gate names, as the monthly run reports them (its pass line is "PASS: <name>").
 CLEANING_GATE = "tests_nettoyage"
 JOIN_GATE = "tests_jointure"
 TOTALS_GATE = "tests_totaux"
 CLASSIFICATION_GATE = "validation_tri_vins"
-GATE_ORDER = [CLEANING_GATE, JOIN_GATE, TOTALS_GATE, CLASSIFICATION_GATE]
 
 # Default expectations: the figures of the dataset the run was first built for.
 DEFAULT_ERP_ROWS = 825
