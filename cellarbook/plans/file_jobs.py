@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators import quality as q
-from cellarbook.operators.revenue import MERGED_COLUMNS, TOTAL_COLUMN, revenue_detail, revenue_total
+from cellarbook.functions.money import rounded_total
+from cellarbook.operators.revenue import MERGED_COLUMNS, TOTAL_COLUMN, revenue_detail
 from cellarbook.plans.quality_jobs import Expectations, run_gate
 from cellarbook.plans.revenue_jobs import price_classification
 from cellarbook.plans.sql import with_stages
@@ -22,6 +23,7 @@ from cellarbook.sources.workbooks import (
     read_sheet,
     write_workbooks,
 )
+from cellarbook.sources.xlsx import MAX_SHEET_ROWS
 
 # Names of the report and the class files, as published.
 REPORT_NAME = "rapport_chiffre_affaires"
@@ -62,10 +64,18 @@ def csv_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_revenue_report(merged: DataFrame, folder: str) -> str:
-    """Write the two-sheet revenue report (detail and grand total) into ``folder``; return its version."""
-    total = revenue_total(merged).collect()[0][TOTAL_COLUMN]
+    """Write the two-sheet revenue report (detail and grand total) into ``folder``; return its version.
+
+    ``merged`` should be a written table: it is read for the total, the row
+    count and the detail. Workbooks hold up to a full sheet each, so their
+    number follows the row count rather than the cluster's partitioning; the
+    detail is coalesced (merging scan partitions, no shuffle) to that number.
+    """
+    figures = merged.agg(rounded_total("chiffre_affaires").alias("total"), F.count(F.lit(1)).alias("rows")).collect()[0]
+    workbooks = max(1, -(-figures["rows"] // (MAX_SHEET_ROWS - 1)))
+    detail = revenue_detail(merged).coalesce(workbooks)
     return write_workbooks(
-        revenue_detail(merged), folder, DETAIL_SHEET, SUMMARY_SHEET, {TOTAL_COLUMN: total}, prefix=REPORT_NAME
+        detail, folder, DETAIL_SHEET, SUMMARY_SHEET, {TOTAL_COLUMN: figures["total"]}, prefix=REPORT_NAME
     )
 
 
