@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.cleaning import clean_product_links, web_products
-from cellarbook.operators.history import catalog_versions, latest_catalog, latest_posts, post_versions
+from cellarbook.operators.history import (
+    catalog_versions,
+    latest_catalog,
+    latest_posts,
+    post_versions,
+    price_history,
+)
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import classify
 from cellarbook.plans.incremental import IncrementalLoader, load_log_summary
@@ -130,3 +136,27 @@ def incremental_extract_load_job(spark: SparkSession, base_dir: str) -> DataFram
         loader.run(raw, as_of)
     loader.run(raw)
     return load_log_summary(loader.load_log())
+
+
+PRICE_HISTORY_SQL = """
+WITH prices AS (
+  SELECT DISTINCT CAST(product_id AS INTEGER) AS product_id, extracted_at,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+  FROM erp_catalog WHERE product_id IS NOT NULL AND NOT isnan(product_id)
+), ranges AS (
+  SELECT product_id, extracted_at,
+         lead(extracted_at) OVER (PARTITION BY product_id ORDER BY extracted_at) AS valid_to,
+         lag(extracted_at) OVER (PARTITION BY product_id ORDER BY extracted_at) AS previous
+  FROM (SELECT DISTINCT product_id, extracted_at FROM prices)
+)
+SELECT p.product_id, p.extracted_at, p.price, r.valid_to,
+       NOT EXISTS (SELECT 1 FROM prices q
+                   WHERE q.product_id = p.product_id AND q.extracted_at = r.previous
+                     AND q.price IS NOT DISTINCT FROM p.price) AS price_changed
+FROM prices p JOIN ranges r ON p.product_id = r.product_id AND p.extracted_at = r.extracted_at
+"""
+
+
+def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalogue price with the extract it was seen in, its validity end and whether it changed."""
+    return price_history(catalog_versions(read_table(spark, base_dir, ERP_TABLE)))
