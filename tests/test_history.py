@@ -153,3 +153,29 @@ def test_keyed_state_rewrites_only_touched_buckets(spark):
     assert len(rows) == 200 and rows[3] == 2 and rows[4] == 1
     again = {r["k"]: r["v"] for r in table.merge(update, latest).collect()}
     assert again == rows
+
+
+def test_price_history_ranges_ties_and_missing_prices(spark):
+    from cellarbook.operators.history import price_history
+
+    t = [datetime(2026, m, 15, 9) for m in (1, 2, 3, 4)]
+    versions = spark.createDataFrame(
+        [
+            (1, t[0], 10.0), (1, t[0], 10.0),
+            (1, t[1], 10.0), (1, t[1], 12.0),
+            (1, t[2], None),
+            (1, t[3], None),
+            (2, t[0], None),
+        ],
+        "product_id int, extracted_at timestamp, price double",
+    )
+    got = sorted(str(tuple(r)) for r in price_history(versions).collect())
+    want = [
+        (1, t[0], 10.0, t[1], True),
+        (1, t[1], 10.0, t[2], False),
+        (1, t[1], 12.0, t[2], True),
+        (1, t[2], None, t[3], True),
+        (1, t[3], None, None, False),
+        (2, t[0], None, None, True),
+    ]
+    assert got == sorted(str(w) for w in want)
