@@ -30,13 +30,13 @@ from cellarbook.operators import quality as q
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
 from cellarbook.operators.reconcile import HOT_KEY_ROWS
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
-from cellarbook.operators.scoring import premium, ordinary, with_z_score
+from cellarbook.operators.scoring import ordinary, premium, with_z_score
 from cellarbook.plans.file_jobs import ORDINARY_FILE, PREMIUM_FILE, REPORT_NAME, write_revenue_report
 from cellarbook.plans.quality_jobs import Expectations
 from cellarbook.sources.csv import SCORED_SCHEMA, read_csv, write_csv
 from cellarbook.sources.files import file_fingerprint, read_record, remove_tree, write_record
-from cellarbook.sources.raw import RawExtracts
 from cellarbook.session import JOB_CONF
+from cellarbook.sources.raw import RawExtracts
 from cellarbook.sources.tables import Workspace
 from cellarbook.sources.workbooks import decode_workbooks, landing_files, raw_rows
 
