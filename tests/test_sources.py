@@ -224,3 +224,17 @@ def test_workbook_ingest_is_idempotent(spark, sf_mid):
     third = sorted(map(str, ingest_workbooks(ws, files).collect()))
     assert first == second == third
     assert {t: ws.table(t).count() for t in counts} == counts
+
+
+def test_failed_replacement_keeps_old_table(spark):
+    ws = Workspace.fresh(spark, "t")
+    ws.save("t2", spark.createDataFrame([(1, "a"), (2, "b")], "a int, b string"))
+
+    def broken(df):
+        # The new version fails while it is being written.
+        return df.withColumn("c", F.when(F.col("a") == 2, F.raise_error(F.lit("boom"))).otherwise(F.lit(1)))
+
+    with pytest.raises(PySparkException):
+        ws.replace("t2", broken)
+    assert ws.table("t2").columns == ["a", "b"]
+    assert sorted(tuple(r) for r in ws.table("t2").collect()) == [(1, "a"), (2, "b")]
