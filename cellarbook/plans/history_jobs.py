@@ -12,6 +12,7 @@ from cellarbook.operators.history import (
     latest_posts,
     post_versions,
     price_history,
+    revenue_as_of,
 )
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import classify
@@ -160,3 +161,57 @@ FROM prices p JOIN ranges r ON p.product_id = r.product_id AND p.extracted_at =
 def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each catalogue price with the extract it was seen in, its validity end and whether it changed."""
     return price_history(catalog_versions(read_table(spark, base_dir, ERP_TABLE)))
+
+
+REVENUE_BY_EXTRACT_SQL = """
+WITH ts AS (SELECT DISTINCT extracted_at AS as_of FROM erp_catalog),
+ev AS (
+  SELECT DISTINCT CAST(product_id AS INTEGER) AS product_id,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price, stock_quantity, stock_status, extracted_at
+  FROM erp_catalog WHERE product_id IS NOT NULL AND NOT isnan(product_id)
+),
+erp_t AS (
+  SELECT ts.as_of, ev.product_id, ev.price FROM ts JOIN ev ON ev.extracted_at =
+    (SELECT max(e2.extracted_at) FROM ev e2 WHERE e2.product_id = ev.product_id AND e2.extracted_at <= ts.as_of)
+),
+pv AS (
+  SELECT DISTINCT post_id, sku, CASE WHEN isnan(total_sales) THEN NULL ELSE total_sales END AS total_sales,
+         post_title, post_type, post_status, post_modified, extracted_at
+  FROM web_export
+),
+pe AS (
+  SELECT ts.as_of, pv.* FROM ts JOIN pv ON pv.extracted_at =
+    (SELECT max(p2.extracted_at) FROM pv p2 WHERE p2.post_id = pv.post_id AND p2.extracted_at <= ts.as_of)
+),
+pm AS (
+  SELECT * FROM pe WHERE post_modified =
+    (SELECT max(p3.post_modified) FROM pe p3 WHERE p3.post_id = pe.post_id AND p3.as_of = pe.as_of)
+),
+web_t AS (
+  SELECT DISTINCT as_of, sku AS id_web, total_sales, post_title, post_type FROM pm
+  WHERE sku IS NOT NULL AND post_type = 'product'
+),
+links_t AS (
+  SELECT DISTINCT ts.as_of, CAST(l.product_id AS INTEGER) AS product_id, l.id_web
+  FROM ts JOIN product_links l ON l.extracted_at <= ts.as_of
+  WHERE l.product_id IS NOT NULL AND NOT isnan(l.product_id) AND l.id_web IS NOT NULL
+),
+merged_t AS (
+  SELECT e.as_of, e.price * COALESCE(w.total_sales, 0) AS ca
+  FROM erp_t e JOIN links_t l ON e.as_of = l.as_of AND e.product_id = l.product_id
+  JOIN web_t w ON w.as_of = l.as_of AND w.id_web = l.id_web
+)
+SELECT ts.as_of, count(m.as_of) AS merged_rows,
+       CAST(round(COALESCE(sum(CAST(m.ca AS DECIMAL(38,10))), 0), 2) AS DOUBLE) AS revenue
+FROM ts LEFT JOIN merged_t m ON m.as_of = ts.as_of GROUP BY ts.as_of
+"""
+
+
+def revenue_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue at each catalogue extract time, on the catalogue, shop and mapping as they stood then."""
+    raw = RawExtracts.read(spark, base_dir)
+    # One value per catalogue extract: bounded by the number of extracts.
+    times = sorted(
+        r[0] for r in raw.erp.select(F.unix_micros("extracted_at").alias("t")).distinct().collect()
+    )
+    return revenue_as_of(catalog_versions(raw.erp), post_versions(raw.web), raw.links, times)

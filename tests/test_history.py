@@ -179,3 +179,22 @@ def test_price_history_ranges_ties_and_missing_prices(spark):
         (2, t[0], None, None, True),
     ]
     assert got == sorted(str(w) for w in want)
+
+
+def test_revenue_as_of_equals_one_run_per_time(spark, sf_small):
+    from cellarbook.operators.history import latest_posts, post_versions, revenue_as_of
+    from cellarbook.operators.revenue import product_revenue, revenue_total
+
+    raw = RawExtracts.read(spark, sf_small)
+    stamps = sorted(r[0] for r in raw.erp.select("extracted_at").distinct().collect())
+    times = [_micros(t) for t in stamps]
+    got = {r["as_of"]: (r["merged_rows"], r["revenue"]) for r in revenue_as_of(
+        catalog_versions(raw.erp), post_versions(raw.web), raw.links, times).collect()}
+    for stamp in stamps[:4] + stamps[-1:]:
+        upto = F.col("extracted_at") <= F.lit(stamp)
+        erp = latest_catalog(catalog_versions(raw.erp.where(upto))).drop("extracted_at")
+        posts = latest_posts(post_versions(raw.web.where(upto)))
+        web = posts.where(F.col("sku").isNotNull() & (F.col("post_type") == "product")).select(
+            F.col("sku").alias("id_web"), "total_sales", "post_title", "post_type").distinct()
+        merged = product_revenue(erp, clean_product_links(raw.links.where(upto)), web)
+        assert got[stamp] == (merged.count(), revenue_total(merged).collect()[0][0])
