@@ -44,9 +44,15 @@ def passing_extracts(spark, folder: str) -> RawExtracts:
 
 
 @pytest.fixture(scope="module")
-def raw(spark):
+def raw_folder(spark):
     folder = tempfile.mkdtemp(prefix="cellarbook-monthly-in-")
-    return passing_extracts(spark, folder)
+    passing_extracts(spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def raw(spark, raw_folder):
+    return RawExtracts.read(spark, raw_folder)
 
 
 def _rows(df):
@@ -151,3 +157,14 @@ def test_stage_lost_before_its_record_is_redone(spark, raw):
     assert len(rows) == 16 and all(v[2] for v in rows.values())
     assert read_record(os.path.join(stages, "clean.json")) == clean_before
     assert published_class_rows(spark, run_folder).count() == 714
+
+
+def test_command_line_exit_status(spark, raw_folder):
+    from cellarbook.plans.monthly import main
+
+    folder = raw_folder
+    out = tempfile.mkdtemp(prefix="cellarbook-cli-")
+    assert main(["--raw-dir", folder, "--output", out, "--run-id", "c1"]) == 0
+    assert main(["--raw-dir", folder, "--output", out, "--run-id", "c2", "--premium-rows", "29"]) == 1
+    assert os.path.exists(os.path.join(out, "runs", "c1", "output", "vins_premium"))
+    assert not os.path.exists(os.path.join(out, "runs", "c2", "output", "vins_premium"))
