@@ -53,33 +53,40 @@ def _below(df: DataFrame, limit: int) -> bool:
 def salted_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | list[str],
     hot_key_rows: int = HOT_KEY_ROWS,
     salt_buckets: int = SALT_BUCKETS,
     hot_source: DataFrame | None = None,
+    hot_on: str | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys of ``big`` across ``salt_buckets`` tasks.
-
-    Hot keys are counted on ``hot_source`` when given: a cheap one-column scan
-    whose per-key counts are at least those of ``big`` (for instance the raw
-    rows ``big`` is cleaned from), so ``big`` itself is not computed twice.
-    The hot-key list is bounded by ``MAX_HOT_KEYS`` rows, so broadcasting it is
-    safe; keys beyond the list take the ordinary shuffle path, so the result
-    is exact either way. A row's bucket is a hash of the whole row, so a
-    retried task salts its rows the same way.
+    """Inner equi-join on ``key`` that splits the rows of hot keys of ``big`` across tasks.
+
+    A key is hot when its ``hot_on`` column (the key itself by default, or one
+    column of a composite key, such as the SKU of (time, SKU)) holds at least
+    ``hot_key_rows`` rows. Hot values are counted on ``hot_source`` when given:
+    a cheap one-column scan whose per-value counts are at least those of
+    ``big`` (for instance the raw rows ``big`` is cleaned from), so ``big``
+    itself is not computed twice. The hot list is bounded by ``MAX_HOT_KEYS``
+    rows, so broadcasting it is safe; other keys take the ordinary shuffle
+    path, so the result is exact either way. Hot rows of ``big`` go to one of
+    ``salt_buckets`` buckets by a hash of the whole row (a retried task salts
+    the same way) and the matching rows of ``small`` are copied to every
+    bucket.
     """
     spark = big.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
+    hot_on = hot_on or keys[0]
     if hot_key_rows == HOT_KEY_ROWS:
         hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
     source = big if hot_source is None else hot_source
     if _below(source, SMALL_INPUT_BYTES):
-        return big.join(small, key, "inner")
-    hot_rows = hot_keys(source.select(key), key, hot_key_rows).collect()
+        return big.join(small, keys, "inner")
+    hot_rows = hot_keys(source.select(hot_on), hot_on, hot_key_rows).collect()
     if not hot_rows:
-        return big.join(small, key, "inner")
-    hot = spark.createDataFrame(hot_rows, big.select(key).schema).withColumn("_hot", F.lit(True))
+        return big.join(small, keys, "inner")
+    hot = spark.createDataFrame(hot_rows, big.select(hot_on).schema).withColumn("_hot", F.lit(True))
     salted_big = (
-        big.join(F.broadcast(hot), key, "left")
+        big.join(F.broadcast(hot), hot_on, "left")
         .withColumn(
             "_salt",
             F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
@@ -89,7 +96,7 @@ def salted_join(
         .drop("_hot")
     )
     salted_small = (
-        small.join(F.broadcast(hot), key, "left")
+        small.join(F.broadcast(hot), hot_on, "left")
         .withColumn(
             "_salt",
             F.explode(
@@ -99,7 +106,7 @@ def salted_join(
         )
         .drop("_hot")
     )
-    return salted_big.join(salted_small, [key, "_salt"], "inner").drop("_salt")
+    return salted_big.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def inner_join(erp_clean: DataFrame, links_clean: DataFrame) -> DataFrame:

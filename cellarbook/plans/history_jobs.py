@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.cleaning import clean_product_links, web_products
+from cellarbook.operators.cleaning import clean_product_links, web_product_keys, web_products
 from cellarbook.operators.history import (
     catalog_versions,
     latest_catalog,
@@ -214,4 +214,6 @@ def revenue_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     times = sorted(
         r[0] for r in raw.erp.select(F.unix_micros("extracted_at").alias("t")).distinct().collect()
     )
-    return revenue_as_of(catalog_versions(raw.erp), post_versions(raw.web), raw.links, times)
+    return revenue_as_of(
+        catalog_versions(raw.erp), post_versions(raw.web), raw.links, times, web_keys=web_product_keys(raw.web)
+    )

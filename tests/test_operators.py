@@ -221,3 +221,14 @@ def test_salted_bridge_join_on_real_tables(spark, sf_mid, monkeypatch):
     assert hot, "the gift-box SKU should count as hot at this threshold"
     salted = product_revenue(erp, links, web, hot_key_rows=100, web_keys=web_product_keys(raw.web))
     assert sorted(map(str, salted.collect())) == plain
+
+
+def test_salted_join_on_composite_key(spark):
+    big = spark.createDataFrame(
+        [(t, "hot", i) for t in (1, 2) for i in range(150)] + [(1, "cold", 0), (2, None, 1)],
+        "t int, k string, v int",
+    )
+    small = spark.createDataFrame([(1, "hot", "a"), (2, "hot", "b"), (1, "cold", "c"), (2, "cold", "d")], "t int, k string, w string")
+    salted = sorted(map(str, salted_join(big, small, ["t", "k"], hot_key_rows=100, salt_buckets=4, hot_on="k").collect()))
+    plain = sorted(map(str, big.join(small, ["t", "k"]).collect()))
+    assert salted == plain and len(salted) == 301
