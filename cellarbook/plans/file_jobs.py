@@ -114,9 +114,18 @@ def revenue_report_job(spark: SparkSession, base_dir: str, expect: Expectations
 
 
 def publish_class_files(ws: Workspace, gate: q.Gate, scored_table: str = "merged") -> DataFrame:
-    """Enforce the classification gate, then copy the staged class files to the output folder."""
+    """Copy the staged class files to the output folder if the classification gate passes.
+
+    Returns the published rows, read back with an explicit schema; when the
+    gate fails nothing is published and no rows are returned (the gate's check
+    rows are in the workspace's gate_results table).
+    """
     spark = ws.spark
-    run_gate(ws, gate, {"scored": ws.table(scored_table)})
+    try:
+        run_gate(ws, gate, {"scored": ws.table(scored_table)})
+    except q.GateFailure:
+        empty = spark.createDataFrame([], SCORED_SCHEMA)
+        return empty.select(F.lit(None).cast("string").alias("file"), "*")
     published = None
     for name in (PREMIUM_FILE, ORDINARY_FILE):
         staged = read_csv(spark, ws.path("work", name), SCORED_SCHEMA)

@@ -168,3 +168,12 @@ def test_command_line_exit_status(spark, raw_folder):
     assert main(["--raw-dir", folder, "--output", out, "--run-id", "c2", "--premium-rows", "29"]) == 1
     assert os.path.exists(os.path.join(out, "runs", "c1", "output", "vins_premium"))
     assert not os.path.exists(os.path.join(out, "runs", "c2", "output", "vins_premium"))
+
+
+def test_publish_class_files_only_behind_a_passing_gate(spark, raw_folder):
+    from cellarbook.plans.file_jobs import publish_class_files_job
+
+    published = publish_class_files_job(spark, raw_folder)
+    counts = {r["file"]: r["count"] for r in published.groupBy("file").count().collect()}
+    assert counts == {"vins_premium": 30, "vins_ordinaires": 684}
+    assert publish_class_files_job(spark, raw_folder, Expectations(premium_rows=31)).count() == 0
