@@ -232,3 +232,21 @@ def test_salted_join_on_composite_key(spark):
     salted = sorted(map(str, salted_join(big, small, ["t", "k"], hot_key_rows=100, salt_buckets=4, hot_on="k").collect()))
     plain = sorted(map(str, big.join(small, ["t", "k"]).collect()))
     assert salted == plain and len(salted) == 301
+
+
+def test_late_rows_boundary(spark):
+    from datetime import datetime, timedelta
+
+    from cellarbook.operators.profiling import landing_delays
+
+    t0 = datetime(2026, 3, 15, 9)
+    rows = [
+        ("erp_2026-03-15.xlsx", t0, t0 + timedelta(hours=24)),
+        ("erp_2026-03-15.xlsx", t0, t0 + timedelta(hours=24, microseconds=1)),
+        ("erp_2026-03-15.xlsx", t0, t0 + timedelta(days=40)),
+        ("erp_2026-04-15.xlsx", t0, t0),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, extracted_at timestamp, loaded_at timestamp")
+    got = {r["source_file"]: (r["on_time_rows"], r["late_rows"], r["max_delay_hours"])
+           for r in landing_delays([("erp_catalog", df)]).collect()}
+    assert got == {"erp_2026-03-15.xlsx": (1, 2, 960.0), "erp_2026-04-15.xlsx": (1, 0, 0.0)}
