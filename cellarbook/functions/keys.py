@@ -32,12 +32,18 @@ def int_key(c, dtype: str = "double", key_type: str = "int") -> Column:
     Fractions round to the nearest whole number with halves going to the even
     neighbour (2.5 -> 2, 3.5 -> 4, -2.7 -> -3). A key outside the target range
     ends the job with an error rather than wrapping or turning null. Text keys
-    are parsed exactly as decimals first. ``key_type='long'`` widens the range
+    are parsed exactly as decimals first, and text that is not a number stops
+    the job whatever the session's ANSI setting. ``key_type='long'`` widens the range
     to 64 bits for catalogues whose keys outgrow 32 bits.
     """
     c = _col(c)
     if dtype == "string":
-        rounded = F.bround(c.cast("decimal(38,10)"), 0)
+        parsed = c.try_cast("decimal(38,10)")
+        parsed = F.when(
+            c.isNotNull() & parsed.isNull(),
+            F.raise_error(F.concat(F.lit("malformed product key: "), c)),
+        ).otherwise(parsed)
+        rounded = F.bround(parsed, 0)
     else:
         rounded = F.bround(c.cast("double"), 0)
     if key_type == "long":

@@ -107,6 +107,15 @@ def test_int_key_text_and_overflow(spark):
     assert [r[0] for r in df.select(int_key("k", "string")).collect()] == [12, 2]
     with pytest.raises(PySparkException):
         spark.createDataFrame([(3e9,)], "k double").select(int_key("k")).collect()
+    with pytest.raises(PySparkException, match="malformed product key"):
+        spark.createDataFrame([("abc",)], "k string").select(int_key("k", "string")).collect()
+
+
+def test_negative_price_gives_negative_revenue(spark):
+    from cellarbook.functions.money import row_revenue
+
+    df = spark.createDataFrame([(-5.0, 2.0)], "price double, total_sales double")
+    assert df.select(row_revenue("price", "total_sales")).collect()[0][0] == -10.0
 
 
 def test_nan_key_dropped_and_nan_sales_zero(spark):
