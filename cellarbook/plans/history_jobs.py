@@ -11,8 +11,10 @@ from cellarbook.operators.history import (
     latest_catalog,
     latest_posts,
     post_versions,
+    merged_as_of,
     price_history,
     revenue_as_of,
+    status_changes,
 )
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import classify
@@ -163,7 +165,8 @@ def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_history(catalog_versions(read_table(spark, base_dir, ERP_TABLE)))
 
 
-REVENUE_BY_EXTRACT_SQL = """
+# State as of each catalogue extract time, as common table expressions.
+AS_OF_STATE_CTES = """
 WITH ts AS (SELECT DISTINCT extracted_at AS as_of FROM erp_catalog),
 ev AS (
   SELECT DISTINCT CAST(product_id AS INTEGER) AS product_id,
@@ -197,23 +200,60 @@ links_t AS (
   WHERE l.product_id IS NOT NULL AND NOT isnan(l.product_id) AND l.id_web IS NOT NULL
 ),
 merged_t AS (
-  SELECT e.as_of, e.price * COALESCE(w.total_sales, 0) AS ca
+  SELECT e.as_of, e.product_id, e.price, w.total_sales
   FROM erp_t e JOIN links_t l ON e.as_of = l.as_of AND e.product_id = l.product_id
   JOIN web_t w ON w.as_of = l.as_of AND w.id_web = l.id_web
 )
+"""
+
+REVENUE_BY_EXTRACT_SQL = AS_OF_STATE_CTES + """
 SELECT ts.as_of, count(m.as_of) AS merged_rows,
-       CAST(round(COALESCE(sum(CAST(m.ca AS DECIMAL(38,10))), 0), 2) AS DOUBLE) AS revenue
+       CAST(round(COALESCE(sum(CAST(m.price * COALESCE(m.total_sales, 0) AS DECIMAL(38,10))), 0), 2) AS DOUBLE)
+         AS revenue
 FROM ts LEFT JOIN merged_t m ON m.as_of = ts.as_of GROUP BY ts.as_of
 """
 
+PREMIUM_CHANGES_SQL = AS_OF_STATE_CTES.rstrip() + """,
+stats AS (SELECT as_of, avg(price) AS mean, stddev_samp(price) AS sd, count(price) AS n FROM merged_t GROUP BY as_of),
+scored AS (
+  SELECT m.as_of, m.product_id,
+         CASE WHEN s.n >= 2 AND s.sd <> 0 AND m.price IS NOT NULL THEN round((m.price - s.mean) / s.sd, 9) END AS z
+  FROM merged_t m JOIN stats s ON m.as_of = s.as_of
+),
+per AS (
+  SELECT as_of, product_id,
+         CASE WHEN bool_or(z > 2) THEN 'premium' WHEN count(z) > 0 THEN 'ordinary' ELSE 'unscored' END AS status
+  FROM scored GROUP BY as_of, product_id
+),
+lagged AS (
+  SELECT *, lag(status) OVER (PARTITION BY product_id ORDER BY as_of) AS previous_status,
+            lag(as_of) OVER (PARTITION BY product_id ORDER BY as_of) AS previous_as_of
+  FROM per
+)
+SELECT product_id, previous_as_of, previous_status, as_of, status FROM lagged
+WHERE previous_status IS NOT NULL AND status <> previous_status
+"""
+
+
+def extract_times(raw: RawExtracts) -> list[int]:
+    """Catalogue extract times (epoch microseconds): one per extract, so a short list."""
+    return sorted(r[0] for r in raw.erp.select(F.unix_micros("extracted_at").alias("t")).distinct().collect())
+
+
+def premium_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose premium status changed between their appearances at consecutive extract times."""
+    raw = RawExtracts.read(spark, base_dir)
+    merged = merged_as_of(
+        catalog_versions(raw.erp), post_versions(raw.web), raw.links, extract_times(raw),
+        web_keys=web_product_keys(raw.web),
+    )
+    return status_changes(merged)
+
 
 def revenue_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue at each catalogue extract time, on the catalogue, shop and mapping as they stood then."""
     raw = RawExtracts.read(spark, base_dir)
-    # One value per catalogue extract: bounded by the number of extracts.
-    times = sorted(
-        r[0] for r in raw.erp.select(F.unix_micros("extracted_at").alias("t")).distinct().collect()
-    )
     return revenue_as_of(
-        catalog_versions(raw.erp), post_versions(raw.web), raw.links, times, web_keys=web_product_keys(raw.web)
+        catalog_versions(raw.erp), post_versions(raw.web), raw.links, extract_times(raw),
+        web_keys=web_product_keys(raw.web),
     )
