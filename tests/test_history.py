@@ -198,3 +198,15 @@ def test_revenue_as_of_equals_one_run_per_time(spark, sf_small):
             F.col("sku").alias("id_web"), "total_sales", "post_title", "post_type").distinct()
         merged = product_revenue(erp, clean_product_links(raw.links.where(upto)), web)
         assert got[stamp] == (merged.count(), revenue_total(merged).collect()[0][0])
+
+
+def test_status_changes_between_times(spark):
+    from cellarbook.operators.history import status_changes
+
+    t1, t2 = datetime(2026, 1, 15, 9), datetime(2026, 2, 15, 9)
+    first = [(t1, p, 100.0 if p == 10 else 10.0) for p in range(1, 11)]
+    second = [(t2, 1, None)] + [(t2, p, 10.0) for p in range(2, 9)] + [(t2, 9, 100.0), (t2, 10, 100.0)]
+    merged = spark.createDataFrame(first + second, "as_of timestamp, product_id int, price double")
+    got = sorted(str(tuple(r)) for r in status_changes(merged).collect())
+    want = [(1, t1, "ordinary", t2, "unscored"), (10, t1, "premium", t2, "ordinary")]
+    assert got == sorted(str(w) for w in want)
