@@ -15,11 +15,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
 from cellarbook.sources.files import list_records, read_record, write_record
 from cellarbook.sources.raw import ERP_TABLE, LINKS_TABLE, WEB_TABLE, RawExtracts
 
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("raw_rows", T.LongType()),
+        T.StructField("last_loaded", T.LongType()),
+    ]
+)
+
 CLEANERS = {
     "erp_clean": (ERP_TABLE, clean_catalog),
     "liaison_clean": (LINKS_TABLE, clean_product_links),
@@ -60,26 +70,31 @@ class IncrementalLoader:
         names = list_records(self._state_dir())
         return read_record(f"{self._state_dir()}/{names[-1]}") if names else None
 
-    def _committed(self, name: str, upto: int) -> DataFrame | None:
+    def _committed(self, name: str, upto: int, schema: T.StructType | None = None) -> DataFrame | None:
+        """Partitions of committed runs; with ``schema`` a table no run has written rows to reads as empty."""
         if upto < 1:
             return None
-        return (
-            self.spark.read.parquet(f"{self.folder}/{name}")
-            .where(F.col("load_run") <= upto)
-        )
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField("load_run", T.IntegerType())]))
+        return reader.parquet(f"{self.folder}/{name}").where(F.col("load_run") <= upto)
 
-    def table(self, name: str) -> DataFrame | None:
-        """A clean table as of the last committed run."""
+    def table(self, name: str, raw: RawExtracts | None = None) -> DataFrame | None:
+        """A clean table as of the last committed run (``raw`` supplies its schema if it may be empty)."""
         state = self.last_state()
         if state is None:
             return None
-        return self._committed(name, state["run"]).drop("load_run")
+        schema = None
+        if raw is not None:
+            source, cleaner = CLEANERS[name]
+            schema = cleaner(raw.by_name()[source]).schema
+        return self._committed(name, state["run"], schema).drop("load_run")
 
     def load_log(self) -> DataFrame | None:
         state = self.last_state()
         if state is None:
             return None
-        return self._committed("load_log", state["run"])
+        return self._committed("load_log", state["run"], LOG_SCHEMA)
 
     def run(self, raw: RawExtracts, as_of: int | None = None) -> dict:
         """Load rows landed after the mark and, given ``as_of`` (epoch microseconds), not after it.
@@ -108,10 +123,10 @@ class IncrementalLoader:
             log = per_file.select(F.lit(table_name).alias("table_name"), "source_file", "raw_rows", "last_loaded")
             logs = log if logs is None else logs.unionByName(log)
         logs.write.mode("overwrite").parquet(f"{self.folder}/load_log/load_run={run}")
-        written_log = self.spark.read.parquet(f"{self.folder}/load_log/load_run={run}")
+        written_log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.folder}/load_log/load_run={run}")
         for name, (source, cleaner) in CLEANERS.items():
             fresh = cleaner(landed(tables[source]))
-            existing = self._committed(name, run - 1)
+            existing = self._committed(name, run - 1, fresh.schema)
             if existing is not None:
                 fresh = _null_safe_anti(fresh, existing.drop("load_run"))
             fresh.write.mode("overwrite").parquet(f"{self.folder}/{name}/load_run={run}")

@@ -210,3 +210,15 @@ def test_status_changes_between_times(spark):
     got = sorted(str(tuple(r)) for r in status_changes(merged).collect())
     want = [(1, t1, "ordinary", t2, "unscored"), (10, t1, "premium", t2, "ordinary")]
     assert got == sorted(str(w) for w in want)
+
+
+def test_incremental_run_with_a_table_not_landed_yet(spark, sf_small):
+    raw = RawExtracts.read(spark, sf_small)
+    first_web = _micros(raw.web.agg(F.min("loaded_at")).collect()[0][0])
+    first_erp = _micros(raw.erp.agg(F.min("loaded_at")).collect()[0][0])
+    loader = IncrementalLoader(spark, tempfile.mkdtemp(prefix="cellarbook-incr-"))
+    # The first run sees only what landed before the first web row: maybe nothing at all.
+    loader.run(raw, min(first_web, first_erp) - 1)
+    loader.run(raw)
+    assert _sorted(loader.table("web_clean", raw)) == _sorted(clean_web_products(raw.web))
+    assert _sorted(loader.table("erp_clean", raw)) == _sorted(clean_catalog(raw.erp))
