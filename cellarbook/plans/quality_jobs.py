@@ -128,7 +128,8 @@ QUALITY_GATE_SQL = with_stages(
     """
 SELECT * FROM (
   SELECT 'tests_nettoyage' AS gate, 1 AS position, 'erp_unique' AS "check",
-         CAST((SELECT count(*) - count(DISTINCT product_id) FROM erp_clean) AS DOUBLE) AS observed, 0.0 AS expected
+         CAST((SELECT count(*) - count(DISTINCT product_id) FROM erp_clean) AS DOUBLE) AS observed,
+         CAST(0 AS DOUBLE) AS expected
   UNION ALL SELECT 'tests_nettoyage', 2, 'web_unique',
          CAST((SELECT count(*) - count(DISTINCT id_web) FROM web_clean) AS DOUBLE), 0.0
   UNION ALL SELECT 'tests_nettoyage', 3, 'erp_rows', CAST((SELECT count(*) FROM erp_clean) AS DOUBLE), 825.0
@@ -246,7 +247,7 @@ def check_control_total_job(spark: SparkSession, base_dir: str, expect: Expectat
 
 CHECK_CONTROL_TOTAL_SQL = with_stages(
     """
-SELECT CAST(t AS DOUBLE) AS total, 70568.60 AS control, abs(t - 70568.60) < 0.01 AS passed
+SELECT CAST(t AS DOUBLE) AS total, CAST(70568.60 AS DOUBLE) AS control, abs(t - 70568.60) < 0.01 AS passed
 FROM (SELECT COALESCE(sum(CAST(chiffre_affaires AS DECIMAL(38,10))), 0) AS t FROM merged)
 """,
     upto="merged",
@@ -260,7 +261,7 @@ def within_tolerance_job(spark: SparkSession, base_dir: str, expect: Expectation
 
 WITHIN_TOLERANCE_SQL = with_stages(
     """
-SELECT CAST(t AS DOUBLE) AS total, 70568.60 AS control, CAST(abs(t - 70568.60) AS DOUBLE) AS difference,
+SELECT CAST(t AS DOUBLE) AS total, CAST(70568.60 AS DOUBLE) AS control, CAST(abs(t - 70568.60) AS DOUBLE) AS difference,
        abs(t - 70568.60) < 0.01 AS within
 FROM (SELECT COALESCE(sum(CAST(chiffre_affaires AS DECIMAL(38,10))), 0) AS t FROM merged)
 """,

@@ -16,7 +16,7 @@ from cellarbook.operators.revenue import (
     top_products,
     with_row_revenue,
 )
-from cellarbook.operators.scoring import class_summary, threshold_split, with_z_score
+from cellarbook.operators.scoring import SCORE_DIGITS, class_summary, threshold_split, with_z_score
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.csv import write_csv
@@ -122,27 +122,36 @@ def global_sum_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GLOBAL_MEAN_SQL = with_stages(
-    "SELECT avg(price) AS mean_price, count(price) AS priced_rows FROM erp_clean",
+    "SELECT round(avg(price), 9) AS mean_price, count(price) AS priced_rows FROM erp_clean",
     upto="erp_clean",
 )
 
 
 def global_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean clean catalogue price (exact decimal average) and the number of priced rows."""
+    """Mean clean catalogue price and the number of priced rows.
+
+    The mean is an exact decimal average rounded to 9 decimals, so it does not
+    depend on the order in which partial sums are merged.
+    """
     erp = Stages.read(spark, base_dir).erp_clean
     return erp.agg(
-        F.avg(F.col("price").cast(EXACT)).cast("double").alias("mean_price"),
+        F.round(F.avg(F.col("price").cast(EXACT)), SCORE_DIGITS).cast("double").alias("mean_price"),
         F.count("price").alias("priced_rows"),
     )
 
 
-SAMPLE_STDDEV_SQL = with_stages("SELECT stddev_samp(price) AS stddev_price FROM erp_clean", upto="erp_clean")
+SAMPLE_STDDEV_SQL = with_stages(
+    "SELECT round(stddev_samp(price), 9) AS stddev_price FROM erp_clean", upto="erp_clean"
+)
 
 
 def sample_stddev_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sample standard deviation of clean catalogue prices (divisor n - 1)."""
+    """Sample standard deviation of clean catalogue prices (divisor n - 1), rounded to 9 decimals.
+
+    The rounding keeps the figure independent of how partial aggregates are merged.
+    """
     erp = Stages.read(spark, base_dir).erp_clean
-    return erp.agg(F.stddev_samp("price").alias("stddev_price"))
+    return erp.agg(F.round(F.stddev_samp("price"), SCORE_DIGITS).alias("stddev_price"))
 
 
 Z_SCORE_SQL = with_stages(
