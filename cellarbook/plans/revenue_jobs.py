@@ -99,7 +99,7 @@ def revenue_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ROUND_MONEY_SQL = with_stages(
-    "SELECT product_id, id_web, chiffre_affaires, round(chiffre_affaires, 2) AS revenue_cents FROM merged",
+    "SELECT product_id, id_web, chiffre_affaires, round(chiffre_affaires, 2) + 0.0 AS revenue_cents FROM merged",
     upto="merged",
 )
 
