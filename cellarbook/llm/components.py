@@ -1,0 +1,47 @@
+"""Connected components of a graph held in a DataFrame, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellarbook.llm.batches import stored
+
+
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of the node and its neighbours."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = stored(_least_neighbour(both))
+    linked = both.where("v > u").join(least, "u")
+    return linked.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).where("u > v").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of these neighbours."""
+    least = stored(_least_neighbour(edges))
+    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", F.col("m").alias("v"))).where("u > v").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (columns u, v) but the roots themselves.
+
+    root is the least node that can be reached. Rounds of star contractions
+    shorten every path to its root; their number grows with the logarithm of
+    the component size. Each round is written to shared storage. Joins, not
+    grouped lists, carry the edges, so a node with very many neighbours is
+    split over tasks. An edge from a node to itself is ignored.
+    """
+    edges = stored(
+        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
+    )
+    mark = None
+    while True:
+        before, mark = mark, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if mark == before or not mark[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        edges = stored(_small_star(stored(_large_star(edges))))
