@@ -39,6 +39,8 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "caption"}, _ROWS),
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "tr", "body", "html"}}
+# An end tag does not reach out of the cell or table that it stands in.
+TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 MAX_DEPTH = 150  # deeper elements join their parent, as in browsers
 MAX_COLUMN = 60  # wider columns are not padded
 
@@ -114,7 +116,7 @@ def parse(page: str) -> Element:
             path[-1].children.append(token[0])
         elif kind == "close":
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == token[0]), 0)
-            walls = ENDS.get(token[0], ((), ()))[1]
+            walls = _ROWS if token[0] in TABLE_PARTS else TABLE_PARTS
             if depth and not any(e.tag in walls for e in path[depth + 1 :]):
                 del path[depth:]
         else:
