@@ -17,7 +17,9 @@ BLANKS = " \t\n\x0b\f\r"
 
 def line_key(line: Column) -> Column:
     """A line without blanks at its ends and with A-Z in lower case."""
-    return F.translate(F.trim(line, F.lit(BLANKS)), UPPER, LOWER)
+    bare = F.trim(line, F.lit(BLANKS))
+    # lower() also changes letters beyond A-Z, but is much faster where there are none.
+    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
 def _hash(line: Column, min_chars: int) -> Column:
@@ -48,7 +50,8 @@ def dedup_lines(
     # to share this key only share a longer list of frequent lines.
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     hashes = F.array_distinct(F.array_compact(F.transform(lines, lambda x: _hash(x, min_chars))))
-    seen = docs.select(row.alias("row"), F.explode(hashes).alias("line"))
+    marked = stored(docs.select(row.alias("row"), hashes.alias("hashes")))
+    seen = marked.select("row", F.explode("hashes").alias("line"))
     frequent = stored(seen.groupBy("line").count().where(F.col("count") >= min_docs).select("line"))
     found = seen.join(frequent, "line").groupBy("row").agg(F.collect_set("line").alias("frequent"))
 
