@@ -9,10 +9,9 @@ each one once and looks it up afterwards.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,12 @@ from cellarbook.session import ship_package
 
 # How the .tiktoken vocabularies split texts before merging.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+    r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Words a task remembers before it starts afresh; bounds its memory.
 MAX_WORDS = 700_000
+SLICE = 256  # texts decoded at a time
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -93,8 +93,7 @@ class ByteBpe:
             return _lists(packed)
 
         def decode(ids: pa.Array) -> pa.Array:
-            pieces = tokens.value
-            return pa.array([b"".join(map(pieces.__getitem__, i.as_py() or ())) for i in ids], pa.binary())
+            return _joined(ids, tokens.value)
 
         self._encode = F.arrow_udf(encode, ArrayType(IntegerType())).asNondeterministic()
         self._decode = F.arrow_udf(decode, BinaryType())
@@ -115,6 +114,29 @@ def _lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), numbers)
 
 
+def _joined(ids: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The bytes of each list's tokens, one after the other.
+
+    All tokens stand in one run of bytes, from which those asked for are copied
+    in order, a slice of the batch at a time.
+    """
+    alphabet = np.frombuffer(b"".join(tokens), np.uint8)
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    starts = np.cumsum(sizes) - sizes
+    parts = []
+    for i in range(0, len(ids), SLICE):
+        lists = ids.slice(i, SLICE)
+        numbers = lists.flatten().to_numpy(zero_copy_only=False)
+        counts = np.array(pc.fill_null(pc.list_value_length(lists), 0))
+        size = sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        copied = alphabet[np.repeat(starts[numbers] - ends[:-1], size) + np.arange(ends[-1])]
+        offsets = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(copied.tobytes())]
+        parts.append(pa.Array.from_buffers(pa.binary(), len(lists), buffers))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 def with_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", out: str = "tokens") -> DataFrame:
     """``docs`` plus a struct ``out``: ids (array<int>) and decoded (binary, the text's UTF-8 bytes again).
 
