@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from cellarbook.session import new_run_id, ship_package
 FREQUENT = 1_500  # words with a vector of their own
 CLASSES = 512  # of the other words, by their last bytes
 ENDING = 3
-DIMENSIONS = 24
-NOISE = 64
+DIMENSIONS = 16
+NOISE = 32
 BATCH = 4_096
 # Training starts on about this many documents in one task, at the first rate;
 # then every partition goes on from there with all its documents at the second,
@@ -37,7 +38,7 @@ BATCH = 4_096
 FIRST_DOCS = 3_000
 FIRST_RATE, RATE = 0.1, 0.02
 # Words whose counts are sent to every task; the counts of all others are joined.
-LOOKED_UP = 100_000
+LOOKED_UP = 200_000
 # Words counted before a task passes its counts on; bounds its memory.
 MAX_COUNTED = 500_000
 PARAMETER_ROWS = 64
@@ -77,9 +78,12 @@ class Parameters:
 
 def _added(rows: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``rows`` by id."""
-    width = rows.shape[1]
-    at = (ids[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(at, rows.ravel(), n * width).reshape(n, width).astype(np.float32)
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    ids = ids[order]
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    sums = np.zeros((n, rows.shape[1]), np.float32)
+    sums[ids[starts]] = np.add.reduceat(rows[order], starts)
+    return sums
 
 
 class Trainer:
@@ -101,8 +105,8 @@ class Trainer:
         context = b1 @ p.turn[0] + b2 @ p.turn[1]
         true = np.einsum("ij,ij->i", context, p.after[word]) + p.bias[word] - self.log_noise[word]
         false = context @ p.after[noise].T + (p.bias - self.log_noise)[noise]
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        down = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
+        with np.errstate(over="ignore"):  # then the quotient is 0, as it should be
+            up, down = 1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
         pull = up[:, None] * p.after[word] - down @ p.after[noise]
         after, bias = _added(up[:, None] * context, word, n), np.bincount(word, up, n)
         np.subtract.at(after, noise, down.T @ context)
@@ -121,6 +125,7 @@ class Vocabulary:
 
     words: dict[bytes, int]  # the most frequent words, numbered from the most frequent
     counts: np.ndarray  # of these words
+    symbol_of: np.ndarray  # of these words
     shares: np.ndarray  # of the model's symbols: end of text, frequent words, classes
     class_sizes: np.ndarray  # log10 of what a class's smoothed counts add up to
     tokens: int
@@ -128,13 +133,17 @@ class Vocabulary:
 
     def symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(number or -1, symbol) of each word of a text, without its end."""
-        numbers = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
-        symbols = numbers + 1
-        for i in np.flatnonzero((numbers < 0) | (numbers >= FREQUENT)).tolist():
-            symbols[i] = 1 + FREQUENT + zlib.crc32(words[i][-ENDING:]) % CLASSES
+        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        symbols = self.symbol_of[numbers] if len(self.symbol_of) else numbers.copy()
+        for i in np.flatnonzero(numbers < 0).tolist():
+            symbols[i] = _class_symbol(words[i])
         return numbers, symbols
 
 
+def _class_symbol(word: bytes) -> int:
+    return 1 + FREQUENT + zlib.crc32(word[-ENDING:]) % CLASSES
+
+
 def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
@@ -165,7 +174,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, n_docs: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).collect()
+    # Counts in steps of an eighth of a power of two tell from which count on the words fit.
+    step = F.floor(8 * F.log2("n"))
+    least, room = None, LOOKED_UP
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.step
+    top = counts.where(step >= least).collect() if least is not None else []
+    top.sort(key=lambda r: (-r.n, r.word))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     of_class = np.zeros((CLASSES, 2))
     for number, n, words in (
@@ -181,6 +199,7 @@ def build_vocabulary(counts: DataFrame, n_docs: int) -> Vocabulary:
     return Vocabulary(
         {r.word.encode(): i for i, r in enumerate(top)},
         counted,
+        np.array([i + 1 if i < FREQUENT else _class_symbol(r.word.encode()) for i, r in enumerate(top)], np.int64),
         shares / shares.sum(),
         np.log10(of_class[:, 0] + 0.5 * (of_class[:, 1] + 1)),
         tokens + n_docs,
