@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from cellarbook.llm.batches import stored, text_function
 from cellarbook.session import new_run_id, ship_package
 
-FREQUENT = 1_500  # words with a vector of their own
-CLASSES = 512  # of the other words, by their last bytes
+FREQUENT = 900  # words with a vector of their own
+CLASSES = 128  # of the other words, by their last bytes
 ENDING = 3
 DIMENSIONS = 16
 NOISE = 32
