@@ -95,11 +95,6 @@ def clean_web_products(raw_web: DataFrame) -> DataFrame:
     )
 
 
-def web_product_keys(raw_web: DataFrame) -> DataFrame:
-    """SKUs of the rows the shop cleaning keeps, repeats included: a one-column scan for hot-key counts."""
-    return raw_web.where(web_products(raw_web)).select(F.col("sku").alias("id_web"))
-
-
 def clean_product_links(raw_links: DataFrame) -> DataFrame:
     """Key mapping -> liaison_clean(product_id int, id_web); SKUs pass unchanged."""
     return clean(

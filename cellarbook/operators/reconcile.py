@@ -3,11 +3,8 @@
 The mapping table reconciles two key systems, so its joins fan out: a SKU
 linked to several products (such as a gift box sold under one SKU) matches
 every web row of that SKU once per product. One SKU may carry a large share
-of all web rows, which would send them all to one shuffle partition.
-``salted_join`` finds such hot keys with a cheap partial aggregate and spreads
-their rows over several partitions, replicating only the few matching rows of
-the other side. Adaptive execution's skew-join splitting stays on as a second
-line of defence for keys below the threshold.
+of all web rows; adaptive execution splits its shuffle partition at run time, so
+the joins are plain ones.
 """
 
 from __future__ import annotations
@@ -15,99 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.sources.files import total_size_below
-
-# A join key holding at least this many rows on the large side is split;
-# ``spark.cellarbook.hotKeyRows`` overrides it for a session (a good value is
-# a few times the rows of one post-shuffle partition).
-HOT_KEY_ROWS = 2_000_000
-HOT_KEY_ROWS_CONF = "spark.cellarbook.hotKeyRows"
-# Inputs whose files total less than this cannot fill one skewed shuffle
-# partition (adaptive execution treats partitions under 256 MB as normal, and
-# Parquet expands several times when decoded), so they skip the hot-key count.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-# Most hot keys handled by salting; the rest still join exactly, unsalted.
-MAX_HOT_KEYS = 10_000
-SALT_BUCKETS = 64
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, largest first, at most ``limit`` of them."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"))
-        .limit(limit)
-        .select(key)
-    )
-
-
-def _below(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` reads only files whose sizes add up to less than ``limit`` bytes."""
-    files = df.inputFiles()
-    return bool(files) and total_size_below(files, limit)
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str | list[str],
-    hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-    hot_source: DataFrame | None = None,
-    hot_on: str | None = None,
-) -> DataFrame:
-    """Inner equi-join on ``key`` that splits the rows of hot keys of ``big`` across tasks.
-
-    A key is hot when its ``hot_on`` column (the key itself by default, or one
-    column of a composite key, such as the SKU of (time, SKU)) holds at least
-    ``hot_key_rows`` rows. Hot values are counted on ``hot_source`` when given:
-    a cheap one-column scan whose per-value counts are at least those of
-    ``big`` (for instance the raw rows ``big`` is cleaned from), so ``big``
-    itself is not computed twice. The hot list is bounded by ``MAX_HOT_KEYS``
-    rows, so broadcasting it is safe; other keys take the ordinary shuffle
-    path, so the result is exact either way. Hot rows of ``big`` go to one of
-    ``salt_buckets`` buckets by a hash of the whole row (a retried task salts
-    the same way) and the matching rows of ``small`` are copied to every
-    bucket.
-    """
-    spark = big.sparkSession
-    keys = [key] if isinstance(key, str) else list(key)
-    hot_on = hot_on or keys[0]
-    if hot_key_rows == HOT_KEY_ROWS:
-        hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
-    source = big if hot_source is None else hot_source
-    if _below(source, SMALL_INPUT_BYTES):
-        return big.join(small, keys, "inner")
-    hot_rows = hot_keys(source.select(hot_on), hot_on, hot_key_rows).collect()
-    if not hot_rows:
-        return big.join(small, keys, "inner")
-    hot = spark.createDataFrame(hot_rows, big.select(hot_on).schema).withColumn("_hot", F.lit(True))
-    salted_big = (
-        big.join(F.broadcast(hot), hot_on, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
-            .otherwise(F.lit(0))
-            .cast("long"),
-        )
-        .drop("_hot")
-    )
-    salted_small = (
-        small.join(F.broadcast(hot), hot_on, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-                .otherwise(F.array(F.lit(0).cast("long")))
-            ),
-        )
-        .drop("_hot")
-    )
-    return salted_big.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
-
 
 def inner_join(erp_clean: DataFrame, links_clean: DataFrame) -> DataFrame:
     """Catalogue rows matched to their SKUs on the integer key; unmatched rows drop out."""
@@ -120,18 +24,13 @@ def bridge_join(
     erp_clean: DataFrame,
     links_clean: DataFrame,
     web_clean: DataFrame,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    web_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Catalogue -> mapping -> web product rows; repeated keys on any side multiply rows.
 
-    SKUs compare exactly (case, blanks and leading zeros matter). ``web_keys``
-    (a column ``id_web`` with at least as many rows per SKU as ``web_clean``)
-    lets the hot-SKU count scan the raw export instead of recomputing the
-    clean table.
+    SKUs compare exactly (case, blanks and leading zeros matter).
     """
     erp_links = erp_clean.join(links_clean, "product_id", "inner")
-    joined = salted_join(web_clean, erp_links, "id_web", hot_key_rows=hot_key_rows, hot_source=web_keys)
+    joined = web_clean.join(erp_links, "id_web", "inner")
     return joined.select(
         "product_id", "id_web", "price", "stock_quantity", "stock_status", "total_sales", "post_title"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import EXACT, round_money, rounded_total, row_revenue, total_or_zero, units_or_zero
-from cellarbook.operators.reconcile import HOT_KEY_ROWS, bridge_join
+from cellarbook.operators.reconcile import bridge_join
 
 # Columns of the joined revenue table, in order.
 MERGED_COLUMNS = ["product_id", "id_web", "nom_produit", "price", "total_sales", "chiffre_affaires"]
@@ -17,8 +17,6 @@ def product_revenue(
     erp_clean: DataFrame,
     links_clean: DataFrame,
     web_clean: DataFrame,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    web_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per matched (catalogue row, link, web row) with its revenue.
 
@@ -26,7 +24,7 @@ def product_revenue(
     chiffre_affaires = price * total_sales, null when the price is missing.
     Identical output rows (catalogue rows differing only in stock) are kept.
     """
-    joined = bridge_join(erp_clean, links_clean, web_clean, hot_key_rows=hot_key_rows, web_keys=web_keys)
+    joined = bridge_join(erp_clean, links_clean, web_clean)
     units = units_or_zero("total_sales")
     return joined.select(
         "product_id",

@@ -107,13 +107,12 @@ class IncrementalLoader:
         tables = raw.by_name()
 
         def landed(df: DataFrame) -> DataFrame:
-            landed_at = F.unix_micros("loaded_at")
-            cond = F.lit(True)
+            # Compared with constants, the landing time is filtered by the scan itself.
             if mark is not None:
-                cond = cond & (landed_at > F.lit(mark))
+                df = df.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
             if as_of is not None:
-                cond = cond & (landed_at <= F.lit(as_of))
-            return df.where(cond)
+                df = df.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(as_of)))
+            return df
 
         logs = None
         for table_name, df in tables.items():

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from cellarbook.operators import quality as q
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
-from cellarbook.operators.reconcile import HOT_KEY_ROWS
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import ordinary, premium, with_z_score
 from cellarbook.plans.file_jobs import ORDINARY_FILE, PREMIUM_FILE, REPORT_NAME, write_revenue_report
@@ -53,6 +52,14 @@ STAGES = [
     "publish",
 ]
 
+# What each stage makes below the run's folder, and its named tables.
+STAGE_FOLDERS = {
+    "report": [("output", REPORT_NAME)],
+    "scored": [("work", PREMIUM_FILE), ("work", ORDINARY_FILE)],
+    "publish": [("output", PREMIUM_FILE), ("output", ORDINARY_FILE)],
+}
+STAGE_TABLES = {"clean": ["erp_clean", "web_clean", "liaison_clean"], "merged": ["merged"], "scored": ["merged"]}
+
 
 def _digest(*parts) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
@@ -68,12 +75,10 @@ class MonthlyRun:
         output: str,
         run_id: str,
         expect: Expectations = Expectations(),
-        hot_key_rows: int = HOT_KEY_ROWS,
     ):
         self.spark = spark
         self.raw = raw
         self.expect = expect
-        self.hot_key_rows = hot_key_rows
         self.folder = f"{output.rstrip('/')}/runs/{run_id}"
         self.ws = Workspace(spark, self.folder, f"monthly_{''.join(c if c.isalnum() else '_' for c in run_id)}")
         self.fingerprints: dict[str, str] = {}
@@ -90,8 +95,8 @@ class MonthlyRun:
         if record is not None and record.get("fingerprint") == fingerprint:
             self._register(record)
             return record
-        if record is not None:
-            self._withdraw(STAGES.index(stage))
+        # Also an attempt that stopped before its record may have left outputs.
+        self._withdraw(STAGES.index(stage))
         record = compute()
         record["fingerprint"] = fingerprint
         write_record(self._record_path(stage), record)
@@ -101,19 +106,21 @@ class MonthlyRun:
         """Point the run's named tables at a recorded stage's table versions (after a restart)."""
         for name, location in record.get("tables", {}).items():
             if self.ws.location(name) != location:
-                if self.ws.exists(name):
-                    self.spark.sql(f"DROP TABLE {self.ws.qualified(name)}")
-                self.spark.catalog.createTable(f"{self.ws.database}.{name}", path=location, source="parquet")
+                self.ws.point(name, location)
 
     def _withdraw(self, first: int) -> None:
-        """Remove the records and published files of this run's stages from position ``first`` on."""
+        """Remove what this run's stages from position ``first`` on have made, recorded or not.
+
+        A table that an earlier stage made too goes back to that stage's version.
+        """
         for stage in STAGES[first:]:
-            record = read_record(self._record_path(stage))
-            if record is None:
-                continue
-            for path in record.get("published", []):
-                remove_tree(path)
             remove_tree(self._record_path(stage))
+            for parts in STAGE_FOLDERS.get(stage, []):
+                remove_tree(self.ws.path(*parts))
+            for name in STAGE_TABLES.get(stage, []):
+                self.ws.drop(name)
+        for stage in STAGES[:first]:
+            self._register(read_record(self._record_path(stage)) or {})
 
     # ---- gates ------------------------------------------------------------
 
@@ -149,9 +156,7 @@ class MonthlyRun:
     def run(self) -> DataFrame:
         gates = self.expect.gates()
         evaluated: list[dict] = []
-        raw_fp = _digest(
-            "raw", [file_fingerprint(df.inputFiles()) for df in self.raw.by_name().values()], self.hot_key_rows
-        )
+        raw_fp = _digest("raw", [file_fingerprint(df.inputFiles()) for df in self.raw.by_name().values()])
 
         def clean() -> dict:
             self.ws.save("erp_clean", clean_catalog(self.raw.erp))
@@ -177,7 +182,6 @@ class MonthlyRun:
                     self.ws.table("erp_clean"),
                     self.ws.table("liaison_clean"),
                     self.ws.table("web_clean"),
-                    self.hot_key_rows,
                 ),
             )
             return {"tables": {"merged": self.ws.location("merged")}}
@@ -258,24 +262,31 @@ def published_class_rows(spark: SparkSession, run_folder: str) -> DataFrame:
 
 
 def monthly_revenue_run_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
-    """The monthly job over a data folder, as one application with its own output folder."""
+    """The monthly job over a data folder: the check rows of every gate up to the first that fails.
+
+    Nothing behind a failed gate runs. The application (``main``) ends with that gate's error.
+    """
     ws = Workspace.fresh(spark, "monthly")
-    return monthly_revenue_run(spark, RawExtracts.read(spark, base_dir), ws.folder, "run", expect)
+    return _evaluated(spark, RawExtracts.read(spark, base_dir), ws.folder, expect)
+
+
+def _evaluated(spark: SparkSession, raw: RawExtracts, output: str, expect: Expectations) -> DataFrame:
+    try:
+        return monthly_revenue_run(spark, raw, output, "run", expect)
+    except q.GateFailure as failure:
+        return failure.results
 
 
 def resume_monthly_run_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
     """Start the monthly job, then start it again under the same run identifier, as after a stop.
 
     The second start reuses every finished stage and returns the same rows
-    (or ends with the same gate failure) as one uninterrupted run.
+    as one uninterrupted run.
     """
     ws = Workspace.fresh(spark, "monthly_resume")
     raw = RawExtracts.read(spark, base_dir)
-    try:
-        monthly_revenue_run(spark, raw, ws.folder, "run", expect)
-    except q.GateFailure:
-        pass
-    return monthly_revenue_run(spark, raw, ws.folder, "run", expect)
+    _evaluated(spark, raw, ws.folder, expect)
+    return _evaluated(spark, raw, ws.folder, expect)
 
 
 def raw_from_landing(spark: SparkSession, landing: str) -> RawExtracts:

@@ -1,21 +1,25 @@
 """Quality-check jobs: single checks, the four gates, and the audit of all gates.
 
 A gate job writes its check rows to the table ``gate_results`` of its
-workspace and then, if a check failed, ends with the first failed check's
-message (``GateFailure``, which also carries the rows). The audit job
-evaluates every check of every gate without stopping.
+workspace and returns them, passed or not. The application around it ends with
+the first failed check's message: ``python -m cellarbook.plans.quality_jobs``
+prints the rows, then the message, and exits with status 1. The audit job
+evaluates every check of every gate.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import argparse
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarbook.operators import quality as q
 from cellarbook.operators.scoring import with_z_score
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
+from cellarbook.session import JOB_CONF
 from cellarbook.sources.tables import Workspace
 
 
@@ -49,21 +53,25 @@ def gate_inputs(stages: Stages, scored: DataFrame | None = None) -> dict[str, Da
     }
 
 
-def run_gate(ws: Workspace, gate: q.Gate, tables: dict[str, DataFrame]) -> DataFrame:
-    """Evaluate a gate, append its rows to gate_results, then enforce it."""
+def gate_rows(ws: Workspace, gate: q.Gate, tables: dict[str, DataFrame]) -> DataFrame:
+    """Evaluate a gate and write its rows to gate_results, in place of those of an earlier try."""
     results = q.evaluate(gate, tables)
     if ws.exists("gate_results"):
-        ws.replace("gate_results", lambda earlier: earlier.unionByName(results))
+        others = F.col("gate") != gate.name
+        ws.replace("gate_results", lambda earlier: earlier.where(others).unionByName(results))
     else:
         ws.save("gate_results", results)
-    written = ws.table("gate_results").where(f"gate = '{gate.name}'")
-    q.enforce(gate, written)
-    return written
+    return ws.table("gate_results").where(F.col("gate") == gate.name)
+
+
+def run_gate(ws: Workspace, gate: q.Gate, tables: dict[str, DataFrame]) -> DataFrame:
+    """The gate's rows; raises GateFailure, which carries them, if a check failed."""
+    return q.enforce(gate, gate_rows(ws, gate, tables))
 
 
 def _gate_job(spark: SparkSession, base_dir: str, gate: q.Gate) -> DataFrame:
     ws = Workspace.fresh(spark, gate.name)
-    return run_gate(ws, gate, gate_inputs(Stages.read(spark, base_dir)))
+    return gate_rows(ws, gate, gate_inputs(Stages.read(spark, base_dir)))
 
 
 def cleaning_gate_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
@@ -108,22 +116,6 @@ def case_when_job(spark: SparkSession, base_dir: str, expect: Expectations = Exp
     return q.verdict(expect.gates()[0], gate_inputs(Stages.read(spark, base_dir)))
 
 
-CASE_WHEN_SQL = with_stages(
-    """
-SELECT CASE
-  WHEN (SELECT count(*) FROM erp_clean) <> (SELECT count(DISTINCT product_id) FROM erp_clean)
-    THEN 'ERREUR TEST: Doublons dans erp_clean'
-  WHEN (SELECT count(*) FROM web_clean) <> (SELECT count(DISTINCT id_web) FROM web_clean)
-    THEN 'ERREUR TEST: Doublons dans web_clean'
-  WHEN (SELECT count(*) FROM erp_clean) <> 825 THEN 'ERREUR TEST: Volume erp_clean != 825'
-  WHEN (SELECT count(*) FROM web_clean) <> 714 THEN 'ERREUR TEST: Volume web_clean != 714'
-  ELSE 'PASS: tests_nettoyage'
-END AS result
-""",
-    upto="liaison_clean",
-)
-
-
 QUALITY_GATE_SQL = with_stages(
     """
 SELECT * FROM (
@@ -319,3 +311,28 @@ FROM (SELECT (SELECT count(*) FROM scored) AS a,
 """,
     upto="scored",
 )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one gate: ``python -m cellarbook.plans.quality_jobs GATE --raw-dir D [figures]``."""
+    names = [gate.name for gate in Expectations().gates()]
+    parser = argparse.ArgumentParser(description="Check one quality gate; exit with status 1 if it fails.")
+    parser.add_argument("gate", choices=names)
+    parser.add_argument("--raw-dir", required=True, help="folder with the raw Parquet tables")
+    for f in fields(Expectations):
+        parser.add_argument(f"--{f.name.replace('_', '-')}", type=type(f.default), default=f.default)
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName(f"gate-{args.gate}")
+    for key, value in JOB_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    gate = Expectations(**{f.name: getattr(args, f.name) for f in fields(Expectations)}).gates()[names.index(args.gate)]
+    rows = _gate_job(spark, args.raw_dir, gate)
+    rows.orderBy("position").show(truncate=False)
+    message = q.first_failure(gate, rows)
+    print(message or gate.pass_line())
+    return int(message is not None)
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

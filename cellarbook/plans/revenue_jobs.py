@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.keys import nan_to_null
 from cellarbook.functions.money import EXACT, total_or_zero
-from cellarbook.operators.cleaning import web_product_keys
 from cellarbook.operators.reconcile import bridge_join, inner_join
 from cellarbook.operators.revenue import (
     MERGED_COLUMNS,
@@ -51,7 +50,7 @@ JOIN web_clean w ON l.id_web = w.id_web
 def bridge_join_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue rows through the mapping to web product rows."""
     s = Stages.read(spark, base_dir)
-    return bridge_join(s.erp_clean, s.liaison_clean, s.web_clean, web_keys=web_product_keys(s.raw.web))
+    return bridge_join(s.erp_clean, s.liaison_clean, s.web_clean)
 
 
 ROW_REVENUE_SQL = with_stages(
@@ -71,7 +70,7 @@ def row_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue of each bridge-join row, missing units counting as zero."""
     s = Stages.read(spark, base_dir)
     return with_row_revenue(
-        bridge_join(s.erp_clean, s.liaison_clean, s.web_clean, web_keys=web_product_keys(s.raw.web))
+        bridge_join(s.erp_clean, s.liaison_clean, s.web_clean)
     )
 
 

@@ -16,18 +16,15 @@ from cellarbook.operators.cleaning import (
     clean_catalog,
     clean_product_links,
     clean_web_products,
-    web_product_keys,
 )
-from cellarbook.operators.reconcile import HOT_KEY_ROWS
 from cellarbook.operators.revenue import product_revenue
 from cellarbook.operators.scoring import classify
 from cellarbook.sources.raw import RawExtracts
 
 
 class Stages:
-    def __init__(self, raw: RawExtracts, hot_key_rows: int = HOT_KEY_ROWS):
+    def __init__(self, raw: RawExtracts):
         self.raw = raw
-        self.hot_key_rows = hot_key_rows
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> Stages:
@@ -51,8 +48,6 @@ class Stages:
             self.erp_clean,
             self.liaison_clean,
             self.web_clean,
-            self.hot_key_rows,
-            web_keys=web_product_keys(self.raw.web),
         )
 
     @cached_property

@@ -10,6 +10,7 @@ the session get a fresh scratch folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -24,6 +25,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split hot keys also where the rows are grouped by the join key afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     # Target sizes for scan splits and for post-shuffle partitions after
@@ -60,6 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     # Only a session without a configured folder (a local run) gets a scratch folder.
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cellarbook-ckpt-"))
     return sc.getCheckpointDir()

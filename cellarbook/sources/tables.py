@@ -1,7 +1,7 @@
 """Named tables kept as immutable Parquet versions under shared storage.
 
-Every write lands in a new version folder first; only a fully written version
-is then registered under the table's name. Readers therefore see the old
+Every write lands in a new version folder first; a table's name is a view of one
+version, and one catalogue call points it at the next. Readers therefore see the old
 version or the new one, never a mix, and a failed write leaves the previous
 table (rows and schema) in place. Replacing a table by a result derived from
 that same table works for the same reason: the new rows never overwrite the
@@ -12,11 +12,16 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.session import new_run_id, shared_dir
 
 
+# Property of a table's view that names the folder of its version.
+VERSION = "cellarbook.version"
+
+
 class TableExistsError(RuntimeError):
     """Raised when creating a table whose name is already taken."""
 
@@ -51,34 +56,42 @@ class Workspace:
     def location(self, name: str) -> str | None:
         if not self.exists(name):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return row[1]
-        return None
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{VERSION}')").first()[1]
 
     def _write_version(self, name: str, df: DataFrame) -> str:
         location = self.path("tables", name, f"v-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(location)
         return location
 
-    def _register(self, name: str, location: str) -> None:
-        self.spark.catalog.createTable(f"{self.database}.{name}", path=location, source="parquet")
+    def point(self, name: str, location: str, replace: bool = True) -> None:
+        """Let a table's name stand for the version at ``location``, in one catalogue call."""
+        verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
+        self.spark.sql(
+            f"{verb} {self.qualified(name)} TBLPROPERTIES ('{VERSION}' = '{location}')"
+            f" AS SELECT * FROM parquet.`{location}`"
+        )
+
+    def drop(self, name: str) -> None:
+        """Forget a table's name; its files stay."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
     def create(self, name: str, df: DataFrame) -> DataFrame:
         """Create a new table; fail, leaving any existing table untouched, if the name is taken."""
         if self.exists(name):
             raise TableExistsError(f"table {self.database}.{name} already exists")
         location = self._write_version(name, df)
-        if self.exists(name):
-            raise TableExistsError(f"table {self.database}.{name} already exists")
-        self._register(name, location)
+        try:
+            self.point(name, location, replace=False)
+        except AnalysisException as error:
+            if self.exists(name):
+                raise TableExistsError(f"table {self.database}.{name} already exists") from error
+            raise
         return self.table(name)
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Create or replace a table, schema included; the old version stays readable until the swap."""
         location = self._write_version(name, df)
-        self._swap(name, location)
+        self.point(name, location)
         return self.table(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -87,14 +100,9 @@ class Workspace:
             return self.save(name, df)
         location = self.location(name)
         df.write.mode("append").parquet(location)
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self.spark.catalog.refreshByPath(location)
         return self.table(name)
 
     def replace(self, name: str, derive) -> DataFrame:
         """Replace a table by ``derive(current table)``, which may read the table itself."""
         return self.save(name, derive(self.table(name)))
-
-    def _swap(self, name: str, location: str) -> None:
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self._register(name, location)

@@ -91,11 +91,11 @@ def test_streaming_ingest_survives_restart(spark, sf_small):
             web.where(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/part-{tag}-{i:03d}")
 
     land(files[:half], "a")
-    source = landing_stream(spark, f"{landing}/*", web.schema, "*.parquet")
+    source = landing_stream(spark, f"{landing}/*", web.schema, batch_bytes=1)
     ingest_history(spark, source, f"{out}/history", f"{out}/ckpt").awaitTermination()
     land(files[half:], "b")
     land(files[:2], "c")
-    source = landing_stream(spark, f"{landing}/*", web.schema, "*.parquet")
+    source = landing_stream(spark, f"{landing}/*", web.schema, batch_bytes=1)
     ingest_history(spark, source, f"{out}/history", f"{out}/ckpt").awaitTermination()
     got = history_table(spark, f"{out}/history")
     columns = [c for c in web.columns if c != "loaded_at"]
@@ -111,9 +111,9 @@ def test_streaming_metrics_survive_restart(spark, sf_small):
     out = tempfile.mkdtemp(prefix="cellarbook-stream-")
     early, late = erp.randomSplit([0.7, 0.3], seed=7)
     early.write.parquet(f"{landing}/part-1")
-    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
+    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, batch_bytes=1), f"{out}/m", f"{out}/c").awaitTermination()
     late.write.parquet(f"{landing}/part-2")
-    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, "*.parquet"), f"{out}/m", f"{out}/c").awaitTermination()
+    start_extract_metrics(landing_stream(spark, f"{landing}/*", erp.schema, batch_bytes=1), f"{out}/m", f"{out}/c").awaitTermination()
     got = current_metrics(spark, f"{out}/m")
     want = erp.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -222,3 +222,14 @@ def test_incremental_run_with_a_table_not_landed_yet(spark, sf_small):
     loader.run(raw)
     assert _sorted(loader.table("web_clean", raw)) == _sorted(clean_web_products(raw.web))
     assert _sorted(loader.table("erp_clean", raw)) == _sorted(clean_catalog(raw.erp))
+
+
+def test_streams_read_tables_of_part_files(spark, sf_small, tmp_path):
+    from cellarbook.streaming.jobs import streaming_extract_ingest_job, streaming_extract_metrics_job
+
+    for name in ("web_export", "erp_catalog"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streaming_extract_ingest_job, streaming_extract_metrics_job):
+        parts, single = job(spark, str(tmp_path)).collect(), job(spark, sf_small).collect()
+        assert parts and sorted(map(str, parts)) == sorted(map(str, single))

@@ -177,3 +177,41 @@ def test_publish_class_files_only_behind_a_passing_gate(spark, raw_folder):
     counts = {r["file"]: r["count"] for r in published.groupBy("file").count().collect()}
     assert counts == {"vins_premium": 30, "vins_ordinaires": 684}
     assert publish_class_files_job(spark, raw_folder, Expectations(premium_rows=31)).count() == 0
+
+
+def test_unrecorded_outputs_go_when_a_gate_fails(spark, raw):
+    """A run that stopped after publishing, before its record, and then meets a failing gate."""
+    out = tempfile.mkdtemp(prefix="cellarbook-monthly-")
+    folder = os.path.join(out, "runs", "m8")
+    monthly_revenue_run(spark, raw, out, "m8")
+    for stage in ("publish", "report"):
+        os.remove(os.path.join(folder, "_stages", f"{stage}.json"))
+    with pytest.raises(GateFailure):
+        monthly_revenue_run(spark, raw, out, "m8", Expectations(premium_rows=31))
+    assert not os.path.exists(os.path.join(folder, "output", "vins_premium"))
+    report = os.path.join(folder, "output", "rapport_chiffre_affaires")
+    assert len([n for n in os.listdir(report) if n.startswith("v-")]) == 1
+    with pytest.raises(GateFailure):
+        monthly_revenue_run(spark, raw, out, "m8", Expectations(erp_rows=1))
+    ws = MonthlyRun(spark, raw, out, "m8").ws
+    assert ws.exists("erp_clean") and not ws.exists("merged")
+    assert not os.path.exists(report) and not os.path.exists(os.path.join(folder, "work", "vins_premium"))
+
+
+def test_single_gate_command(spark, sf_small, capsys):
+    from cellarbook.operators.cleaning import clean_catalog, clean_web_products
+    from cellarbook.plans.quality_jobs import gate_rows, main
+    from cellarbook.sources.tables import Workspace
+
+    assert main(["tests_nettoyage", "--raw-dir", sf_small]) == 1
+    assert "ERREUR TEST: Doublons dans erp_clean" in capsys.readouterr().out
+    # A gate tried again with the right figures passes: its earlier rows are replaced.
+    made = RawExtracts.read(spark, sf_small)
+    tables = {"erp_clean": clean_catalog(made.erp).dropDuplicates(["product_id"]),
+              "web_clean": clean_web_products(made.web).dropDuplicates(["id_web"])}
+    figures = [tables["erp_clean"].count(), tables["web_clean"].count()]
+    ws = Workspace.fresh(spark, "gate_twice")
+    wrong, right = (Expectations(n, figures[1]).gates()[0] for n in (1, figures[0]))
+    assert gate_rows(ws, wrong, tables).where("not passed").count() == 1
+    assert gate_rows(ws, right, tables).where("passed").count() == 4
+    assert ws.table("gate_results").count() == 4

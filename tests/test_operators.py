@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.keys import int_key
 from cellarbook.operators import quality as q
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
-from cellarbook.operators.reconcile import bridge_join, duplicate_groups, salted_join
+from cellarbook.operators.reconcile import bridge_join, duplicate_groups
 from cellarbook.operators.revenue import product_revenue, revenue_total
 from cellarbook.operators.scoring import classify, split, with_z_score
 
@@ -202,45 +202,33 @@ def test_gate_reports_all_and_raises_first(spark, dirty):
     )
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2)], "k string, v int")
-    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")], "k string, w string")
-    salted = sorted(tuple(r) for r in salted_join(big, small, "k", hot_key_rows=100, salt_buckets=8).collect())
-    plain = sorted(tuple(r) for r in big.join(small, "k").collect())
-    assert salted == plain and len(salted) == 601
-
-
-def test_bridge_join_hot_sku_is_exact(spark, dirty):
-    erp, links, web = dirty
-    salted = sorted(tuple(r) for r in bridge_join(erp, links, web, hot_key_rows=1).collect())
-    plain = sorted(tuple(r) for r in bridge_join(erp, links, web).collect())
-    assert salted == plain and all(not (isinstance(v, float) and math.isnan(v)) for row in salted for v in row)
-
-
-def test_salted_bridge_join_on_real_tables(spark, sf_mid, monkeypatch):
-    from cellarbook.operators import reconcile
-    from cellarbook.operators.cleaning import web_product_keys
-    from cellarbook.sources.raw import RawExtracts
-
-    raw = RawExtracts.read(spark, sf_mid)
-    erp, links, web = clean_catalog(raw.erp), clean_product_links(raw.links), clean_web_products(raw.web)
-    plain = sorted(map(str, product_revenue(erp, links, web).collect()))
-    monkeypatch.setattr(reconcile, "SMALL_INPUT_BYTES", 0)
-    hot = [r[0] for r in reconcile.hot_keys(web_product_keys(raw.web), "id_web", 100).collect()]
-    assert hot, "the gift-box SKU should count as hot at this threshold"
-    salted = product_revenue(erp, links, web, hot_key_rows=100, web_keys=web_product_keys(raw.web))
-    assert sorted(map(str, salted.collect())) == plain
-
-
-def test_salted_join_on_composite_key(spark):
-    big = spark.createDataFrame(
-        [(t, "hot", i) for t in (1, 2) for i in range(150)] + [(1, "cold", 0), (2, None, 1)],
-        "t int, k string, v int",
-    )
-    small = spark.createDataFrame([(1, "hot", "a"), (2, "hot", "b"), (1, "cold", "c"), (2, "cold", "d")], "t int, k string, w string")
-    salted = sorted(map(str, salted_join(big, small, ["t", "k"], hot_key_rows=100, salt_buckets=4, hot_on="k").collect()))
-    plain = sorted(map(str, big.join(small, ["t", "k"]).collect()))
-    assert salted == plain and len(salted) == 301
+def test_hot_sku_is_split_at_run_time(spark):
+    """Made-up rows, half of them under one SKU: its partition is split and the result is whole."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sku = "CASE WHEN id % 2 = 0 THEN 'BOX' ELSE 'S' || id END"
+        web = spark.range(0, 40_000, 1, 8).selectExpr(
+            f"{sku} AS id_web", "double(id) AS total_sales", "uuid() AS post_title", "'product' AS post_type"
+        )
+        keys = spark.createDataFrame([(i, 5.0, 1, "instock") for i in range(4)],
+                                     "product_id int, price double, stock_quantity long, stock_status string")
+        links = spark.createDataFrame([(0, "BOX"), (1, "BOX"), (2, "S1"), (3, "S39999")], "product_id int, id_web string")
+        joined = bridge_join(keys, links, web)
+        assert len(joined.collect()) == 2 * 20_000 + 2
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_late_rows_boundary(spark):

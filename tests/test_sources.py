@@ -219,7 +219,7 @@ def test_workbook_ingest_is_idempotent(spark, sf_mid):
     counts = {t: ws.table(t).count() for t in ("raw_erp", "raw_liaison", "raw_web")}
     assert all(counts.values())
     # A run that stopped after appending rows but before its log: drop the log and ingest again.
-    ws.spark.sql(f"DROP TABLE {ws.qualified('ingest_log')}")
+    ws.drop("ingest_log")
     second = sorted(map(str, ingest_workbooks(ws, files).collect()))
     third = sorted(map(str, ingest_workbooks(ws, files).collect()))
     assert first == second == third
@@ -238,3 +238,52 @@ def test_failed_replacement_keeps_old_table(spark):
         ws.replace("t2", broken)
     assert ws.table("t2").columns == ["a", "b"]
     assert sorted(tuple(r) for r in ws.table("t2").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_replacement_switches_in_one_call(spark, monkeypatch):
+    """A job stopped right before the switch leaves the old table readable under its name."""
+    ws = Workspace.fresh(spark, "switch")
+    ws.save("t", spark.range(3))
+
+    def stopped(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Workspace, "point", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            ws.save("t", spark.range(5).toDF("other"))
+    assert ws.table("t").columns == ["id"] and ws.table("t").count() == 3
+    ws.save("t", spark.range(5).toDF("other"))
+    assert ws.table("t").columns == ["other"] and ws.table("t").count() == 5
+
+
+def test_input_files_with_blanks_and_accents(spark, tmp_path):
+    from cellarbook.sources.files import file_fingerprint
+
+    folder = f"{tmp_path}/caf\u00e9 du port 100%"
+    spark.range(4).write.parquet(folder)
+    found = file_fingerprint(spark.read.parquet(folder).inputFiles())
+    assert found and all(size > 0 and time > 0 for _, size, time in found)
+    with pytest.raises(FileNotFoundError):
+        file_fingerprint([f"file://{tmp_path}/gone.parquet"])
+
+
+@pytest.mark.parametrize(
+    "default, path, want",
+    [
+        ("file:///", "/data/out", "/data/out"),
+        ("hdfs://main:9000", "/data/out", "hdfs://main:9000/data/out"),
+        ("hdfs://main:9000", "file:/data/out", "file:/data/out"),
+        ("hdfs://main:9000", "s3a://cellar/out", "s3a://cellar/out"),
+    ],
+)
+def test_paths_without_a_scheme_are_on_the_default_storage(spark, default, path, want):
+    from cellarbook.sources.files import qualified
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", default)
+    try:
+        assert qualified(path) == want
+    finally:
+        conf.set("fs.defaultFS", before)
