@@ -135,8 +135,9 @@ class Vocabulary:
         """(number or -1, symbol) of each word of a text, without its end."""
         numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         symbols = self.symbol_of[numbers] if len(self.symbol_of) else numbers.copy()
-        for i in np.flatnonzero(numbers < 0).tolist():
-            symbols[i] = _class_symbol(words[i])
+        others = np.flatnonzero(numbers < 0)
+        endings = [zlib.crc32(words[i][-ENDING:]) for i in others.tolist()]
+        symbols[others] = 1 + FREQUENT + np.array(endings, np.int64) % CLASSES
         return numbers, symbols
 
 
