@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 from cellarbook.session import ship_package
 
 SPACE = "▁"  # stands for a space in the vocabulary's pieces
+LETTER = r"[^\W\d_¹²³]"
+# Where no piece of the vocabulary joins a letter and another character, texts
+# are also cut between these, which makes chunks recur more often.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+FINE_CHUNK = re.compile(rf"{SPACE}*(?:{LETTER}+|(?:(?!{LETTER})[^{SPACE}])+)|{SPACE}+")
+MIXED = re.compile(rf"{LETTER}(?!{LETTER})[^{SPACE}]|(?!{LETTER})[^{SPACE}]{LETTER}")
 # Transitions and chunks a task remembers before it starts afresh; bounds its memory.
-MAX_TRANSITIONS = 1_000_000
-MAX_CHUNKS = 700_000
+MAX_TRANSITIONS = 1_500_000
+MAX_CHUNKS = 1_500_000
 START = 0
+NEVER = float("inf")
 # Layout of the packed transitions.
 CHAR_BITS, EMIT_BITS = 21, 8
 EMIT_MASK = (1 << EMIT_BITS) - 1
@@ -53,36 +59,41 @@ def read_pieces(model_path: str) -> dict[str, float]:
 class CountingTransducer:
     """Counts the tokens of chunks; see the module's description.
 
-    A state knows the end of the text that may still grow into a longer
-    piece, and for each position in it the last token there and how many
-    tokens fewer that position has. Which tokens may follow each other is all
-    that decides the next token, so texts with equal states go on alike.
+    A state lists the places near the end of the text where a piece may still
+    begin: the text since then, the last token before it, and how many tokens
+    fewer were counted there. Which tokens may follow each other is all that
+    decides the next token, so texts with equal states go on alike.
     """
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+        self.costs = {piece: -score for piece, score in pieces.items()}
         self.open = {p[:n] for p in pieces for n in range(1, len(p))}
         self.follows: dict[tuple[str, str], bool] = {}
         self.counts: dict[str, int] = {}
+        self.chunks = CHUNK if any(map(MIXED.search, pieces)) else FINE_CHUNK
         self._clear()
         # A piece that its own characters do not merge into is never a token.
         self.whole = {p for p in pieces if self.merge(p) == [p]}
 
     def _clear(self) -> None:
-        start = ("", ((None, 0),))
+        start = (("", None, 0),)
         self.states = [start]
         self.numbers = {start: START}
         self.moves: dict[int, int] = {}
 
     def merge(self, text: str) -> list[str]:
         """The tokens of a short text by merging: the best-scored pair first, the leftmost among equals."""
-        parts = list(text)
-        while True:
-            scored = [(-self.pieces[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
-            if not scored:
-                return parts
-            i = min(scored)[1]
+        parts, cost = list(text), self.costs.get
+        pairs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) < NEVER:
+            i = pairs.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = cost(parts[i] + parts[i + 1], NEVER)
+            if i:
+                pairs[i - 1] = cost(parts[i - 1] + parts[i], NEVER)
+        return parts
 
     def _may_follow(self, last: str | None, token: str) -> bool:
         if last is None:
@@ -96,24 +107,13 @@ class CountingTransducer:
 
     def _move(self, state: int, char: str) -> int:
         """Build the transition: the next state and the tokens emitted, packed into one number."""
-        end, tails = self.states[state]
-        end += char
-        last = len(end) - 1
-        for start, tail in enumerate(tails):
-            if tail is None:
-                continue
-            token = end[start:]
-            if (start == last or token in self.whole) and self._may_follow(tail[0], token):
+        places, whole = self.states[state], self.whole
+        for since, last, fewer in places:  # the longest token that may follow is the one
+            token = since + char
+            if (token in whole or not since) and self._may_follow(last, token):
                 break
-        grown = tail[1] + (1 if token in self.pieces else len(char.encode()))
-        # Only where a piece may still begin does the past matter.
-        live = [i for i in range(len(end)) if end[i:] in self.open]
-        keep = live[0] if live else len(end)
-        kept = [None] * (len(end) - keep)
-        for i in live:
-            if tails[i] is not None:
-                kept[i - keep] = (tails[i][0], tails[i][1] - grown)
-        key = (end[keep:], (*kept, (token, 0)))
+        grown = fewer + (1 if token in self.costs else len(char.encode()))
+        key = tuple((s + char, t, n - grown) for s, t, n in places if s + char in self.open) + (("", token, 0),)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
@@ -135,7 +135,7 @@ class CountingTransducer:
 
     def totals(self, texts: Iterable[str | None]) -> np.ndarray:
         """Tokens of each text; a null or empty text has none."""
-        chunks = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else () for t in texts]
+        chunks = [self.chunks.findall(SPACE + t.replace(" ", SPACE)) if t else () for t in texts]
         ends = np.cumsum([0, *map(len, chunks)])
         known = self.counts
         emitted = []
