@@ -290,8 +290,11 @@ def resume_monthly_run_job(spark: SparkSession, base_dir: str, expect: Expectati
 
 
 def raw_from_landing(spark: SparkSession, landing: str) -> RawExtracts:
-    """Raw extracts decoded from a landing folder of workbooks (erp/, liaison/, web/ subfolders)."""
-    decoded = decode_workbooks(landing_files(spark, landing))
+    """Raw extracts decoded from a landing folder of workbooks (erp/, liaison/, web/ subfolders).
+
+    A damaged workbook, or one without a required column, ends the run with an error that names it.
+    """
+    decoded = decode_workbooks(landing_files(spark, landing), strict=True)
     return RawExtracts(
         raw_rows(decoded, "erp").drop("path"),
         raw_rows(decoded, "liaison").drop("path"),

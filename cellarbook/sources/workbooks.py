@@ -151,6 +151,60 @@ def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None =
     return spread.mapInArrow(_decoder(strict), DECODED_SCHEMA)
 
 
+AUDIT_SCHEMA = (
+    "path string, column_name string, status string, number_cells long, text_cells long, boolean_cells long,"
+    " error_cells long, formula_cells long, distinct_values long"
+)
+_COUNTED = {"n": "number_cells", "s": "text_cells", "b": "boolean_cells", "e": "error_cells"}
+
+
+def audit_file(path: str, content: bytes) -> list[dict]:
+    """One record per required column of a workbook: its status and how many cells of each kind it holds.
+
+    The status is 'unreadable' for a damaged file, 'missing' without the
+    header, else 'ok'; only 'ok' columns have counts. A file outside the three
+    extract folders has no required columns.
+    """
+    counts = dict.fromkeys([*_COUNTED.values(), "formula_cells", "distinct_values"], 0)
+    names = [name for name, _ in EXTRACT_COLUMNS.get(kind_of(path), [])]
+    records = {name: {"path": path, "column_name": name, "status": "unreadable", **counts} for name in names}
+    try:
+        header, rows = Workbook(content).table()
+    except WorkbookError:
+        return list(records.values())
+    values: dict[str, set[str]] = {name: set() for name in names if name in header}
+    for name, record in records.items():
+        record["status"] = "ok" if name in values else "missing"
+    for _, cells in rows:
+        for name, seen in values.items():
+            cell = cells.get(header[name])
+            if cell is None:
+                continue
+            records[name][_COUNTED[cell.kind]] += 1
+            records[name]["formula_cells"] += cell.formula
+            if cell.kind in "ns":
+                seen.add(cell.as_text())
+    for name, seen in values.items():
+        records[name]["distinct_values"] = len(seen)
+    return list(records.values())
+
+
+def audit_workbooks(files: DataFrame) -> DataFrame:
+    """``audit_file`` of every workbook of ``files`` (path, content), in tasks; a damaged file ends nothing."""
+    spark = files.sparkSession
+    ship_package(spark)
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                records = audit_file(path.as_py(), content.as_py())
+                if records:
+                    yield pa.RecordBatch.from_pylist(records)
+
+    spread = files.select("path", "content").repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(audit, AUDIT_SCHEMA)
+
+
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks under a landing folder, as (path, modification_time, length, content)."""
     return (

@@ -15,9 +15,11 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 from xml.sax.saxutils import escape
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -27,6 +29,12 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 MAX_SHEET_ROWS = 1_048_576
 
 _M = f"{{{MAIN_NS}}}"
+# Characters that XML cannot hold or changes are stored as _xHHHH_, and so is the
+# underscore of a text that already looks like that.
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# What reading a damaged archive or sheet can raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, expat.ExpatError)
 _CELL_REF = re.compile(r"([A-Z]+)(\d*)")
 
 
@@ -36,10 +44,14 @@ class WorkbookError(ValueError):
 
 @dataclass(frozen=True)
 class Cell:
-    """A present cell: kind 'n' number, 's' text, 'b' boolean, 'e' error."""
+    """A present cell: kind 'n' number, 's' text, 'b' boolean, 'e' error.
+
+    ``formula`` tells that the value is the stored result of a formula.
+    """
 
     kind: str
     value: object
+    formula: bool = False
 
     def as_double(self) -> float | None:
         if self.kind == "n":
@@ -102,7 +114,16 @@ def _text_of(element: ET.Element) -> str:
             parts.append(child.text or "")
         elif child.tag == f"{_M}r":
             parts.extend(t.text or "" for t in child.findall(f"{_M}t"))
-    return "".join(parts)
+    return unescape_text("".join(parts))
+
+
+def escape_text(text: str) -> str:
+    """Text as a sheet stores it, before XML escaping."""
+    return _TO_ESCAPE.sub(lambda m: f"_x{ord(m.group()):04X}_", text)
+
+
+def unescape_text(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -128,8 +149,11 @@ class Workbook:
     def __init__(self, content: bytes):
         try:
             self.archive = zipfile.ZipFile(io.BytesIO(content))
-        except zipfile.BadZipFile as exc:
-            raise WorkbookError("not a zip archive") from exc
+            self._read_sheet_list()
+        except _DAMAGE as exc:
+            raise WorkbookError(f"damaged archive: {exc}") from exc
+
+    def _read_sheet_list(self) -> None:
         self.workbook_part = self._main_part()
         root = ET.fromstring(self.archive.read(self.workbook_part))
         rels = _relationships(self.archive, self.workbook_part)
@@ -175,6 +199,15 @@ class Workbook:
                 return part
         raise WorkbookError(f"no sheet named {name!r}")
 
+    def check(self, sheet: str | None = None) -> None:
+        """Raise WorkbookError unless the sheet and the shared strings are whole, well-formed XML."""
+        try:
+            with self.archive.open(self.sheet_part(sheet)) as fh:
+                expat.ParserCreate().ParseFile(fh)
+            self.shared_strings
+        except _DAMAGE as exc:
+            raise WorkbookError(f"damaged sheet: {exc}") from exc
+
     def rows(self, sheet: str | None = None) -> Iterator[tuple[int, dict[int, Cell]]]:
         """(row number, {column index: cell}) for each stored row; blank cells are absent."""
         part = self.sheet_part(sheet)
@@ -198,29 +231,34 @@ class Workbook:
                 elem.clear()
 
     def _cell(self, c: ET.Element) -> Cell | None:
+        formula = c.find(f"{_M}f") is not None
         kind = c.get("t", "n")
         v = c.find(f"{_M}v")
         text = v.text if v is not None else None
         if kind == "inlineStr":
             inline = c.find(f"{_M}is")
-            return Cell("s", _text_of(inline)) if inline is not None else None
+            return Cell("s", _text_of(inline), formula) if inline is not None else None
         if text is None:
             return None
         if kind == "s":
-            return Cell("s", self.shared_strings[int(text)])
+            return Cell("s", self.shared_strings[int(text)], formula)
         if kind in ("str", "d"):
-            return Cell("s", text)
+            return Cell("s", unescape_text(text), formula)
         if kind == "b":
-            return Cell("b", text.strip() == "1")
+            return Cell("b", text.strip() == "1", formula)
         if kind == "e":
-            return Cell("e", text)
+            return Cell("e", text, formula)
         try:
-            return Cell("n", float(text))
+            return Cell("n", float(text), formula)
         except ValueError:
-            return Cell("s", text)
+            return Cell("s", text, formula)
 
     def table(self, sheet: str | None = None) -> tuple[dict[str, int], Iterator[tuple[int, dict[int, Cell]]]]:
-        """Header names (row 1, text as stored) to column index, and an iterator of the later rows."""
+        """Header names (row 1, text as stored) to column index, and an iterator of the later rows.
+
+        The sheet is checked first, so a damaged one gives an error and no rows.
+        """
+        self.check(sheet)
         rows = self.rows(sheet)
         header: dict[str, int] = {}
         for row_number, cells in rows:
@@ -272,7 +310,7 @@ def _cell_xml(ref: str, value) -> str:
         if isinstance(value, float) and (math.isnan(value) or math.isinf(value)):
             return f'<c r="{ref}" t="e"><v>#NUM!</v></c>'
         return f'<c r="{ref}"><v>{number_text(float(value)) if isinstance(value, float) else value}</v></c>'
-    text = escape(str(value))
+    text = escape(escape_text(str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 

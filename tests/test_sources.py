@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellarbook.sources.csv import WEB_CLEAN_SCHEMA, read_csv, write_csv
 from cellarbook.sources.tables import TableExistsError, Workspace
 from cellarbook.sources.workbooks import (
+    audit_workbooks,
     current_version,
     decode_workbooks,
     ingest_log,
@@ -21,7 +22,7 @@ from cellarbook.sources.workbooks import (
     read_sheet,
     write_workbooks,
 )
-from cellarbook.sources.xlsx import Workbook, number_text
+from cellarbook.sources.xlsx import Workbook, number_text, write_workbook
 
 # Made-up titles covering quoting, line breaks, accents, decomposed Unicode and blanks.
 TRICKY_ROWS = [
@@ -287,3 +288,66 @@ def test_paths_without_a_scheme_are_on_the_default_storage(spark, default, path,
         assert qualified(path) == want
     finally:
         conf.set("fs.defaultFS", before)
+
+
+def _workbook(header, rows) -> bytes:
+    out = io.BytesIO()
+    write_workbook(out, [("Export", header, iter(rows))])
+    return out.getvalue()
+
+
+def _with_cut_sheet(content: bytes) -> bytes:
+    """The same archive with a data sheet that ends halfway."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            part = old.read(name)
+            new.writestr(name, part[: len(part) // 2] if "worksheets" in name else part)
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("text", ["a\r\nb", "tab\tand\x0bmore\x01", "_x000D_", "_x005F_x000D_", " _x 1 ", "￿", "é\n"])
+def test_workbook_text_is_exact(text):
+    _, rows = Workbook(_workbook(["t"], [(text,)])).table()
+    assert [cells[0].value for _, cells in rows] == [text]
+
+
+def test_damaged_workbooks_give_a_status_and_no_rows(spark):
+    whole = _workbook(["product_id", "id_web"], [(float(i), f"w{i}") for i in range(500)])
+    files = {"whole": whole, "cut_off": whole[: len(whole) // 2], "cut_sheet": _with_cut_sheet(whole), "empty": b""}
+    landed = spark.createDataFrame(
+        [(f"landing/liaison/{name}.xlsx", content) for name, content in files.items()], "path string, content binary"
+    )
+    decoded = decode_workbooks(landed)
+    log = {r.path.split("/")[-1]: (r.status, r.data_rows) for r in ingest_log(decoded).collect()}
+    assert log == {
+        "whole.xlsx": ("ok", 500),
+        "cut_off.xlsx": ("unreadable", 0),
+        "cut_sheet.xlsx": ("unreadable", 0),
+        "empty.xlsx": ("unreadable", 0),
+    }
+    assert raw_rows(decoded, "liaison").count() == 500
+
+
+def test_cell_audit_counts_by_stored_type(spark):
+    rows = [(1.0, 20150), (2.0, "20150"), (None, "x "), (True, "x"), (float("nan"), None)]
+    whole = _workbook(["product_id", "id_web"], rows)
+    files = [
+        ("landing/liaison/a.xlsx", whole),
+        ("landing/liaison/b.xlsx", _with_cut_sheet(whole)),
+        ("landing/liaison/c.xlsx", _workbook(["product_id", "ID_WEB"], rows)),
+        ("landing/other/d.xlsx", whole),
+    ]
+    got = {
+        (r.path[-6], r.column_name): tuple(r)[2:]
+        for r in audit_workbooks(spark.createDataFrame(files, "path string, content binary")).collect()
+    }
+    none = (0, 0, 0, 0, 0, 0)
+    assert got == {
+        ("a", "product_id"): ("ok", 2, 0, 1, 1, 0, 2),
+        ("a", "id_web"): ("ok", 1, 3, 0, 0, 0, 3),
+        ("b", "product_id"): ("unreadable", *none),
+        ("b", "id_web"): ("unreadable", *none),
+        ("c", "product_id"): ("ok", 2, 0, 1, 1, 0, 2),
+        ("c", "id_web"): ("missing", *none),
+    }
