@@ -6,6 +6,7 @@ aggregate per partition before its shuffle, so repeated rows (the bulk of the
 dirt) are collapsed before they cross the network. Cleaning never keys on a
 single column: rows that share a product key but differ elsewhere all stay, so
 that the uniqueness gate can report them instead of having them hidden.
+With ``by``, the raw rows of many runs are cleaned at once, each run on its own.
 """
 
 from __future__ import annotations
@@ -61,11 +62,12 @@ def key_column(df: DataFrame, name: str = "product_id", key_type: str = "int") -
     return int_key(name, _dtype(df, name), key_type).alias(name)
 
 
-def clean_catalog(raw_erp: DataFrame) -> DataFrame:
+def clean_catalog(raw_erp: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """ERP catalogue -> erp_clean(product_id int, price, stock_quantity, stock_status)."""
     return clean(
         raw_erp,
         [
+            *by,
             key_column(raw_erp),
             nan_to_null("price").alias("price"),
             F.col("stock_quantity").cast("bigint").alias("stock_quantity"),
@@ -80,11 +82,12 @@ def web_products(raw_web: DataFrame) -> Column:
     return F.col("sku").isNotNull() & (F.col("post_type") == F.lit(PRODUCT_POST_TYPE))
 
 
-def clean_web_products(raw_web: DataFrame) -> DataFrame:
+def clean_web_products(raw_web: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Web export -> web_clean(id_web, total_sales, post_title, post_type), product posts only."""
     return clean(
         raw_web,
         [
+            *by,
             F.col("sku").cast("string").alias("id_web"),
             nan_to_null("total_sales").alias("total_sales"),
             F.col("post_title"),
@@ -95,11 +98,11 @@ def clean_web_products(raw_web: DataFrame) -> DataFrame:
     )
 
 
-def clean_product_links(raw_links: DataFrame) -> DataFrame:
+def clean_product_links(raw_links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Key mapping -> liaison_clean(product_id int, id_web); SKUs pass unchanged."""
     return clean(
         raw_links,
-        [key_column(raw_links), F.col("id_web").cast("string").alias("id_web")],
+        [*by, key_column(raw_links), F.col("id_web").cast("string").alias("id_web")],
         required=["product_id", "id_web"],
     )
 

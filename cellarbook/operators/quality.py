@@ -122,17 +122,19 @@ def _const(value: float) -> Column:
     return F.lit(float(value))
 
 
+def _with_derived(gates: Sequence[Gate], tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` plus the derived tables that the gates' checks read."""
+    derived = {name: build for gate in gates for name, build in gate.derived.items()}
+    return {name: build(tables) for name, build in derived.items()} | tables
+
+
 def _wide(gates: Sequence[Gate], tables: dict[str, DataFrame]) -> DataFrame:
     """One row with observed, expected and passed of every check of ``gates``.
 
     Checks reading the same table are computed in one aggregate, whichever
     gate they belong to, so each input table is scanned once.
     """
-    sources = dict(tables)
-    for gate in gates:
-        for name, build in gate.derived.items():
-            if name not in sources:
-                sources[name] = build(tables)
+    sources = _with_derived(gates, tables)
     checks = [(g, c) for g, gate in enumerate(gates) for c in gate.checks]
     row = None
     for table in dict.fromkeys(c.table for _, c in checks):
@@ -184,6 +186,39 @@ def verdict(gate: Gate, tables: dict[str, DataFrame]) -> DataFrame:
     return wide.select(expr.otherwise(F.lit(gate.pass_line())).alias("result"))
 
 
+def failures_by_run(
+    gates: Sequence[Gate], tables: dict[str, DataFrame], runs: DataFrame, run: str = "run_id"
+) -> DataFrame:
+    """Evaluate the gates for many runs at once, each on its own rows.
+
+    ``runs`` holds each value of the column ``run`` once. It comes back with one
+    column per gate, named like it: the message of the run's first failed check
+    by position, or null where the run passes. A run without rows in a table is
+    checked as an empty table.
+    """
+    sources = _with_derived(gates, tables)
+    out = runs
+    for table in dict.fromkeys(c.table for gate in gates for c in gate.checks):
+        passed = F.struct(
+            *[c.passed_expr().alias(f"{gate.name}_{c.position}") for gate in gates for c in gate.checks if c.table == table]
+        )
+        per_run = sources[table].groupBy(run).agg(passed.alias("_rows"))
+        without_rows = sources[table].where(F.lit(False)).agg(passed.alias("_none"))
+        out = (
+            out.join(per_run, run, "left")
+            .crossJoin(F.broadcast(without_rows))
+            .withColumn(f"_{table}", F.coalesce("_rows", "_none"))
+            .drop("_rows", "_none")
+        )
+
+    def message(gate: Gate) -> Column:
+        checks = sorted(gate.checks, key=lambda c: c.position)
+        failed = [F.when(~F.col(f"_{c.table}.{gate.name}_{c.position}"), F.lit(c.message)) for c in checks]
+        return F.coalesce(*failed).alias(gate.name)
+
+    return out.select(run, *[message(gate) for gate in gates])
+
+
 def first_failure(gate: Gate, results: DataFrame) -> str | None:
     """Message of the first failed check, or None; collects at most one row per check."""
     failed = sorted(r["position"] for r in results.where(~F.col("passed")).select("position").collect())
@@ -219,8 +254,8 @@ def cleaning_gate(erp_rows: int = DEFAULT_ERP_ROWS, web_rows: int = DEFAULT_WEB_
     )
 
 
-def join_gate(merged_rows: int = DEFAULT_MERGED_ROWS) -> Gate:
-    """No null keys after the join, unique key pairs, the expected joined row count."""
+def join_gate(merged_rows: int = DEFAULT_MERGED_ROWS, by: Sequence[str] = ()) -> Gate:
+    """No null keys after the join, unique key pairs (within ``by``), the expected joined row count."""
     m = JOIN_MESSAGES
     return Gate(
         JOIN_GATE,
@@ -230,7 +265,7 @@ def join_gate(merged_rows: int = DEFAULT_MERGED_ROWS) -> Gate:
             Check(3, "key_pairs_unique", "merged_duplicate_groups", _rows(), _const(0), m[2]),
             Check(4, "merged_rows", "merged", _rows(), _const(merged_rows), m[3].format(n=merged_rows)),
         ],
-        derived={"merged_duplicate_groups": lambda t: duplicate_groups(t["merged"], ["product_id", "id_web"])},
+        derived={"merged_duplicate_groups": lambda t: duplicate_groups(t["merged"], [*by, "product_id", "id_web"])},
     )
 
 

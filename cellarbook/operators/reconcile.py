@@ -9,7 +9,10 @@ the joins are plain ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,15 +27,17 @@ def bridge_join(
     erp_clean: DataFrame,
     links_clean: DataFrame,
     web_clean: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Catalogue -> mapping -> web product rows; repeated keys on any side multiply rows.
 
-    SKUs compare exactly (case, blanks and leading zeros matter).
+    SKUs compare exactly (case, blanks and leading zeros matter). Rows that
+    differ in a ``by`` column never match.
     """
-    erp_links = erp_clean.join(links_clean, "product_id", "inner")
-    joined = web_clean.join(erp_links, "id_web", "inner")
+    erp_links = erp_clean.join(links_clean, [*by, "product_id"], "inner")
+    joined = web_clean.join(erp_links, [*by, "id_web"], "inner")
     return joined.select(
-        "product_id", "id_web", "price", "stock_quantity", "stock_status", "total_sales", "post_title"
+        *by, "product_id", "id_web", "price", "stock_quantity", "stock_status", "total_sales", "post_title"
     )
 
 
@@ -78,6 +83,29 @@ def unmatched_keys(erp_clean: DataFrame, links_clean: DataFrame, web_clean: Data
     )
 
 
+def sku_spelling(sku: str) -> Column:
+    """A SKU without outer spaces, in lower case (A to Z), and without '.0' after nothing but digits."""
+    lower = F.translate(F.trim(sku), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_replace(lower, r"^([0-9]+)\.0\z", "$1")
+
+
+def respelled_links(links_clean: DataFrame, web_clean: DataFrame) -> DataFrame:
+    """Mapping pairs whose SKU is no web SKU but spelled like one: product_id, id_web and the web_sku meant.
+
+    A web SKU that the product is already linked to is left out.
+    """
+    web_skus = web_clean.select(F.col("id_web").alias("web_sku")).distinct()
+    unknown = links_clean.join(web_skus, F.col("id_web") == F.col("web_sku"), "left_anti")
+    linked = links_clean.select("product_id", F.col("id_web").alias("web_sku"))
+    return (
+        unknown.withColumn("_spelling", sku_spelling("id_web"))
+        .join(web_skus.withColumn("_spelling", sku_spelling("web_sku")), "_spelling")
+        .select("product_id", "id_web", "web_sku")
+        .join(linked, ["product_id", "web_sku"], "left_anti")
+        .select("product_id", "id_web", "web_sku")
+    )
+
+
 def double_counted_sales(merged: DataFrame, web_clean: DataFrame) -> DataFrame:
     """SKUs whose joined rows come from several products, with the units and revenue counted twice.
 

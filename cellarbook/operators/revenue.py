@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import EXACT, round_money, rounded_total, row_revenue, total_or_zero, units_or_zero
-from cellarbook.operators.reconcile import bridge_join
+from cellarbook.operators.reconcile import bridge_join, respelled_links
 
 # Columns of the joined revenue table, in order.
 MERGED_COLUMNS = ["product_id", "id_web", "nom_produit", "price", "total_sales", "chiffre_affaires"]
@@ -17,6 +19,7 @@ def product_revenue(
     erp_clean: DataFrame,
     links_clean: DataFrame,
     web_clean: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per matched (catalogue row, link, web row) with its revenue.
 
@@ -24,9 +27,10 @@ def product_revenue(
     chiffre_affaires = price * total_sales, null when the price is missing.
     Identical output rows (catalogue rows differing only in stock) are kept.
     """
-    joined = bridge_join(erp_clean, links_clean, web_clean)
+    joined = bridge_join(erp_clean, links_clean, web_clean, by)
     units = units_or_zero("total_sales")
     return joined.select(
+        *by,
         "product_id",
         "id_web",
         F.col("post_title").alias("nom_produit"),
@@ -36,6 +40,20 @@ def product_revenue(
     )
 
 
+def hidden_revenue(erp_clean: DataFrame, links_clean: DataFrame, web_clean: DataFrame) -> DataFrame:
+    """Links broken by spelling, with the revenue in cents that each would give: 0 when there is none."""
+    broken = respelled_links(links_clean, web_clean)
+    mended = broken.select("product_id", F.col("web_sku").alias("id_web")).distinct()
+    revenue = (
+        product_revenue(erp_clean, mended, web_clean)
+        .groupBy("product_id", F.col("id_web").alias("web_sku"))
+        .agg(rounded_total("chiffre_affaires").alias("hidden_revenue"))
+    )
+    return broken.join(revenue, ["product_id", "web_sku"], "left").select(
+        "product_id", "id_web", "web_sku", F.coalesce("hidden_revenue", F.lit(0.0)).alias("hidden_revenue")
+    )
+
+
 def with_row_revenue(joined: DataFrame) -> DataFrame:
     """product_id, id_web, price, units (0 for missing), chiffre_affaires for bridge-join rows."""
     return joined.select(

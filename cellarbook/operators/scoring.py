@@ -7,6 +7,8 @@ one-row result is broadcast back to every partition. An unpartitioned window
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,31 @@ THRESHOLD = 2.0
 SCORE_DIGITS = 9
 
 
-def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
-    """One row: mean, sample standard deviation (divisor n - 1) and count of present values."""
+def price_stats(df: DataFrame, column: str = "price", by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per ``by`` value: mean, sample standard deviation (divisor n - 1) and count of present values."""
     value = nan_to_null(column)
-    return df.agg(
+    return df.groupBy(*by).agg(
         F.avg(value).alias("_mean"),
         F.stddev_samp(value).alias("_sd"),
         F.count(value).alias("_n"),
     )
 
 
-def with_z_score(df: DataFrame, column: str = "price", out: str = "z_score") -> DataFrame:
-    """Add (x - mean) / sd rounded to 9 decimals; null for a missing x, n < 2 or sd = 0."""
-    stats = price_stats(df, column)
+def with_z_score(
+    df: DataFrame, column: str = "price", out: str = "z_score", by: Sequence[str] = ()
+) -> DataFrame:
+    """Add (x - mean) / sd rounded to 9 decimals; null for a missing x, n < 2 or sd = 0.
+
+    With ``by``, mean and deviation are those of the rows with the same ``by`` values.
+    """
+    stats = price_stats(df, column, by)
     value = nan_to_null(column)
     score = F.when(
         (F.col("_n") >= 2) & (F.col("_sd") != 0),
         F.round((value - F.col("_mean")) / F.col("_sd"), SCORE_DIGITS),
     )
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, score).drop("_mean", "_sd", "_n")
+    joined = df.join(stats, list(by)) if by else df.crossJoin(F.broadcast(stats))
+    return joined.withColumn(out, score).drop("_mean", "_sd", "_n")
 
 
 def premium(score: str = "z_score", threshold: float = THRESHOLD) -> Column:
@@ -56,9 +64,9 @@ def price_class(score: str = "z_score", threshold: float = THRESHOLD) -> Column:
     return F.when(premium(score, threshold), F.lit(PREMIUM)).when(ordinary(score, threshold), F.lit(ORDINARY))
 
 
-def classify(merged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def classify(merged: DataFrame, threshold: float = THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
     """Joined rows with z_score and price_class."""
-    return with_z_score(merged).withColumn("price_class", price_class("z_score", threshold))
+    return with_z_score(merged, by=by).withColumn("price_class", price_class("z_score", threshold))
 
 
 def threshold_split(scored: DataFrame, threshold: float = THRESHOLD, score: str = "z_score") -> DataFrame:

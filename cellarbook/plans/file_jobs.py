@@ -1,4 +1,4 @@
-"""Jobs that write and read files: CSV folders, spreadsheet workbooks and published class files."""
+"""Jobs that write and read files: CSV folders and spreadsheet workbooks."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from cellarbook.operators import quality as q
 from cellarbook.functions.money import rounded_total
 from cellarbook.operators.revenue import MERGED_COLUMNS, TOTAL_COLUMN, revenue_detail
 from cellarbook.plans.quality_jobs import Expectations, run_gate
-from cellarbook.plans.revenue_jobs import price_classification
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
-from cellarbook.sources.csv import MERGED_SCHEMA, SCORED_SCHEMA, WEB_CLEAN_SCHEMA, read_csv, write_csv
-from cellarbook.sources.raw import WORKBOOKS_TABLE, read_table
+from cellarbook.sources.csv import MERGED_SCHEMA, WEB_CLEAN_SCHEMA, read_csv, write_csv
+from cellarbook.sources.raw import INBOX_TABLE, WORKBOOKS_TABLE, read_table
 from cellarbook.sources.tables import Workspace
 from cellarbook.sources.workbooks import (
+    audit_workbooks,
     current_version,
     decode_workbooks,
     ingest_log,
@@ -113,34 +113,6 @@ def revenue_report_job(spark: SparkSession, base_dir: str, expect: Expectations
     return revenue_detail(merged)
 
 
-def publish_class_files(ws: Workspace, gate: q.Gate, scored_table: str = "merged") -> DataFrame:
-    """Copy the staged class files to the output folder if the classification gate passes.
-
-    Returns the published rows, read back with an explicit schema; when the
-    gate fails nothing is published and no rows are returned (the gate's check
-    rows are in the workspace's gate_results table).
-    """
-    spark = ws.spark
-    try:
-        run_gate(ws, gate, {"scored": ws.table(scored_table)})
-    except q.GateFailure:
-        empty = spark.createDataFrame([], SCORED_SCHEMA)
-        return empty.select(F.lit(None).cast("string").alias("file"), "*")
-    published = None
-    for name in (PREMIUM_FILE, ORDINARY_FILE):
-        staged = read_csv(spark, ws.path("work", name), SCORED_SCHEMA)
-        write_csv(staged, ws.path("output", name))
-        back = read_csv(spark, ws.path("output", name), SCORED_SCHEMA).select(F.lit(name).alias("file"), "*")
-        published = back if published is None else published.unionByName(back)
-    return published
-
-
-def publish_class_files_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
-    """Publish the staged premium and ordinary files once the classification gate passes."""
-    ws, _ = price_classification(spark, base_dir)
-    return publish_class_files(ws, expect.gates()[3])
-
-
 def xlsx_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data rows of every ERP catalogue workbook in the landing table, typed."""
     files = read_table(spark, base_dir, WORKBOOKS_TABLE).where(F.col("path").startswith("landing/erp/"))
@@ -172,3 +144,8 @@ def workbook_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landed workbooks into the three raw tables with a per-file log."""
     ws = Workspace.fresh(spark, "workbook_ingest")
     return ingest_workbooks(ws, read_table(spark, base_dir, WORKBOOKS_TABLE))
+
+
+def workbook_cell_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell kinds per required column of every delivered workbook, and which columns or files are bad."""
+    return audit_workbooks(read_table(spark, base_dir, INBOX_TABLE))

@@ -14,6 +14,7 @@ from cellarbook.operators.history import (
     merged_as_of,
     price_history,
     revenue_as_of,
+    revenue_movements,
     status_changes,
 )
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
@@ -200,7 +201,7 @@ links_t AS (
   WHERE l.product_id IS NOT NULL AND NOT isnan(l.product_id) AND l.id_web IS NOT NULL
 ),
 merged_t AS (
-  SELECT e.as_of, e.product_id, e.price, w.total_sales
+  SELECT e.as_of, e.product_id, w.id_web, e.price, w.total_sales
   FROM erp_t e JOIN links_t l ON e.as_of = l.as_of AND e.product_id = l.product_id
   JOIN web_t w ON w.as_of = l.as_of AND w.id_web = l.id_web
 )
@@ -255,3 +256,30 @@ def revenue_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_as_of(
         catalog_versions(raw.erp), post_versions(raw.web), raw.links, extract_times(raw),
     )
+
+
+REVENUE_MOVEMENTS_SQL = AS_OF_STATE_CTES.rstrip() + """,
+steps AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS earlier FROM ts),
+pairs AS (
+  SELECT as_of, product_id, id_web,
+         round(COALESCE(sum(CAST(price * COALESCE(total_sales, 0) AS DECIMAL(38,10))), 0), 2) AS revenue
+  FROM merged_t GROUP BY as_of, product_id, id_web
+),
+compared AS (
+  SELECT s.as_of AS extracted_at, k.product_id, k.id_web, COALESCE(b.revenue, 0) AS was, COALESCE(a.revenue, 0) AS became
+  FROM steps s CROSS JOIN (SELECT DISTINCT product_id, id_web FROM pairs) k
+  LEFT JOIN pairs b ON b.as_of = s.earlier AND b.product_id = k.product_id AND b.id_web = k.id_web
+  LEFT JOIN pairs a ON a.as_of = s.as_of AND a.product_id = k.product_id AND a.id_web = k.id_web
+  WHERE s.earlier IS NOT NULL
+)
+SELECT extracted_at, product_id, id_web, CAST(was AS DOUBLE) AS revenue_before, CAST(became AS DOUBLE) AS revenue_after,
+       CAST(became - was AS DOUBLE) AS movement
+FROM compared WHERE was <> became
+"""
+
+
+def revenue_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product and SKU whose revenue changed, appeared or vanished between catalogue extracts."""
+    raw = RawExtracts.read(spark, base_dir)
+    times = extract_times(raw)
+    return revenue_movements(merged_as_of(catalog_versions(raw.erp), post_versions(raw.web), raw.links, times), times)

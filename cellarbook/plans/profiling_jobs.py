@@ -9,6 +9,7 @@ from cellarbook.functions.keys import is_missing
 from cellarbook.operators import profiling as p
 from cellarbook.operators.cleaning import PRODUCT_POST_TYPE
 from cellarbook.operators.reconcile import double_counted_sales, duplicate_groups, link_fanout, unmatched_keys
+from cellarbook.operators.revenue import hidden_revenue
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.raw import ERP_TABLE, LINKS_TABLE, WEB_TABLE, RawExtracts, read_table
@@ -297,3 +298,28 @@ def double_counted_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """SKUs linked to several products whose units the join counts more than once."""
     s = Stages.read(spark, base_dir)
     return double_counted_sales(s.merged, s.web_clean)
+
+
+LINK_KEY_REPAIR_SQL = with_stages(
+    """
+SELECT b.product_id, b.id_web, b.web_sku,
+       CAST(round(COALESCE((SELECT sum(CAST(e.price * COALESCE(w.total_sales, 0) AS DECIMAL(38,10)))
+                            FROM erp_clean e, web_clean w
+                            WHERE e.product_id = b.product_id AND w.id_web = b.web_sku), 0), 2) AS DOUBLE) AS hidden_revenue
+FROM (SELECT DISTINCT l.product_id, l.id_web, w.id_web AS web_sku
+      FROM liaison_clean l JOIN web_clean w
+        ON regexp_replace(translate(trim(l.id_web, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                          '^([0-9]+)[.]0$', '\\1')
+         = regexp_replace(translate(trim(w.id_web, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                          '^([0-9]+)[.]0$', '\\1')
+      WHERE l.id_web NOT IN (SELECT id_web FROM web_clean)) b
+WHERE NOT EXISTS (SELECT 1 FROM liaison_clean k WHERE k.product_id = b.product_id AND k.id_web = b.web_sku)
+""",
+    upto="merged",
+)
+
+
+def link_key_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mapping SKUs that miss their web product by spelling only, and the revenue that hides."""
+    s = Stages.read(spark, base_dir)
+    return hidden_revenue(s.erp_clean, s.liaison_clean, s.web_clean)

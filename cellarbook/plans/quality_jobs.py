@@ -10,6 +10,7 @@ evaluates every check of every gate.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cellarbook.operators.scoring import with_z_score
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.session import JOB_CONF
+from cellarbook.sources.raw import RUN
 from cellarbook.sources.tables import Workspace
 
 
@@ -34,10 +36,11 @@ class Expectations:
     premium_rows: int = q.DEFAULT_PREMIUM_ROWS
     tolerance: float = q.DEFAULT_TOLERANCE
 
-    def gates(self) -> list[q.Gate]:
+    def gates(self, by: Sequence[str] = ()) -> list[q.Gate]:
+        """The four gates in order; ``by`` names the columns that tell runs apart."""
         return [
             q.cleaning_gate(self.erp_rows, self.web_rows),
-            q.join_gate(self.merged_rows),
+            q.join_gate(self.merged_rows, by),
             q.totals_gate(self.control_total, self.tolerance),
             q.classification_gate(self.premium_rows, self.control_total, self.tolerance),
         ]
@@ -314,20 +317,43 @@ FROM (SELECT (SELECT count(*) FROM scored) AS a,
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run one gate: ``python -m cellarbook.plans.quality_jobs GATE --raw-dir D [figures]``."""
+    """Run one gate: ``python -m cellarbook.plans.quality_jobs GATE --raw-dir D [figures]``.
+
+    With ``--table NAME=PATH`` it reads stage tables that are already stored
+    instead of computing them, and with ``--run-id`` only one run's rows of them.
+    """
     names = [gate.name for gate in Expectations().gates()]
     parser = argparse.ArgumentParser(description="Check one quality gate; exit with status 1 if it fails.")
     parser.add_argument("gate", choices=names)
-    parser.add_argument("--raw-dir", required=True, help="folder with the raw Parquet tables")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw-dir", help="folder with the raw Parquet tables")
+    source.add_argument(
+        "--table",
+        action="append",
+        metavar="NAME=PATH",
+        help="a stored stage table (erp_clean, web_clean, merged or scored); repeat for each the gate reads",
+    )
+    parser.add_argument("--run-id", type=int, help="check only this run's rows of the stored tables")
     for f in fields(Expectations):
         parser.add_argument(f"--{f.name.replace('_', '-')}", type=type(f.default), default=f.default)
     args = parser.parse_args(argv)
+    if args.run_id is not None and not args.table:
+        parser.error("--run-id needs --table")
     builder = SparkSession.builder.appName(f"gate-{args.gate}")
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     gate = Expectations(**{f.name: getattr(args, f.name) for f in fields(Expectations)}).gates()[names.index(args.gate)]
-    rows = _gate_job(spark, args.raw_dir, gate)
+    if args.table:
+        stored = {name: spark.read.parquet(path) for name, path in (t.split("=", 1) for t in args.table)}
+        missing = {c.table for c in gate.checks} - set(gate.derived) - set(stored)
+        if missing:
+            parser.error(f"{gate.name} also reads {', '.join(sorted(missing))}")
+        if args.run_id is not None:
+            stored = {name: df.where(F.col(RUN) == args.run_id) for name, df in stored.items()}
+        rows = gate_rows(Workspace.fresh(spark, gate.name), gate, stored)
+    else:
+        rows = _gate_job(spark, args.raw_dir, gate)
     rows.orderBy("position").show(truncate=False)
     message = q.first_failure(gate, rows)
     print(message or gate.pass_line())

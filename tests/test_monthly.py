@@ -170,15 +170,6 @@ def test_command_line_exit_status(spark, raw_folder):
     assert not os.path.exists(os.path.join(out, "runs", "c2", "output", "vins_premium"))
 
 
-def test_publish_class_files_only_behind_a_passing_gate(spark, raw_folder):
-    from cellarbook.plans.file_jobs import publish_class_files_job
-
-    published = publish_class_files_job(spark, raw_folder)
-    counts = {r["file"]: r["count"] for r in published.groupBy("file").count().collect()}
-    assert counts == {"vins_premium": 30, "vins_ordinaires": 684}
-    assert publish_class_files_job(spark, raw_folder, Expectations(premium_rows=31)).count() == 0
-
-
 def test_unrecorded_outputs_go_when_a_gate_fails(spark, raw):
     """A run that stopped after publishing, before its record, and then meets a failing gate."""
     out = tempfile.mkdtemp(prefix="cellarbook-monthly-")
