@@ -129,8 +129,11 @@ def title_variants(web_clean: DataFrame) -> DataFrame:
     """SKUs whose titles collapse to fewer spelling-insensitive forms than stored forms."""
     ship_package(web_clean.sparkSession)
     titles = web_clean.where(F.col("post_title").isNotNull()).select("id_web", "post_title").distinct()
+    # Most SKUs have one title and need no Python.
+    several = web_clean.groupBy("id_web").agg(F.min("post_title").alias("_a"), F.max("post_title").alias("_z"))
     return (
-        titles.withColumn("_normal", normal_title("post_title"))
+        titles.join(several.where("_a <> _z").select("id_web"), "id_web", "left_semi")
+        .withColumn("_normal", normal_title("post_title"))
         .groupBy("id_web")
         .agg(F.count(F.lit(1)).alias("stored_titles"), F.count_distinct("_normal").alias("normal_titles"))
         .where(F.col("normal_titles") < F.col("stored_titles"))

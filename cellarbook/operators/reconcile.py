@@ -65,22 +65,20 @@ def link_fanout(links_clean: DataFrame) -> DataFrame:
 
 def unmatched_keys(erp_clean: DataFrame, links_clean: DataFrame, web_clean: DataFrame) -> DataFrame:
     """Distinct clean keys the inner joins drop, per side of the mapping (0 when none)."""
-    erp_keys = erp_clean.select("product_id").distinct()
-    link_products = links_clean.select("product_id").distinct()
-    link_skus = links_clean.select("id_web").distinct()
-    web_skus = web_clean.select("id_web").distinct()
-
-    def count_missing(category: str, keys: DataFrame, others: DataFrame, key: str) -> DataFrame:
-        return keys.join(others, key, "left_anti").agg(
-            F.lit(category).alias("category"), F.count(F.lit(1)).alias("keys")
+
+    def missing(left: DataFrame, right: DataFrame, key: str, only_left: str, only_right: str) -> DataFrame:
+        sides = (
+            left.select(key, F.lit(True).alias("_left"))
+            .distinct()
+            .join(right.select(key, F.lit(True).alias("_right")).distinct(), key, "full")
+            .agg(F.count_if(F.col("_right").isNull()).alias("l"), F.count_if(F.col("_left").isNull()).alias("r"))
         )
+        rows = [F.struct(F.lit(c).alias("category"), F.col(n).alias("keys")) for c, n in ((only_left, "l"), (only_right, "r"))]
+        return sides.select(F.inline(F.array(*rows)))
 
-    return (
-        count_missing("catalogue_without_link", erp_keys, link_products, "product_id")
-        .unionByName(count_missing("link_without_catalogue", link_products, erp_keys, "product_id"))
-        .unionByName(count_missing("link_without_web", link_skus, web_skus, "id_web"))
-        .unionByName(count_missing("web_without_link", web_skus, link_skus, "id_web"))
-    )
+    return missing(
+        erp_clean, links_clean, "product_id", "catalogue_without_link", "link_without_catalogue"
+    ).unionByName(missing(links_clean, web_clean, "id_web", "link_without_web", "web_without_link"))
 
 
 def sku_spelling(sku: str) -> Column:

@@ -27,18 +27,16 @@ from cellarbook.sources.tables import Workspace
 
 
 def upsert_latest(ws: Workspace, table: str, key: str, incoming: DataFrame, latest) -> DataFrame:
-    """Merge ``incoming`` versions into ``table`` in place by ``key``, keeping each key's latest state.
+    """Merge ``incoming`` versions into ``table`` by ``key``, keeping each key's latest state.
 
     Only the key buckets the incoming rows touch are rewritten; applying the
     same extract again changes nothing.
     """
     state = KeyedStateTable(ws.spark, ws.path("state", table), key)
-    state.merge(incoming, latest)
-    name = f"{ws.database}.{table}"
-    if not ws.exists(table):
-        ws.spark.catalog.createTable(name, path=state.path, source="parquet")
-    ws.spark.catalog.recoverPartitions(name)
-    ws.spark.catalog.refreshTable(name)
+    merged = state.merge(incoming, latest)
+    if not state.query():
+        return merged
+    ws.spark.sql(f"CREATE OR REPLACE VIEW {ws.qualified(table)} AS {state.query()}")
     return ws.table(table).drop("key_bucket")
 
 

@@ -138,6 +138,11 @@ def _decoder(strict: bool):
     return decode
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """Tasks that share the files: the session's shuffle partitions, sized to the data and not to the cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None = None) -> DataFrame:
     """Decode every workbook of ``files`` (path, content) into file rows and typed data rows.
 
@@ -146,7 +151,7 @@ def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None =
     """
     spark = files.sparkSession
     ship_package(spark)
-    parts = tasks or spark.sparkContext.defaultParallelism
+    parts = tasks or file_tasks(spark)
     spread = files.select("path", "content").repartition(parts, "path")
     return spread.mapInArrow(_decoder(strict), DECODED_SCHEMA)
 
@@ -201,7 +206,7 @@ def audit_workbooks(files: DataFrame) -> DataFrame:
                 if records:
                     yield pa.RecordBatch.from_pylist(records)
 
-    spread = files.select("path", "content").repartition(spark.sparkContext.defaultParallelism, "path")
+    spread = files.select("path", "content").repartition(file_tasks(spark), "path")
     return spread.mapInArrow(audit, AUDIT_SCHEMA)
 
 
@@ -408,5 +413,5 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
 
     ship_package(spark)
     files = landing_files(spark, folder).select("path", "content")
-    parts = spark.sparkContext.defaultParallelism
+    parts = file_tasks(spark)
     return files.repartition(parts, "path").mapInArrow(decode, schema)

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
@@ -126,6 +127,7 @@ def test_streaming_metrics_survive_restart(spark, sf_small):
 
 def test_keyed_state_rewrites_only_touched_buckets(spark):
     from cellarbook.operators.history import keep_latest
+    from cellarbook.sources.files import read_record
     from cellarbook.sources.state import KeyedStateTable
 
     def latest(df):
@@ -135,18 +137,15 @@ def test_keyed_state_rewrites_only_touched_buckets(spark):
     table = KeyedStateTable(spark, path, "k", buckets=8)
     table.merge(spark.createDataFrame([(k, 1) for k in range(200)], "k int, v int"), latest)
 
-    def bucket_files():
-        out = {}
-        for folder in os.listdir(path):
-            if folder.startswith("key_bucket="):
-                out[folder] = sorted(os.listdir(os.path.join(path, folder)))
-        return out
+    def holders():
+        versions = read_record(f"{path}/_state.json")["versions"]
+        return {bucket: version for version, held in versions.items() for bucket in held}
 
-    before = bucket_files()
+    before = holders()
     assert len(before) == 8
-    update = spark.createDataFrame([(3, 2), (4, 0)], "k int, v int")
+    update = spark.createDataFrame([(3, 2), (4, 0), (None, 9)], "k int, v int")
     result = table.merge(update, latest)
-    after = bucket_files()
+    after = holders()
     changed = {b for b in before if before[b] != after[b]}
     assert 1 <= len(changed) <= 2
     rows = {r["k"]: r["v"] for r in result.collect()}
@@ -155,6 +154,28 @@ def test_keyed_state_rewrites_only_touched_buckets(spark):
     assert again == rows
 
 
+def test_stopped_merge_keeps_the_earlier_state(spark, monkeypatch):
+    from cellarbook.sources import state
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = state.KeyedStateTable(spark, os.path.join(tempfile.mkdtemp(prefix="cellarbook-state-"), "s"), "k", 2)
+    assert table.merge(spark.createDataFrame([], "k int, v int"), latest).count() == 0
+    table.merge(spark.createDataFrame([(1, 1), (2, 1)], "k int, v int"), latest)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    update = spark.createDataFrame([(1, 5)], "k int, v int")
+    with monkeypatch.context() as patched:
+        patched.setattr(state, "write_record", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(update, latest)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 1)]
+    assert sorted(map(tuple, table.merge(update, latest).collect())) == [(1, 5), (2, 1)]
+
+
 def test_price_history_ranges_ties_and_missing_prices(spark):
     from cellarbook.operators.history import price_history
 
