@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from cellarbook.llm.batches import stored, text_function
 from cellarbook.session import new_run_id, ship_package
 
-FREQUENT = 900  # words with a vector of their own
-CLASSES = 128  # of the other words, by their last bytes
+FREQUENT = 1_500  # words with a vector of their own
+CLASSES = 512  # of the other words, by their last bytes
 ENDING = 3
-DIMENSIONS = 16
-NOISE = 32
+DIMENSIONS = 24
+NOISE = 64
 BATCH = 4_096
 # Training starts on about this many documents in one task, at the first rate;
 # then every partition goes on from there with all its documents at the second,
@@ -78,12 +78,10 @@ class Parameters:
 
 def _added(rows: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``rows`` by id."""
-    order = np.argsort(ids.astype(np.int16), kind="stable")
-    ids = ids[order]
-    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    sums = np.zeros((n, rows.shape[1]), np.float32)
-    sums[ids[starts]] = np.add.reduceat(rows[order], starts)
-    return sums
+    width = rows.shape[1]
+    sums = np.zeros(n * width, np.float32)
+    np.add.at(sums, (ids[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums.reshape(n, width)
 
 
 class Trainer:
@@ -101,13 +99,19 @@ class Trainer:
         """Learn that ``word`` follows ``second`` and, right before it, ``first``."""
         p, n, size = self.p, len(self.p.bias), len(word)
         noise = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), n - 1)
-        b1, b2 = p.before[first], p.before[second]
+        b1, b2 = p.before.take(first, 0), p.before.take(second, 0)
         context = b1 @ p.turn[0] + b2 @ p.turn[1]
-        true = np.einsum("ij,ij->i", context, p.after[word]) + p.bias[word] - self.log_noise[word]
-        false = context @ p.after[noise].T + (p.bias - self.log_noise)[noise]
+        offset = p.bias - self.log_noise
+        known = p.after.take(word, 0)
+        true = np.einsum("ij,ij->i", context, known) + offset[word]
         with np.errstate(over="ignore"):  # then the quotient is 0, as it should be
-            up, down = 1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
-        pull = up[:, None] * p.after[word] - down @ p.after[noise]
+            up = 1 / (1 + np.exp(true))
+            down = context @ -p.after[noise].T  # turned into the result in place, as it is large
+            down -= offset[noise]
+            np.exp(down, out=down)
+            down += 1
+            np.reciprocal(down, out=down)
+        pull = up[:, None] * known - down @ p.after[noise]
         after, bias = _added(up[:, None] * context, word, n), np.bincount(word, up, n)
         np.subtract.at(after, noise, down.T @ context)
         np.subtract.at(bias, noise, down.sum(0))
@@ -116,7 +120,7 @@ class Trainer:
         for value, seen, slope in zip(p.parts(), self.seen, (before, turn, after, bias.astype(np.float32))):
             slope /= size
             seen += slope * slope * size
-            value += self.rate * slope * np.sqrt(size) / np.sqrt(seen)
+            value += self.rate * size**0.5 * slope / np.sqrt(seen)
 
 
 @dataclass
