@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from cellarbook.llm.batches import text_function
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object datalist textarea select svg math".split())
+HIDDEN = set("head title script style template noscript iframe object datalist textarea select svg math".split())
 # Their content is text up to their end tag, whatever it looks like.
 RAW = set("script style textarea title iframe noscript xmp".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
+# An open head ends before anything else.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = PARAGRAPHS | set(
     "address article aside body dd details div dt fieldset figcaption footer form header html hr legend li main"
     " nav section summary tr caption center".split()
@@ -113,6 +115,8 @@ def parse(page: str) -> Element:
     path = [root]
     for kind, *token in _tokens(page):
         if kind == "text":
+            if path[-1].tag == "head" and token[0].strip(" \t\n\r\f"):
+                path.pop()
             path[-1].children.append(token[0])
         elif kind == "close":
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == token[0]), 0)
@@ -121,6 +125,8 @@ def parse(page: str) -> Element:
                 del path[depth:]
         else:
             tag, attributes = token
+            if path[-1].tag == "head" and tag not in IN_HEAD:
+                path.pop()
             ended, walls = ENDS.get(tag, ((), ()))
             for i in range(len(path) - 1, 0, -1):
                 if path[i].tag in walls:
