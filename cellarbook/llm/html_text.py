@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 from cellarbook.llm.batches import text_function
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object datalist textarea select svg math".split())
+HIDDEN = set("head title script style template noscript iframe object datalist".split())
+# Drawings and formulas have tags of their own; some only describe or define something.
+_UNSEEN = "desc metadata defs symbol clippath mask marker pattern annotation annotation-xml mphantom"
+DRAWING_TAGS = dict.fromkeys(_UNSEEN.split(), "template") | {t: f"drawn-{t}" for t in "g text mtd mfrac".split()}
 # Their content is text up to their end tag, whatever it looks like.
 RAW = set("script style textarea title iframe noscript xmp".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 # An open head ends before anything else.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Drawings show text in text elements only.
+DRAWN = {"svg", "drawn-g"}
+# Fields of forms whose text stands on lines of its own.
+FIELDS = {"select", "optgroup", "option", "textarea"}
+# Neighbours of these stand apart on their line.
+APART = set("td th drawn-text drawn-mtd".split())
 BLOCKS = PARAGRAPHS | set(
     "address article aside body dd details div dt fieldset figcaption footer form header html hr legend li main"
     " nav section summary tr caption center".split()
@@ -40,9 +49,17 @@ ENDS = {
     "tbody": ({"thead", "tbody", "caption"}, _ROWS),
     "tfoot": ({"thead", "tbody", "caption"}, _ROWS),
     "body": ({"head"}, set()),
-} | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "tr", "body", "html"}}
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
+} | {
+    tag: ({"p", "svg", "math"}, {"td", "th", "li", "div", "table", "button", "foreignobject", "template"})
+    for tag in BLOCKS - {"li", "dt", "dd", "tr", "body", "html"}
+}
 # An end tag does not reach out of the cell or table that it stands in.
 TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
+# Only these may stand in a table outside its cells; what else is found there is loose.
+TABLE_FRAME = set("table thead tbody tfoot tr colgroup".split())
+IN_FRAME = (TABLE_FRAME - {"table"}) | set("td th caption col script style template".split())
 MAX_DEPTH = 150  # deeper elements join their parent, as in browsers
 MAX_COLUMN = 60  # wider columns are not padded
 
@@ -59,6 +76,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    loose: Element | None = None  # of a table or row: the block before the table for what is loose in it
 
     @property
     def visible(self) -> bool:
@@ -67,8 +85,9 @@ class Element:
 
 
 def _tokens(page: str) -> Iterator[tuple]:
-    """("text", text), ("open", tag, attributes) and ("close", tag) in page order."""
+    """("text", text), ("open", tag, attributes, whether it is empty) and ("close", tag) in page order."""
     at, tag_form, lower = 0, _TAG, None
+    drawings = 0  # open drawings and formulas; only there "/>" ends an element
     while at < len(page):
         start = page.find("<", at)
         if start < 0:
@@ -94,37 +113,59 @@ def _tokens(page: str) -> Iterator[tuple]:
                 return
             closing, tag, rest = found[1], found[2].lower(), found[3]
             at = found.end()
+            drawing = tag in ("svg", "math")
+            if drawings:
+                tag = DRAWING_TAGS.get(tag, tag)
             if closing:
+                drawings -= drawing and drawings > 0
                 yield "close", tag
                 continue
             values = {k.lower(): html.unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(rest)}
-            yield "open", tag, values
-            if tag in RAW:
+            empty = tag in VOID or ((drawing or drawings > 0) and rest.endswith("/"))
+            drawings += drawing and not empty
+            yield "open", tag, values, empty
+            if tag in RAW and not empty:
                 lower = page.lower() if lower is None else lower
                 end = lower.find(f"</{tag}", at) if len(lower) == len(page) else page.find(f"</{tag}", at)
                 end = len(page) if end < 0 else end
-                yield "text", page[at:end]
+                yield "text", html.unescape(page[at:end]) if tag == "textarea" else page[at:end]
                 at = end
     if at < len(page):
         yield "text", html.unescape(page[at:])
 
 
+def _before_table(path: list[Element]) -> Element:
+    """Where loose content of the innermost table goes: a block right before that table."""
+    at = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == "table"), 0)
+    if not at:
+        return path[-1]
+    frame = path[-1]
+    if not frame.loose:
+        frame.loose = Element("div")
+        path[at - 1].children.insert(-1, frame.loose)  # an open table is the last child
+    return frame.loose
+
+
 def parse(page: str) -> Element:
     """The page's tree; elements without an end tag end where their kind must."""
     root = Element("html")
     path = [root]
     for kind, *token in _tokens(page):
         if kind == "text":
-            if path[-1].tag == "head" and token[0].strip(" \t\n\r\f"):
+            parent = path[-1]
+            if parent.tag == "head" and token[0].strip(" \t\n\r\f"):
                 path.pop()
-            path[-1].children.append(token[0])
+                parent = path[-1]
+            elif parent.tag in TABLE_FRAME and token[0].strip(" \t\n\r\f"):
+                parent = _before_table(path)
+            parent.children.append(token[0])
         elif kind == "close":
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == token[0]), 0)
             walls = _ROWS if token[0] in TABLE_PARTS else TABLE_PARTS
             if depth and not any(e.tag in walls for e in path[depth + 1 :]):
                 del path[depth:]
         else:
-            tag, attributes = token
+            tag, attributes, empty = token
             if path[-1].tag == "head" and tag not in IN_HEAD:
                 path.pop()
             ended, walls = ENDS.get(tag, ((), ()))
@@ -133,9 +174,21 @@ def parse(page: str) -> Element:
                     break
                 if path[i].tag in ended:
                     del path[i:]
+            if tag in TABLE_PARTS and tag != "table":
+                # A row or cell ends what is loose before it.
+                part = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag in TABLE_PARTS), 0)
+                if part and path[part].tag in TABLE_FRAME:
+                    del path[part + 1 :]
+            elif tag == "table" and path[-1].tag in TABLE_FRAME:
+                # A table directly in a table follows it.
+                del path[next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == "table"), len(path)) :]
             element = Element(tag, attributes)
-            path[-1].children.append(element)
-            if tag not in VOID and len(path) < MAX_DEPTH:
+            if path[-1].tag in TABLE_FRAME and tag not in IN_FRAME:
+                _before_table(path).children.append(element)
+            else:
+                path[-1].children.append(element)
+                path[-1].loose = None  # what is loose after this element starts a new line
+            if not empty and len(path) < MAX_DEPTH:
                 path.append(element)
     return root
 
@@ -173,7 +226,14 @@ class Page:
             return self.end_line()
         if tag == "img":
             return self.text(element.attributes.get("alt", ""))
-        block, spaced = tag in BLOCKS, tag in PARAGRAPHS
+        if tag == "drawn-mfrac":
+            return self.fraction(element)
+        if tag in ("optgroup", "option") and "label" in element.attributes:
+            self.end_line()
+            self.text(element.attributes["label"])
+            if tag == "option":
+                return self.end_line()
+        block, spaced = tag in BLOCKS or tag in FIELDS, tag in PARAGRAPHS
         if block:
             self.end_line(gap=spaced)
         if tag == "table":
@@ -182,16 +242,28 @@ class Page:
             self.put(_list(element))
         elif tag == "pre":
             self.put(_plain(element).strip("\n").split("\n"))
+        elif tag == "textarea":
+            if typed := _plain(element).strip("\n"):
+                self.put(typed.split("\n"))
         else:
             self.children(element)
         if block:
             self.end_line(gap=spaced)
-        elif tag in ("td", "th"):
+        elif tag in APART:
             self.text(" ")
 
     def children(self, element: Element) -> None:
         for child in element.children:
-            self.text(child) if isinstance(child, str) else self.render(child)
+            if not isinstance(child, str):
+                self.render(child)
+            elif element.tag not in DRAWN:
+                self.text(child)
+
+    def fraction(self, element: Element) -> None:
+        """The parts of a fraction, with a stroke for its bar."""
+        for i, child in enumerate(c for c in element.children if isinstance(c, Element)):
+            self.text("/" if i else "")
+            self.render(child)
 
 
 def _lines(element: Element) -> list[str]:
