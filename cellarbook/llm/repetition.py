@@ -13,11 +13,11 @@ from cellarbook.llm.batches import text_function
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
-# Lengths of the word sequences whose repeats are measured, and the largest
-# share of a text's word characters that may lie in repeats of one length, or in
-# lines that repeat an earlier one.
-NGRAM_LENGTHS = (5, 7, 10)
-MAX_SHARE = 0.5
+# The largest share of a text's word characters that may lie in lines that repeat
+# an earlier one, and in repeated word sequences of each length. Long repeats are
+# rarer by chance, so less of them is allowed.
+MAX_LINE_SHARE = 0.2
+MAX_NGRAM_SHARES = {5: 0.15, 7: 0.13, 10: 0.1}
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 BASE = 0x9E3779B97F4A7C15
@@ -25,7 +25,7 @@ BASE = 0x9E3779B97F4A7C15
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "dup_line_share double, "
-    + ", ".join(f"dup_{n}gram_share double" for n in NGRAM_LENGTHS)
+    + ", ".join(f"dup_{n}gram_share double" for n in MAX_NGRAM_SHARES)
     + ", base_failed boolean, kept boolean"
 )
 
@@ -70,17 +70,17 @@ def measure(text: str | None) -> tuple:
     mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     rolling = mixed
-    for k in range(2, max(NGRAM_LENGTHS) + 1):
+    for k in range(2, max(MAX_NGRAM_SHARES) + 1):
         if k > n:
             break
         rolling = rolling[:-1] * np.uint64(BASE) + mixed[k - 1 :]
-        if k in NGRAM_LENGTHS:
+        if k in MAX_NGRAM_SHARES:
             shares.append(float(sizes[_in_repeats(rolling, k)].sum() / word_bytes))
-    shares += [0.0] * (len(NGRAM_LENGTHS) - len(shares))
+    shares += [0.0] * (len(MAX_NGRAM_SHARES) - len(shares))
     line_share = sum(len(b"".join(line.split())) * k for line, k in repeated) / word_bytes if n else 0.0
 
     failed = n < MIN_WORDS or 100 * repeat_words > MAX_REPEAT_PERCENT * n
-    kept = not failed and max(line_share, *shares) <= MAX_SHARE
+    varied = line_share <= MAX_LINE_SHARE and all(s <= most for s, most in zip(shares, MAX_NGRAM_SHARES.values()))
     return (
         n,
         len(text) - sum(map(text.count, BLANKS)),
@@ -90,7 +90,7 @@ def measure(text: str | None) -> tuple:
         line_share,
         *shares,
         failed,
-        kept,
+        not failed and varied,
     )
 
 
@@ -105,7 +105,8 @@ def repetition_rules(docs: DataFrame, text_col: str = "text", out: str = "repeti
     text fails the base rule with fewer than 50 words, or when more than half
     of its words lie in three-word windows that occur twice or more. It is
     kept when it passes the base rule and the shares of its characters inside
-    repeated lines and repeated 5-, 7- and 10-word sequences are at most half. A null or empty text has no words, so it fails. A column already
-    named ``out`` is replaced.
+    repeated lines and repeated 5-, 7- and 10-word sequences are at most 20, 15,
+    13 and 10 %. A null or empty text has no words, so it fails. A column
+    already named ``out`` is replaced.
     """
     return docs.withColumn(out, text_function(docs, _kernel, RESULT)(F.col(text_col)))
