@@ -160,7 +160,7 @@ def fit_toxicity(
 
     held_sample = sample.where("calibrates").select("text", "label")
     scores = text_function(docs, lambda texts: (model.word_scores(t).tolist() for t in texts), "array<float>")
-    clean = held_sample.where("label = 0").limit(2_000).select(scores(F.col("text")).alias("s")).collect()
+    clean = held_sample.where("label = 0").select(scores(F.col("text")).alias("s")).collect()
     _chance(model, [np.array(r.s) for r in clean])
     evidence = text_function(docs, lambda texts: (model.evidence(t)[0] for t in texts), "double")
     held = held_sample.select(evidence(F.col("text")).alias("x"), "label").collect()
