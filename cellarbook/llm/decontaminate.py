@@ -19,17 +19,24 @@ from cellarbook.llm.batches import text_function
 
 # Edits per word of an item that still count as a copy.
 EDIT_RATE = 0.2
-# Shorter items are everyday phrases and never match.
+# Shorter items match exact copies only.
 MIN_WORDS = 8
 # Items are searched for in blocks of about this many characters; bounds what is broadcast.
 BLOCK_CHARS = 2_000_000
 RESULT = "array<struct<item_id: {id_type}, distance: int, end_word: int>>"
 
 _WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """The words of a text; in scripts without spaces every character is one."""
+    text = (text or "").lower()
+    return _WORD.findall(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
 
 
 def pieces(words: list[str], budget: int) -> list[tuple[int, str]]:
@@ -70,9 +77,9 @@ class ItemIndex:
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < min_words:
+            if not words:
                 continue
-            budget = int(edit_rate * len(words))
+            budget = int(edit_rate * len(words)) if len(words) >= min_words else 0
             pattern: dict[str, int] = {}
             for i, w in enumerate(words):
                 pattern[w] = pattern.get(w, 0) | 1 << i
@@ -102,6 +109,9 @@ class ItemIndex:
             counted = start
             for item, at in places:
                 _, pattern, length, budget = self.items[item]
+                if not budget:  # the piece is the whole item
+                    best.setdefault(item, (0, place + length))
+                    continue
                 first = place - at
                 if (item, first) in tried:
                     continue
@@ -142,7 +152,9 @@ def with_benchmark_items(
     Per item: item_id, distance (words inserted, deleted or replaced, at most
     ``edit_rate`` of its words) and end_word (how many words of the text lie
     up to the end of the copy). Case, punctuation and line breaks do not
-    count. Items of fewer than ``min_words`` words and null texts never match.
+    count. In scripts without spaces every character is a word. Items of fewer
+    than ``min_words`` words match exact copies only; those without words and
+    null texts never match.
     Items with equal texts are all reported. A column already named ``out``
     is replaced.
     """
