@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import fold_bucket
+from cellarbook.llm.batches import fold_bucket, stored
 from cellarbook.llm.byte_bpe import with_tokens
 from cellarbook.llm.decontaminate import with_benchmark_items
 from cellarbook.llm.html_text import with_page_text
@@ -23,11 +23,41 @@ from cellarbook.llm.quality import fit_quality, with_quality
 from cellarbook.llm.repetition import repetition_rules
 from cellarbook.llm.token_counts import with_token_count
 from cellarbook.llm.toxicity import fit_toxicity, with_toxicity
+from cellarbook.llm.url_rules import with_url_verdict
+from cellarbook.llm.vector_codes import fit_codebooks, with_codes
 
 TOKEN_LIMIT = 4096
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
 
+# Host, path and verdict of each rule for web pages.
+URL_RULES = """
+    VALUES ('net', '/', 'block'),
+           ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')
+"""
+
+# The longest fitting rule of every page, by comparing each page with each rule.
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS ({URL_RULES}),
+places AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path,
+       (SELECT rule_host || rule_path FROM rules
+        WHERE (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+        ORDER BY length(rule_host || rule_path) DESC LIMIT 1) AS rule,
+       coalesce((SELECT verdict FROM rules
+        WHERE (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+        ORDER BY length(rule_host || rule_path) DESC LIMIT 1), 'allow') AS verdict
+FROM places
+"""
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -120,3 +150,23 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_quality(docs, fit_quality(docs, labels), out="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def url_verdicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host and path of every web page, the rule that decides on it, and whether it is allowed."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    rules = spark.sql(f"SELECT * FROM ({URL_RULES}) AS rules(host, path, verdict)")
+    return with_url_verdict(pages, rules, out="j").select("page_id", "j.*")
+
+
+def vector_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code of every embedding, its error, the error of its label, and a digest of the codebooks."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    coded = with_codes(vectors, books, out="c").where("c IS NOT NULL")
+    digits = F.transform("c.codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0"))
+    rows = stored(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "c.error"))
+    of_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
