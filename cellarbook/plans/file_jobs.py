@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators import quality as q
 from cellarbook.functions.money import rounded_total
 from cellarbook.operators.revenue import MERGED_COLUMNS, TOTAL_COLUMN, revenue_detail
-from cellarbook.plans.quality_jobs import Expectations, run_gate
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.csv import MERGED_SCHEMA, WEB_CLEAN_SCHEMA, read_csv, write_csv
+from cellarbook.sources.published import Publication
 from cellarbook.sources.raw import INBOX_TABLE, WORKBOOKS_TABLE, read_table
 from cellarbook.sources.tables import Workspace
 from cellarbook.sources.workbooks import (
     audit_workbooks,
-    current_version,
     decode_workbooks,
     ingest_log,
     raw_rows,
@@ -63,8 +61,13 @@ def csv_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, path, WEB_CLEAN_SCHEMA)
 
 
-def write_revenue_report(merged: DataFrame, folder: str) -> str:
-    """Write the two-sheet revenue report (detail and grand total) into ``folder``; return its version.
+def report_publication(spark: SparkSession, output: str, run: str | None = None) -> Publication:
+    """The revenue report in an output folder; with ``run``, the reports of many runs."""
+    return Publication(spark, output, "report", run)
+
+
+def publish_revenue_report(merged: DataFrame, output: str) -> None:
+    """Publish the two-sheet revenue report (detail and grand total) in the folder ``output``.
 
     ``merged`` should be a written table: it is read for the total, the row
     count and the detail. Workbooks hold up to a full sheet each, so their
@@ -73,15 +76,18 @@ def write_revenue_report(merged: DataFrame, folder: str) -> str:
     """
     figures = merged.agg(rounded_total("chiffre_affaires").alias("total"), F.count(F.lit(1)).alias("rows")).collect()[0]
     workbooks = max(1, -(-figures["rows"] // (MAX_SHEET_ROWS - 1)))
-    detail = revenue_detail(merged).coalesce(workbooks)
-    return write_workbooks(
-        detail, folder, DETAIL_SHEET, SUMMARY_SHEET, {TOTAL_COLUMN: figures["total"]}, prefix=REPORT_NAME
+    detail, total = revenue_detail(merged).coalesce(workbooks), {TOTAL_COLUMN: figures["total"]}
+    report_publication(merged.sparkSession, output).publish(
+        {REPORT_NAME: lambda folder: write_workbooks(detail, folder, DETAIL_SHEET, SUMMARY_SHEET, total, REPORT_NAME)}
     )
 
 
-def read_report_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Detail rows of the report version ``folder`` points at."""
-    return read_sheet(spark, current_version(folder), DETAIL_SHEET, MERGED_SHEET_COLUMNS).select(*MERGED_COLUMNS)
+def read_report_detail(spark: SparkSession, output: str) -> DataFrame | None:
+    """Detail rows of the report published in ``output``; None if there is none."""
+    rows = report_publication(spark, output).read(
+        REPORT_NAME, lambda folder: read_sheet(spark, folder, DETAIL_SHEET, MERGED_SHEET_COLUMNS)
+    )
+    return rows and rows.select(*MERGED_COLUMNS)
 
 
 XLSX_SINK_SQL = CSV_SINK_SQL
@@ -90,27 +96,10 @@ XLSX_SINK_SQL = CSV_SINK_SQL
 def xlsx_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the revenue detail and total as workbooks; return the detail rows read back."""
     ws = Workspace.fresh(spark, "xlsx_sink")
-    folder = ws.path(REPORT_NAME)
     # The total and the detail both read the joined rows: write them once.
     merged = ws.save("merged", Stages.read(spark, base_dir).merged)
-    write_revenue_report(merged, folder)
-    return read_report_detail(spark, folder)
-
-
-REVENUE_REPORT_SQL = CSV_SINK_SQL
-
-
-def revenue_report_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
-    """Revenue detail; the report workbook is written only when the totals gate passes."""
-    ws = Workspace.fresh(spark, "revenue_report")
-    s = Stages.read(spark, base_dir)
-    merged = ws.save("merged", s.merged)
-    try:
-        run_gate(ws, expect.gates()[2], {"merged": merged})
-    except q.GateFailure:
-        return revenue_detail(merged)
-    write_revenue_report(merged, ws.path(REPORT_NAME))
-    return revenue_detail(merged)
+    publish_revenue_report(merged, ws.path("output"))
+    return read_report_detail(spark, ws.path("output"))
 
 
 def xlsx_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import argparse
 import hashlib
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,15 @@ from cellarbook.operators import quality as q
 from cellarbook.operators.cleaning import clean_catalog, clean_product_links, clean_web_products
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import ordinary, premium, with_z_score
-from cellarbook.plans.file_jobs import ORDINARY_FILE, PREMIUM_FILE, REPORT_NAME, write_revenue_report
+from cellarbook.plans.file_jobs import ORDINARY_FILE, PREMIUM_FILE, REPORT_NAME, publish_revenue_report, report_publication
 from cellarbook.plans.quality_jobs import Expectations
 from cellarbook.sources.csv import SCORED_SCHEMA, read_csv, write_csv
 from cellarbook.sources.files import file_fingerprint, read_record, remove_tree, write_record
-from cellarbook.session import JOB_CONF
+from cellarbook.session import JOB_CONF, new_run_id
+from cellarbook.sources.published import Publication
 from cellarbook.sources.raw import RawExtracts
 from cellarbook.sources.tables import Workspace
-from cellarbook.sources.workbooks import decode_workbooks, landing_files, raw_rows
+from cellarbook.sources.workbooks import DECODED_SCHEMA, decode_workbooks, landing_files, raw_rows
 
 # Stages in run order.
 STAGES = [
@@ -54,9 +56,10 @@ STAGES = [
 
 # What each stage makes below the run's folder, and its named tables.
 STAGE_FOLDERS = {
-    "report": [("output", REPORT_NAME)],
+    # A publication's record goes first, so that readers never look for files that are gone.
+    "report": [("output", "_report.json"), ("output", REPORT_NAME)],
     "scored": [("work", PREMIUM_FILE), ("work", ORDINARY_FILE)],
-    "publish": [("output", PREMIUM_FILE), ("output", ORDINARY_FILE)],
+    "publish": [("output", "_classes.json"), ("output", PREMIUM_FILE), ("output", ORDINARY_FILE)],
 }
 STAGE_TABLES = {"clean": ["erp_clean", "web_clean", "liaison_clean"], "merged": ["merged"], "scored": ["merged"]}
 
@@ -95,8 +98,7 @@ class MonthlyRun:
         if record is not None and record.get("fingerprint") == fingerprint:
             self._register(record)
             return record
-        # Also an attempt that stopped before its record may have left outputs.
-        self._withdraw(STAGES.index(stage))
+        # Published files stay in use until the stage that replaces them is done, or a gate before it fails.
         record = compute()
         record["fingerprint"] = fingerprint
         write_record(self._record_path(stage), record)
@@ -201,9 +203,10 @@ class MonthlyRun:
         self._check("gate_totals", gates[2], g3, evaluated)
 
         def report() -> dict:
-            folder = self.ws.path("output", REPORT_NAME)
-            version = write_revenue_report(merged_table(), folder)
-            return {"report": version, "published": [version, f"{folder}/_CURRENT"]}
+            output = self.ws.path("output")
+            publish_revenue_report(merged_table(), output)
+            report_publication(self.spark, output).remove_unpublished([REPORT_NAME])
+            return {"published": [REPORT_NAME]}
 
         self._stage("report", _digest("report", self.fingerprints["merged"], self.fingerprints["gate_totals"]), report)
 
@@ -227,13 +230,12 @@ class MonthlyRun:
         self._check("gate_classification", gates[3], g4, evaluated)
 
         def publish() -> dict:
-            published = []
-            for name in (PREMIUM_FILE, ORDINARY_FILE):
-                staged = read_csv(self.spark, self.ws.path("work", name), SCORED_SCHEMA)
-                target = self.ws.path("output", name)
-                write_csv(staged, target)
-                published.append(target)
-            return {"published": published}
+            files = [PREMIUM_FILE, ORDINARY_FILE]
+            staged = {name: read_csv(self.spark, self.ws.path("work", name), SCORED_SCHEMA) for name in files}
+            classes = Publication(self.spark, self.ws.path("output"), "classes")
+            classes.publish({name: partial(write_csv, rows) for name, rows in staged.items()})
+            classes.remove_unpublished(files)
+            return {"published": files}
 
         self._stage(
             "publish", _digest("publish", self.fingerprints["scored"], self.fingerprints["gate_classification"]), publish
@@ -252,13 +254,16 @@ def monthly_revenue_run(
     return MonthlyRun(spark, raw, output, run_id, expect).run()
 
 
-def published_class_rows(spark: SparkSession, run_folder: str) -> DataFrame:
-    """Rows of the published premium and ordinary files with the file they are in."""
-    out = None
-    for name in (PREMIUM_FILE, ORDINARY_FILE):
-        rows = read_csv(spark, f"{run_folder}/output/{name}", SCORED_SCHEMA).select(F.lit(name).alias("file"), "*")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+def published_class_rows(spark: SparkSession, run_folder: str) -> DataFrame | None:
+    """Rows of the published premium and ordinary files with the file they are in; None before any is published."""
+    classes = Publication(spark, f"{run_folder}/output", "classes")
+    if not classes.versions():
+        return None
+    files = [
+        classes.read(name, lambda folder: read_csv(spark, folder, SCORED_SCHEMA)).select(F.lit(name).alias("file"), "*")
+        for name in (PREMIUM_FILE, ORDINARY_FILE)
+    ]
+    return files[0].unionByName(files[1])
 
 
 def monthly_revenue_run_job(spark: SparkSession, base_dir: str, expect: Expectations = Expectations()) -> DataFrame:
@@ -289,17 +294,22 @@ def resume_monthly_run_job(spark: SparkSession, base_dir: str, expect: Expectati
     return _evaluated(spark, raw, ws.folder, expect)
 
 
-def raw_from_landing(spark: SparkSession, landing: str) -> RawExtracts:
+def raw_from_landing(spark: SparkSession, landing: str, output: str) -> RawExtracts:
     """Raw extracts decoded from a landing folder of workbooks (erp/, liaison/, web/ subfolders).
 
-    A damaged workbook, or one without a required column, ends the run with an error that names it.
+    Each workbook is decoded once: the rows are stored under ``output`` by the names,
+    sizes and times of the landed files, and used again while these are unchanged.
+    A damaged workbook, or one without a required column, ends the run with an
+    error that names it.
     """
-    decoded = decode_workbooks(landing_files(spark, landing), strict=True)
-    return RawExtracts(
-        raw_rows(decoded, "erp").drop("path"),
-        raw_rows(decoded, "liaison").drop("path"),
-        raw_rows(decoded, "web").drop("path"),
-    )
+    files = landing_files(spark, landing)
+    folder = f"{output.rstrip('/')}/landed/{_digest(file_fingerprint(files.inputFiles()))}"
+    if (record := read_record(f"{folder}/_decoded.json")) is None:
+        record = {"rows": f"{folder}/v-{new_run_id()}"}
+        decode_workbooks(files, strict=True, tasks=0).write.partitionBy("kind").parquet(record["rows"])
+        write_record(f"{folder}/_decoded.json", record)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(record["rows"])
+    return RawExtracts(*[raw_rows(decoded, kind).drop("path") for kind in ("erp", "liaison", "web")])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -326,7 +336,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     raw = (
-        RawExtracts.read(spark, args.raw_dir) if args.raw_dir else raw_from_landing(spark, args.landing_dir)
+        RawExtracts.read(spark, args.raw_dir) if args.raw_dir else raw_from_landing(spark, args.landing_dir, args.output)
     )
     expect = Expectations(args.erp_rows, args.web_rows, args.merged_rows, args.control_total, args.premium_rows)
     try:

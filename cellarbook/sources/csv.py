@@ -43,14 +43,27 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header-first CSV folder, replacing earlier content."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Write a header-first CSV folder, replacing earlier content; with ``by``, a folder in it for each value.
 
+    Overwriting starts by removing the earlier files. Where readers must never
+    miss them, write to a new folder through a ``Publication``.
+    """
+    if by:
+        # Brings the rows of a value together, and splits a value that holds very many.
+        df.hint("rebalance", by).write.partitionBy(by).mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    else:
+        df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a CSV folder with an explicit schema; the header line supplies no types."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, damaged: str | None = None) -> DataFrame:
+    """Read a CSV folder with an explicit schema; the header line supplies no types.
+
+    A damaged row ends the job, unless ``damaged`` names a text column of the
+    schema: then that column holds the row as stored, and is null for sound rows.
+    """
+    options = READ_OPTIONS | ({"mode": "PERMISSIVE", "columnNameOfCorruptRecord": damaged} if damaged else {})
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 MERGED_SCHEMA = T.StructType(

@@ -6,30 +6,27 @@ table. Files are spread over tasks by a hash of their path, and each task
 decodes its workbooks with ``mapInArrow``; a workbook is never split, so
 scale comes from the number of files.
 
-Writing: ``cellarbook_xlsx`` is a Python data source. Each write task streams
-its partition's rows into workbooks (a new workbook every time a sheet would
-pass the row limit) inside the job's staging folder; only when every task has
-succeeded does the driver move the workbooks into a new version folder and
-point ``_CURRENT`` at it, so readers never see a partial report.
+Writing: each task streams its partition's rows into workbooks (a new workbook
+every time a sheet would pass the row limit) that stay where they are written. A
+manifest, committed by Spark when every task has succeeded, names the workbooks
+that count, so no file is moved and readers never see a partial report.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellarbook.session import ship_package
-from cellarbook.sources.files import filesystem, write_text
+from cellarbook.sources.files import filesystem, qualified
 from cellarbook.sources.xlsx import MAX_SHEET_ROWS, Workbook, WorkbookError, write_workbook
 
 # Required columns of each kind of extract, in the order they are checked, with
@@ -147,12 +144,16 @@ def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None =
     """Decode every workbook of ``files`` (path, content) into file rows and typed data rows.
 
     With ``strict`` a file lacking a required column (or not a workbook) ends
-    the job with an error naming the file; otherwise it gets a status row.
+    the job with an error naming the file; otherwise it gets a status row. Files
+    are dealt out to ``tasks`` tasks (by default the session's shuffle partitions);
+    0 leaves them as they are read, which suits a folder, where Spark fills its
+    partitions by file size.
     """
     spark = files.sparkSession
     ship_package(spark)
-    parts = tasks or file_tasks(spark)
-    spread = files.select("path", "content").repartition(parts, "path")
+    spread = files.select("path", "content")
+    if tasks != 0:
+        spread = spread.repartition(tasks or file_tasks(spark), "path")
     return spread.mapInArrow(_decoder(strict), DECODED_SCHEMA)
 
 
@@ -232,104 +233,33 @@ def ingest_log(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_file_row")).select("path", "kind", "status", "data_rows")
 
 
-# ---- writing ---------------------------------------------------------------
+# ---- writing and reading reports --------------------------------------------
 
+MANIFEST = "_manifest"
 
-class _Written(WriterCommitMessage):
-    def __init__(self, files: list[str]):
-        self.files = files
 
+def _report_writer(folder: str, detail_sheet: str, summary_sheet: str, detail: list[str], summary: list[str], by: list[str], prefix: str, max_rows: int):
+    """A function for tasks: rows (by, detail, summary columns) to workbooks, giving one manifest row for each."""
 
-class WorkbookDataSource(DataSource):
-    """Write-only data source: DataFrame rows as spreadsheet workbooks with a summary sheet.
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*[c.to_pylist() for c in batch.columns])
 
-    Options: ``path`` (output folder), ``detail_sheet``, ``summary_sheet``,
-    ``summary`` (JSON object of summary column -> value, one summary row),
-    ``prefix`` (file name prefix) and ``max_rows`` (data rows per detail sheet).
-    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = filesystem(folder)
+        fs.create_dir(root, recursive=True)
+        first, last = len(by), len(by) + len(detail)
+        for key, rows in groupby(values(batches), key=lambda row: row[:first]):
+            for row in rows:
+                # Named anew in each attempt: only files of the attempt that counts are in the manifest.
+                name = "-".join([prefix, *map(str, key), uuid.uuid4().hex[:12]]) + ".xlsx"
+                sheet = islice(chain([row], rows), max_rows)
+                details = (r[first:last] for r in sheet if any(v is not None for v in r[first:last]))
+                with fs.open_output_stream(f"{root}/{name}") as out:
+                    write_workbook(out, [(detail_sheet, detail, details), (summary_sheet, summary, [row[last:]])])
+                yield pa.RecordBatch.from_pylist([dict(zip(by, key)) | {"file": name}])
 
-    @classmethod
-    def name(cls) -> str:
-        return "cellarbook_xlsx"
-
-    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return WorkbookWriter(self.options, schema)
-
-
-class WorkbookWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, schema: T.StructType):
-        self.folder = options["path"].rstrip("/")
-        self.detail_sheet = options.get("detail_sheet", "Sheet1")
-        self.summary_sheet = options.get("summary_sheet", "Summary")
-        self.summary = json.loads(options.get("summary", "{}"))
-        self.prefix = options.get("prefix", "part")
-        self.max_rows = min(int(options.get("max_rows", MAX_SHEET_ROWS - 1)), MAX_SHEET_ROWS - 1)
-        self.columns = schema.fieldNames()
-        self.version = options.get("version") or uuid.uuid4().hex[:12]
-        self.staging = f"{self.folder}/_staging-{self.version}"
-
-    def _sheets(self, rows):
-        summary_header = list(self.summary)
-        summary_row = [tuple(self.summary[k] for k in summary_header)]
-        return [(self.detail_sheet, self.columns, rows), (self.summary_sheet, summary_header, summary_row)]
-
-    def _write_one(self, fs, name: str, rows) -> str:
-        target = f"{self.staging}/{name}"
-        with fs.open_output_stream(target) as out:
-            write_workbook(out, self._sheets(rows))
-        return name
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        context = TaskContext.get()
-        task = f"{context.partitionId():05d}-{context.attemptNumber()}" if context else uuid.uuid4().hex[:8]
-        fs, _ = filesystem(self.folder)
-        staging = filesystem(self.staging)[1]
-        fs.create_dir(staging, recursive=True)
-        self.staging = staging
-        rows = (tuple(r) for batch in iterator for r in zip(*[c.to_pylist() for c in batch.columns]))
-        files = []
-        first = next(rows, None)
-        piece = 0
-        while first is not None:
-            chunk = _take(first, rows, self.max_rows)
-            files.append(self._write_one(fs, f"{self.prefix}-{task}-{piece:04d}.xlsx", chunk))
-            piece += 1
-            first = next(rows, None)
-        return _Written(files)
-
-    def commit(self, messages: list[_Written]) -> None:
-        fs, folder = filesystem(self.folder)
-        staging = filesystem(self.staging)[1]
-        version_dir = f"{folder}/v-{self.version}"
-        fs.create_dir(version_dir, recursive=True)
-        files = [f for m in messages if m is not None for f in m.files]
-        if not files:
-            fs.create_dir(staging, recursive=True)
-            self.staging = staging
-            files = [self._write_one(fs, f"{self.prefix}-empty.xlsx", iter(()))]
-        for name in files:
-            fs.move(f"{staging}/{name}", f"{version_dir}/{name}")
-        fs.delete_dir(staging)
-        write_text(f"{self.folder}/_CURRENT", f"v-{self.version}")
-
-    def abort(self, messages: list[_Written]) -> None:
-        fs, _ = filesystem(self.folder)
-        staging = filesystem(self.staging)[1]
-        if fs.get_file_info(staging).type != pafs.FileType.NotFound:
-            fs.delete_dir(staging)
-
-
-def _take(first, rows, limit: int):
-    yield first
-    for _ in range(limit - 1):
-        row = next(rows, None)
-        if row is None:
-            return
-        yield row
-
-
-def register_workbook_source(spark: SparkSession) -> None:
-    spark.dataSource.register(WorkbookDataSource)
+    return write
 
 
 def write_workbooks(
@@ -340,78 +270,85 @@ def write_workbooks(
     summary: dict,
     prefix: str = "part",
     max_rows: int = MAX_SHEET_ROWS - 1,
-) -> str:
-    """Write ``df`` as workbooks into a new version of ``folder``; return the version folder."""
-    ship_package(df.sparkSession)
-    register_workbook_source(df.sparkSession)
-    version = uuid.uuid4().hex[:12]
-    (
-        df.write.format(WorkbookDataSource.name())
-        .mode("append")
-        .option("path", folder)
-        .option("detail_sheet", detail_sheet)
-        .option("summary_sheet", summary_sheet)
-        .option("summary", json.dumps(summary))
-        .option("prefix", prefix)
-        .option("max_rows", str(max_rows))
-        .option("version", version)
-        .save()
+    by: str | None = None,
+    detail: list[str] | None = None,
+) -> None:
+    """Write ``df`` as workbooks into the new folder ``folder``, each with a detail and a summary sheet.
+
+    ``detail`` names the columns of the detail sheet, by default all but ``by``.
+    ``summary`` maps the summary sheet's headers to values. With ``by``, every
+    value of that column gets workbooks of its own, and summary values may be
+    columns that are constant within it; the rows must then be sorted by it within
+    partitions. A row whose detail is all null only makes sure that there is a
+    workbook. Tasks write the files where they stay; the manifest, which Spark
+    commits as a whole, names those that count.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    keys = [by] if by else []
+    if not by and df.isEmpty():
+        df = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema])
+    detail = detail or [c for c in df.columns if c not in keys]
+    figures = [v if isinstance(v, Column) else F.lit(v) for v in summary.values()]
+    rows = df.select(*keys, *detail, *[v.alias(f"_summary_{i}") for i, v in enumerate(figures)])
+    write = _report_writer(
+        qualified(folder), detail_sheet, summary_sheet, detail, list(summary), keys, prefix, min(max_rows, MAX_SHEET_ROWS - 1)
     )
-    return f"{folder.rstrip('/')}/v-{version}"
-
-
-def current_version(folder: str) -> str:
-    """The version folder ``_CURRENT`` points at."""
-    fs, root = filesystem(folder)
-    with fs.open_input_stream(f"{root}/_CURRENT") as fh:
-        return f"{folder.rstrip('/')}/{fh.read().decode().strip()}"
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("file", T.StringType())])
+    rows.mapInArrow(write, schema).write.parquet(f"{folder}/{MANIFEST}")
 
 
 SHEET_SCHEMA_TYPES = {"double": T.DoubleType(), "long": T.LongType(), "int": T.IntegerType(), "string": T.StringType()}
 
 
-def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Rows of the named sheet of every workbook in ``folder``, columns matched by header."""
+def read_sheet(
+    spark: SparkSession, folder: str, sheet: str, columns: list[tuple[str, str]], damaged_ok: bool = False
+) -> DataFrame:
+    """Rows of the named sheet of every workbook that ``write_workbooks`` left in ``folder``.
+
+    Columns: those that the workbooks were divided by, file, row_number, then
+    ``columns``, matched by header. Only file names are dealt out to tasks, which
+    open the files themselves. With ``damaged_ok`` a missing or damaged workbook gives
+    one row with a null row_number; else it ends the job.
+    """
+    files = spark.read.parquet(f"{folder}/{MANIFEST}")
     schema = T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("row_number", T.IntegerType())]
+        [*files.schema.fields, T.StructField("row_number", T.IntegerType())]
         + [T.StructField(n, SHEET_SCHEMA_TYPES[t]) for n, t in columns]
     )
-    arrow_types = {"double": pa.float64(), "long": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    arrow_schema = pa.schema(
-        [pa.field("path", pa.string()), pa.field("row_number", pa.int32())]
-        + [pa.field(n, arrow_types[t]) for n, t in columns]
-    )
-    names = ["path", "row_number"] + [n for n, _ in columns]
+    arrow_schema = to_arrow_schema(schema)
+    names, root = schema.fieldNames(), qualified(folder)
 
-    def to_batch(records: list[list]) -> pa.RecordBatch:
+    def to_batch(records: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([r[j] for r in records], type=arrow_schema.field(j).type) for j in range(len(names))],
             schema=arrow_schema,
         )
 
-    def decode(batches):
+    def rows_of(name: str) -> Iterator[tuple]:
+        fs, place = filesystem(root)
+        with fs.open_input_stream(f"{place}/{name}") as stored:
+            header, rows = Workbook(stored.read()).table(sheet)
+        missing = [n for n, _ in columns if n not in header]
+        if missing:
+            raise WorkbookError(f"{name}: missing column {missing[0]}")
+        for row_number, cells in rows:
+            values = [cells.get(header[n]) for n, _ in columns]
+            if any(v is not None for v in values):
+                yield row_number, *[_typed(v, "long" if t == "int" else t) for v, (_, t) in zip(values, columns)]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                header, rows = Workbook(contents[i].as_py()).table(sheet)
-                missing = [n for n, _ in columns if n not in header]
-                if missing:
-                    raise WorkbookError(f"{path}: missing column {missing[0]}")
-                records = []
-                for row_number, cells in rows:
-                    values = [cells.get(header[n]) for n, _ in columns]
-                    if all(v is None for v in values):
-                        continue
-                    typed = [_typed(v, "long" if t in ("long", "int") else t) for v, (_, t) in zip(values, columns)]
-                    records.append([path, row_number, *typed])
-                    if len(records) == BATCH_ROWS:
-                        yield to_batch(records)
-                        records = []
-                if records:
-                    yield to_batch(records)
+            for record in batch.to_pylist():
+                own = tuple(record.values())
+                try:
+                    rows = rows_of(record["file"])
+                    while chunk := [(*own, *row) for row in islice(rows, BATCH_ROWS)]:
+                        yield to_batch(chunk)
+                except (OSError, WorkbookError, KeyError, ValueError):
+                    if not damaged_ok:
+                        raise
+                    yield to_batch([(*own, *[None] * (len(names) - len(own)))])
 
     ship_package(spark)
-    files = landing_files(spark, folder).select("path", "content")
-    parts = file_tasks(spark)
-    return files.repartition(parts, "path").mapInArrow(decode, schema)
+    return files.repartition(file_tasks(spark), "file").mapInArrow(decode, schema)

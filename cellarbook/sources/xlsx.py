@@ -200,12 +200,36 @@ class Workbook:
         raise WorkbookError(f"no sheet named {name!r}")
 
     def check(self, sheet: str | None = None) -> None:
-        """Raise WorkbookError unless the sheet and the shared strings are whole, well-formed XML."""
+        """Raise WorkbookError unless the sheet and the shared strings are whole, well-formed XML.
+
+        Cells that name a shared string which the workbook lacks are damage too.
+        """
+        kind, number, highest = None, "", -1
+
+        def start(tag: str, attributes: dict[str, str]) -> None:
+            nonlocal kind, number
+            if tag.rpartition(":")[2] == "c":
+                kind = attributes.get("t")
+            number = ""
+
+        def end(tag: str) -> None:
+            nonlocal highest
+            if kind == "s" and tag.rpartition(":")[2] == "v":
+                highest = max(highest, int(number))
+
+        def text(piece: str) -> None:
+            nonlocal number
+            if kind == "s":
+                number += piece
+
+        parser = expat.ParserCreate()
+        parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
         try:
             with self.archive.open(self.sheet_part(sheet)) as fh:
-                expat.ParserCreate().ParseFile(fh)
-            self.shared_strings
-        except _DAMAGE as exc:
+                parser.ParseFile(fh)
+            if highest >= len(self.shared_strings):
+                raise ValueError(f"no shared string {highest}")
+        except (*_DAMAGE, ValueError) as exc:
             raise WorkbookError(f"damaged sheet: {exc}") from exc
 
     def rows(self, sheet: str | None = None) -> Iterator[tuple[int, dict[int, Cell]]]:

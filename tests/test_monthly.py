@@ -68,7 +68,7 @@ def test_run_passes_all_gates_and_publishes(spark, raw):
     assert abs(rows[("tests_totaux", 3)][0] - 70568.60) < 1e-6
     assert rows[("validation_tri_vins", 1)][0] == 30
     run_folder = os.path.join(out, "runs", "m1")
-    detail = read_report_detail(spark, os.path.join(run_folder, "output", "rapport_chiffre_affaires"))
+    detail = read_report_detail(spark, os.path.join(run_folder, "output"))
     assert detail.count() == 714
     published = published_class_rows(spark, run_folder)
     counts = {r["file"]: r["count"] for r in published.groupBy("file").count().collect()}
@@ -103,7 +103,9 @@ def test_resume_reuses_finished_stages_and_withdraws_outputs(spark, raw):
         monthly_revenue_run(spark, raw, out, "m3", Expectations(control_total=1.0))
     assert read_record(os.path.join(run_folder, "_stages", "clean.json")) == clean_before
     assert not os.path.exists(os.path.join(run_folder, "output", "vins_premium"))
-    assert not os.path.exists(os.path.join(run_folder, "output", "rapport_chiffre_affaires", "_CURRENT"))
+    assert read_report_detail(spark, os.path.join(run_folder, "output")) is None
+    assert published_class_rows(spark, run_folder) is None
+    assert not os.path.exists(os.path.join(run_folder, "output", "rapport_chiffre_affaires"))
     # Restart with the right figure: the end state equals an uninterrupted run.
     rows = _rows(monthly_revenue_run(spark, raw, out, "m3"))
     assert len(rows) == 16 and all(v[2] for v in rows.values())
@@ -127,7 +129,7 @@ def test_classification_gate_failure_keeps_report_but_not_class_files(spark, raw
     assert str(failure.value) == "ERREUR TEST: Vins premium != 31"
     assert failure.value.results.count() == 16
     run_folder = os.path.join(out, "runs", "m5")
-    assert read_report_detail(spark, os.path.join(run_folder, "output", "rapport_chiffre_affaires")).count() == 714
+    assert read_report_detail(spark, os.path.join(run_folder, "output")).count() == 714
     assert not os.path.exists(os.path.join(run_folder, "output", "vins_premium"))
     assert not os.path.exists(os.path.join(run_folder, "output", "vins_ordinaires"))
     assert MonthlyRun(spark, raw, out, "m5").ws.table("merged").columns[-1] == "z_score"

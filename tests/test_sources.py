@@ -15,7 +15,6 @@ from cellarbook.sources.csv import WEB_CLEAN_SCHEMA, read_csv, write_csv
 from cellarbook.sources.tables import TableExistsError, Workspace
 from cellarbook.sources.workbooks import (
     audit_workbooks,
-    current_version,
     decode_workbooks,
     ingest_log,
     raw_rows,
@@ -155,14 +154,13 @@ def test_workbook_write_and_read_back(spark):
     df = spark.createDataFrame(rows * 5, "a int, b string, c string, d double, e double, f double")
     folder = os.path.join(tempfile.mkdtemp(prefix="cellarbook-xlsx-"), "report")
     write_workbooks(df.repartition(2), folder, "Detail", "Total", {"Total": 3.25}, max_rows=4)
-    version = current_version(folder)
-    files = [f for f in os.listdir(version) if f.endswith(".xlsx")]
+    files = [f for f in os.listdir(folder) if f.endswith(".xlsx")]
     assert len(files) >= 3
-    back = read_sheet(spark, version, "Detail", [("a", "int"), ("b", "string"), ("c", "string"),
+    back = read_sheet(spark, folder, "Detail", [("a", "int"), ("b", "string"), ("c", "string"),
                                                   ("d", "double"), ("e", "double"), ("f", "double")])
     got = sorted((str(tuple(r)[2:]) for r in back.collect()))
     assert got == sorted(str(r) for r in rows * 5)
-    totals = read_sheet(spark, version, "Total", [("Total", "double")]).select("Total").distinct().collect()
+    totals = read_sheet(spark, folder, "Total", [("Total", "double")]).select("Total").distinct().collect()
     assert [r[0] for r in totals] == [3.25]
 
 
@@ -170,10 +168,9 @@ def test_empty_report_has_headers_and_total(spark):
     df = spark.createDataFrame([], "a int, b string")
     folder = os.path.join(tempfile.mkdtemp(prefix="cellarbook-xlsx-"), "report")
     write_workbooks(df, folder, "Detail", "Total", {"Total": 0.0})
-    version = current_version(folder)
-    files = [f for f in os.listdir(version) if f.endswith(".xlsx")]
+    files = [f for f in os.listdir(folder) if f.endswith(".xlsx")]
     assert len(files) == 1
-    wb = Workbook(open(os.path.join(version, files[0]), "rb").read())
+    wb = Workbook(open(os.path.join(folder, files[0]), "rb").read())
     header, rows = wb.table("Detail")
     assert list(header) == ["a", "b"] and list(rows) == []
     header, rows = wb.table("Total")
@@ -206,9 +203,12 @@ def test_landing_folder_reads_like_the_landing_table(spark, sf_mid):
     files = landing_files(spark, landing)
     assert files.count() == table.count()
     from_table = decode_workbooks(table)
-    raw = raw_from_landing(spark, landing)
+    raw = raw_from_landing(spark, landing, output := tempfile.mkdtemp(prefix="cellarbook-landed-"))
     for kind, df in (("erp", raw.erp), ("liaison", raw.links), ("web", raw.web)):
         assert sorted(map(str, df.collect())) == sorted(map(str, raw_rows(from_table, kind).drop("path").collect()))
+    # Landed files that have not changed are not decoded again.
+    assert raw_from_landing(spark, landing, output).erp.inputFiles() == raw.erp.inputFiles()
+    assert len(os.listdir(os.path.join(output, "landed"))) == 1
 
 
 def test_workbook_ingest_is_idempotent(spark, sf_mid):
@@ -312,9 +312,20 @@ def test_workbook_text_is_exact(text):
     assert [cells[0].value for _, cells in rows] == [text]
 
 
+def _with_unknown_string(content: bytes) -> bytes:
+    """The same archive with a cell that names a shared string the workbook lacks."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            cell = b'<row r="9999"><c r="B9999" t="s"><v>7</v></c></row></sheetData>'
+            new.writestr(name, old.read(name).replace(b"</sheetData>", cell))
+    return out.getvalue()
+
+
 def test_damaged_workbooks_give_a_status_and_no_rows(spark):
     whole = _workbook(["product_id", "id_web"], [(float(i), f"w{i}") for i in range(500)])
     files = {"whole": whole, "cut_off": whole[: len(whole) // 2], "cut_sheet": _with_cut_sheet(whole), "empty": b""}
+    files["unknown_string"] = _with_unknown_string(whole)
     landed = spark.createDataFrame(
         [(f"landing/liaison/{name}.xlsx", content) for name, content in files.items()], "path string, content binary"
     )
@@ -324,6 +335,7 @@ def test_damaged_workbooks_give_a_status_and_no_rows(spark):
         "whole.xlsx": ("ok", 500),
         "cut_off.xlsx": ("unreadable", 0),
         "cut_sheet.xlsx": ("unreadable", 0),
+        "unknown_string.xlsx": ("unreadable", 0),
         "empty.xlsx": ("unreadable", 0),
     }
     assert raw_rows(decoded, "liaison").count() == 500
