@@ -11,14 +11,17 @@ from cellarbook.operators.history import (
     latest_catalog,
     latest_posts,
     post_versions,
-    merged_as_of,
     price_history,
-    revenue_as_of,
-    revenue_movements,
-    status_changes,
 )
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import classify
+from cellarbook.operators.timeline import (
+    merged_spans,
+    premium_changes,
+    revenue_by_time,
+    revenue_corrections,
+    revenue_movements,
+)
 from cellarbook.plans.incremental import IncrementalLoader, load_log_summary
 from cellarbook.plans.sql import LIAISON_CLEAN_SQL, MERGED_SQL, SCORED_SQL, CLASSIFIED_SQL
 from cellarbook.sources.raw import ERP_TABLE, WEB_TABLE, RawExtracts, read_table
@@ -242,18 +245,15 @@ def extract_times(raw: RawExtracts) -> list[int]:
 def premium_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose premium status changed between their appearances at consecutive extract times."""
     raw = RawExtracts.read(spark, base_dir)
-    merged = merged_as_of(
-        catalog_versions(raw.erp), post_versions(raw.web), raw.links, extract_times(raw),
-    )
-    return status_changes(merged)
+    times = extract_times(raw)
+    return premium_changes(merged_spans(raw.erp, raw.links, raw.web, times), times)
 
 
 def revenue_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue at each catalogue extract time, on the catalogue, shop and mapping as they stood then."""
     raw = RawExtracts.read(spark, base_dir)
-    return revenue_as_of(
-        catalog_versions(raw.erp), post_versions(raw.web), raw.links, extract_times(raw),
-    )
+    times = extract_times(raw)
+    return revenue_by_time(merged_spans(raw.erp, raw.links, raw.web, times), times)
 
 
 REVENUE_MOVEMENTS_SQL = AS_OF_STATE_CTES.rstrip() + """,
@@ -280,4 +280,60 @@ def revenue_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product and SKU whose revenue changed, appeared or vanished between catalogue extracts."""
     raw = RawExtracts.read(spark, base_dir)
     times = extract_times(raw)
-    return revenue_movements(merged_as_of(catalog_versions(raw.erp), post_versions(raw.web), raw.links, times), times)
+    return revenue_movements(merged_spans(raw.erp, raw.links, raw.web, times), times)
+
+
+# How long after an extract time its report is made: later rows come too late for it.
+REPORT_DELAY_HOURS = 24
+
+
+def _revenue_ctes(name: str, landed: str) -> str:
+    """Each pair's revenue at each report time, from the rows that meet the condition ``landed`` on their landing time."""
+    return f"""
+ev_{name} AS (
+  SELECT ts.as_of, CAST(product_id AS INTEGER) AS product_id, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         stock_quantity, stock_status, extracted_at
+  FROM erp_catalog JOIN ts ON extracted_at <= as_of AND {landed} WHERE NOT isnan(product_id) GROUP BY ALL
+),
+pv_{name} AS (
+  SELECT ts.as_of, post_id, sku, CASE WHEN isnan(total_sales) THEN NULL ELSE total_sales END AS total_sales,
+         post_title, post_type, extracted_at, post_modified
+  FROM web_export JOIN ts ON extracted_at <= as_of AND {landed} GROUP BY ALL
+),
+erp_{name} AS (SELECT * FROM ev_{name} QUALIFY rank() OVER (PARTITION BY as_of, product_id ORDER BY extracted_at DESC) = 1),
+web_{name} AS (
+  SELECT DISTINCT as_of, sku AS id_web, total_sales, post_title FROM (
+    SELECT * FROM pv_{name}
+    QUALIFY rank() OVER (PARTITION BY as_of, post_id ORDER BY extracted_at DESC, post_modified DESC) = 1
+  ) WHERE sku IS NOT NULL AND post_type = 'product'
+),
+links_{name} AS (
+  SELECT DISTINCT as_of, CAST(product_id AS INTEGER) AS product_id, id_web
+  FROM product_links JOIN ts ON extracted_at <= as_of AND {landed} WHERE NOT isnan(product_id) AND id_web IS NOT NULL
+),
+{name} AS (
+  SELECT as_of, product_id, id_web,
+         round(COALESCE(sum(CAST(price * COALESCE(total_sales, 0) AS DECIMAL(38,10))), 0), 2) AS revenue
+  FROM erp_{name} JOIN links_{name} USING (as_of, product_id) JOIN web_{name} USING (as_of, id_web) GROUP BY ALL
+)"""
+
+
+REPORT_CORRECTIONS_SQL = f"""
+WITH ts AS (SELECT DISTINCT extracted_at AS as_of FROM erp_catalog),
+{_revenue_ctes("reported", f"loaded_at <= as_of + INTERVAL {REPORT_DELAY_HOURS} HOUR")},
+{_revenue_ctes("corrected", "true")}
+SELECT as_of AS report_time, product_id, id_web, CAST(COALESCE(r.revenue, 0) AS DOUBLE) AS revenue_reported,
+       CAST(COALESCE(c.revenue, 0) AS DOUBLE) AS revenue_corrected,
+       CAST(COALESCE(c.revenue, 0) - COALESCE(r.revenue, 0) AS DOUBLE) AS correction
+FROM reported r FULL JOIN corrected c USING (as_of, product_id, id_web)
+WHERE COALESCE(r.revenue, 0) <> COALESCE(c.revenue, 0)
+"""
+
+
+def report_corrections_job(spark: SparkSession, base_dir: str, delay_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
+    """Lines of the monthly revenue reports that are wrong by now, because rows they should count landed too late."""
+    raw = RawExtracts.read(spark, base_dir)
+    times = extract_times(raw)
+    in_time = F.greatest("extracted_at", F.col("loaded_at") - F.make_dt_interval(hours=F.lit(delay_hours)))
+    reported = merged_spans(raw.erp, raw.links, raw.web, times, seen=in_time)
+    return revenue_corrections(reported, merged_spans(raw.erp, raw.links, raw.web, times), times)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.keys import is_missing
 from cellarbook.operators import profiling as p
 from cellarbook.operators.cleaning import PRODUCT_POST_TYPE
+from cellarbook.operators.masters import product_master
 from cellarbook.operators.reconcile import double_counted_sales, duplicate_groups, link_fanout, unmatched_keys
 from cellarbook.operators.revenue import hidden_revenue
 from cellarbook.plans.sql import with_stages
@@ -323,3 +324,31 @@ def link_key_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mapping SKUs that miss their web product by spelling only, and the revenue that hides."""
     s = Stages.read(spark, base_dir)
     return hidden_revenue(s.erp_clean, s.liaison_clean, s.web_clean)
+
+
+PRODUCT_MASTER_SQL = with_stages(
+    """
+SELECT * FROM (
+  WITH RECURSIVE edges AS (
+    SELECT 'product' AS side, CAST(product_id AS VARCHAR) AS key, 'sku' AS other_side, id_web AS other FROM liaison_clean
+    UNION SELECT 'sku', id_web, 'product', CAST(product_id AS VARCHAR) FROM liaison_clean
+  ),
+  reached(side, key, other_side, other) AS (
+    SELECT side, key, side, key FROM (
+      SELECT 'product' AS side, CAST(product_id AS VARCHAR) AS key FROM erp_clean
+      UNION SELECT 'sku', id_web FROM web_clean UNION SELECT side, key FROM edges
+    )
+    UNION SELECT r.side, r.key, e.other_side, e.other FROM reached r JOIN edges e ON e.side = r.other_side AND e.key = r.other
+  )
+  SELECT side, key, min(CASE WHEN other_side = 'product' THEN TRY_CAST(other AS INTEGER) END) AS master_id, count(*) AS members
+  FROM reached GROUP BY side, key
+)
+""",
+    upto="liaison_clean",
+)
+
+
+def product_master_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master product of every catalogue key and web SKU that the mapping ties together."""
+    s = Stages.read(spark, base_dir)
+    return product_master(s.erp_clean, s.liaison_clean, s.web_clean)

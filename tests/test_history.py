@@ -203,14 +203,15 @@ def test_price_history_ranges_ties_and_missing_prices(spark):
 
 
 def test_revenue_as_of_equals_one_run_per_time(spark, sf_small):
-    from cellarbook.operators.history import latest_posts, post_versions, revenue_as_of
+    from cellarbook.operators.history import latest_posts, post_versions
+    from cellarbook.operators.timeline import merged_spans, revenue_by_time
     from cellarbook.operators.revenue import product_revenue, revenue_total
 
     raw = RawExtracts.read(spark, sf_small)
     stamps = sorted(r[0] for r in raw.erp.select("extracted_at").distinct().collect())
     times = [_micros(t) for t in stamps]
-    got = {r["as_of"]: (r["merged_rows"], r["revenue"]) for r in revenue_as_of(
-        catalog_versions(raw.erp), post_versions(raw.web), raw.links, times).collect()}
+    spans = merged_spans(raw.erp, raw.links, raw.web, times)
+    got = {r["as_of"]: (r["merged_rows"], r["revenue"]) for r in revenue_by_time(spans, times).collect()}
     for stamp in stamps[:4] + stamps[-1:]:
         upto = F.col("extracted_at") <= F.lit(stamp)
         erp = latest_catalog(catalog_versions(raw.erp.where(upto))).drop("extracted_at")
@@ -222,15 +223,47 @@ def test_revenue_as_of_equals_one_run_per_time(spark, sf_small):
 
 
 def test_status_changes_between_times(spark):
-    from cellarbook.operators.history import status_changes
+    from cellarbook.operators.timeline import premium_changes
 
     t1, t2 = datetime(2026, 1, 15, 9), datetime(2026, 2, 15, 9)
-    first = [(t1, p, 100.0 if p == 10 else 10.0) for p in range(1, 11)]
-    second = [(t2, 1, None)] + [(t2, p, 10.0) for p in range(2, 9)] + [(t2, 9, 100.0), (t2, 10, 100.0)]
-    merged = spark.createDataFrame(first + second, "as_of timestamp, product_id int, price double")
-    got = sorted(str(tuple(r)) for r in status_changes(merged).collect())
+    first = [(t1, t2, p, 100.0 if p == 10 else 10.0) for p in (1, 9, 10)] + [(t1, None, p, 10.0) for p in range(2, 9)]
+    second = [(t2, None, 1, None), (t2, None, 9, 100.0), (t2, None, 10, 100.0)]
+    spans = spark.createDataFrame(first + second, "since timestamp, until timestamp, product_id int, price double")
+    got = sorted(str(tuple(r)) for r in premium_changes(spans, [_micros(t1), _micros(t2)]).collect())
     want = [(1, t1, "ordinary", t2, "unscored"), (10, t1, "premium", t2, "ordinary")]
     assert got == sorted(str(w) for w in want)
+    assert premium_changes(spans, []).count() == 0
+
+
+def test_spans_of_the_latest_versions(spark):
+    from cellarbook.operators.timeline import latest_spans, united_spans
+
+    # (key, extract, value, known since): made-up rows, some known late.
+    rows = [
+        ("a", 1, "x", 1), ("a", 1, "x", 5),  # delivered twice
+        ("a", 1, "y", 2),  # the same extract, landed later
+        ("a", 3, "z", 3), ("a", 2, "late", 3), ("a", 2, "later", 4),  # never the latest once known
+        ("b", 1, None, 1), ("c", 1, "never", None),
+    ]
+    df = spark.createDataFrame(rows, "key string, extract int, value string, since int")
+    spans = latest_spans(df, "key", ["extract"])
+    got = {(r.key, r.value): (r.since, r.until) for r in spans.collect()}
+    assert got == {("a", "x"): (1, 3), ("a", "y"): (2, 3), ("a", "z"): (3, None), ("b", None): (1, None)}
+    held = [("k", 1, 3), ("k", 2, 4), ("k", 4, 5), ("k", 7, None), ("k", 8, 9), (None, 1, 2)]
+    united = united_spans(spark.createDataFrame(held, "v string, since int, until int"), ["v"])
+    assert sorted(map(repr, map(tuple, united.collect()))) == sorted(map(repr, [("k", 1, 5), ("k", 7, None), (None, 1, 2)]))
+
+
+def test_no_plan_repeats_rows_by_time(spark, sf_small):
+    """The number of joined rows does not depend on the number of extract times."""
+    from cellarbook.operators.timeline import merged_spans
+    from cellarbook.plans.history_jobs import extract_times
+
+    raw = RawExtracts.read(spark, sf_small)
+    times = extract_times(raw)
+    few = merged_spans(raw.erp, raw.links, raw.web, times).count()
+    between = sorted(times + [t + d for t in times for d in (1, 2, 3)])
+    assert merged_spans(raw.erp, raw.links, raw.web, between).count() == few
 
 
 def test_incremental_run_with_a_table_not_landed_yet(spark, sf_small):
