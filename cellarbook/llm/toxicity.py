@@ -49,20 +49,23 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     what lies between them holds no positive number.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum at the end
+    # First, end, sum before, sum at the end, and the last earlier segment that began from a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, end, low, high = i, i + 1, sums[i], sums[i + 1]
+        k = len(found) - 1
         while True:
-            # The last earlier segment that began from a lower sum takes this one in if it ended lower.
-            k = len(found) - 1
+            # Segments between one and its link began no lower than it, so they need no look.
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
+            # The last earlier segment that began from a lower sum takes this one in if it ended lower.
             if k < 0 or found[k][3] >= high:
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, link = found[k]
             del found[k:]
-        found.append((first, end, low, high))
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+            k = link
+        found.append((first, end, low, high, k))
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 @dataclass
@@ -98,22 +101,23 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.offset + self.slope * total)))), passages
 
 
-def _chance(model: ToxicityModel, clean: list[np.ndarray]) -> None:
-    """Fit the extreme-value distribution of the highest segment score to clean texts."""
-    values = np.concatenate(clean) if clean else np.empty(0)
-    if not (values > 0).any() or values.mean() >= 0:
+def _chance(model: ToxicityModel, words: np.ndarray, times: np.ndarray, best: np.ndarray, sizes: np.ndarray) -> None:
+    """Fit the extreme-value distribution of the highest segment score to clean texts.
+
+    ``words`` are the distinct word scores of these texts, ``times`` how often each
+    occurs; ``best`` and ``sizes`` are each text's highest segment score and words.
+    """
+    if not (words > 0).any() or words @ times >= 0:
         return
+    mean = lambda decay: np.exp(decay * words) @ times / times.sum()
     low, high = 0.0, 1.0
-    while np.exp(high * values).mean() < 1:
+    while mean(high) < 1:
         low, high = high, 2 * high
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if np.exp(middle * values).mean() < 1 else (low, middle)
+        low, high = (middle, high) if mean(middle) < 1 else (low, middle)
     model.decay = high
-    best = [
-        model.decay * max((s for _, _, s in segments(x)), default=0.0) - np.log(len(x)) for x in clean if len(x)
-    ]
-    model.log_chance = float(np.mean(best)) - EULER_GAMMA
+    model.log_chance = float(np.mean(model.decay * best - np.log(sizes))) - EULER_GAMMA
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[float, float]:
@@ -159,9 +163,22 @@ def fit_toxicity(
     model = ToxicityModel(odds)
 
     held_sample = sample.where("calibrates").select("text", "label")
-    scores = text_function(docs, lambda texts: (model.word_scores(t).tolist() for t in texts), "array<float>")
-    clean = held_sample.where("label = 0").select(scores(F.col("text")).alias("s")).collect()
-    _chance(model, [np.array(r.s) for r in clean])
+
+    def summaries(texts: Iterable[str | None]) -> Iterator[tuple]:
+        for text in texts:
+            scores = model.word_scores(text)
+            values, times = np.unique(scores, return_counts=True)
+            best = max((s for _, _, s in segments(scores)), default=0.0)
+            yield best, len(scores), list(zip(values.tolist(), times.tolist()))
+
+    # Two numbers for each text reach the driver, and one for each word score of the model.
+    kind = "best double, size long, scores array<struct<score: double, times: long>>"
+    summary = text_function(docs, summaries, f"struct<{kind}>")(F.col("text"))
+    clean = stored(held_sample.where("label = 0").select(summary.alias("s")).select("s.*").where("size > 0"))
+    scores = clean.select(F.inline("scores")).groupBy("score").agg(F.sum("times")).collect()
+    texts = clean.select("best", "size").collect()
+    columns = [np.array([r[i] for r in rows], dtype=float) for rows in (scores, texts) for i in (0, 1)]
+    _chance(model, *columns)
     evidence = text_function(docs, lambda texts: (model.evidence(t)[0] for t in texts), "double")
     held = held_sample.select(evidence(F.col("text")).alias("x"), "label").collect()
     if len({r.label for r in held}) == 2:
