@@ -9,6 +9,8 @@ each one once and looks it up afterwards.
 from __future__ import annotations
 
 import base64
+from heapq import heappop, heappush
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
+from cellarbook.llm.batches import spare_name
 from cellarbook.session import ship_package
 
 # How the .tiktoken vocabularies split texts before merging.
@@ -27,6 +30,8 @@ SPLIT_PATTERN = (
 # Words a task remembers before it starts afresh; bounds its memory.
 MAX_WORDS = 700_000
 SLICE = 256  # texts decoded at a time
+# Bytes from which a heap finds the next pair faster than a look at all pairs.
+LONG_WORD = 200
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -38,10 +43,45 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
     return [tokens[i] for i in range(len(tokens))]
 
 
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As ``merge_word``, with a heap of pairs: time grows hardly faster than the word."""
+    size = len(word)
+    ends = list(range(1, size + 1))  # of the part that starts at each place; 0 where none starts any more
+    before = list(range(-1, size - 1))
+    heap: list[tuple[int, int, int]] = []  # rank, start and end of two parts in a row
+
+    def offer(start: int) -> None:
+        if start >= 0 and ends[start] < size:
+            end = ends[ends[start]]
+            if (rank := ranks.get(word[start:end])) is not None:
+                heappush(heap, (rank, start, end))
+
+    for place in range(size - 1):
+        offer(place)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = ends[start]
+        # A pair one of whose parts has merged since is out of date.
+        if not middle or middle >= size or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+        offer(start)
+        offer(before[start])
+    ids, place = [], 0
+    while place < size:
+        ids.append(ranks[word[place : ends[place]]])
+        place = ends[place]
+    return ids
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word: the lowest-ranked pair merges first, the leftmost among equals."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _merge_long_word(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     none = len(ranks)
     pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
@@ -144,7 +184,7 @@ def with_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", out: s
     text. A column already named ``out`` is replaced.
     """
     bpe = ByteBpe(docs.sparkSession, vocabulary)
-    ids = "_token_ids"
+    ids = spare_name(docs, "token_ids")
     encoded = docs.withColumn(ids, bpe.encode(F.col(text_col)))
     return encoded.withColumn(
         out, F.struct(F.col(ids).alias("ids"), bpe.decode(F.col(ids)).alias("decoded"))
