@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ FIELDS = {"select", "optgroup", "option", "textarea"}
 # Neighbours of these stand apart on their line.
 APART = set("td th drawn-text drawn-mtd".split())
 BLOCKS = PARAGRAPHS | set(
-    "address article aside body dd details div dt fieldset figcaption footer form header html hr legend li main"
+    "address article aside body dd details dialog div dt fieldset figcaption footer form header html hr legend li main"
     " nav section summary tr caption center".split()
 )
 # An opening tag ends these open elements, unless one of the second set lies between.
@@ -61,13 +63,18 @@ TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 TABLE_FRAME = set("table thead tbody tfoot tr colgroup".split())
 IN_FRAME = (TABLE_FRAME - {"table"}) | set("td th caption col script style template".split())
 MAX_DEPTH = 150  # deeper elements join their parent, as in browsers
-MAX_COLUMN = 60  # wider columns are not padded
+# Columns with cells beyond this width are padded unless that would give a table more blanks than so many times its text.
+MAX_COLUMN, MAX_BLANKS = 60, 50
+# Fields that show no text of their own; the others show their value.
+SILENT_FIELDS = set("hidden checkbox radio password file color range image".split())
 
 _NAME = r"<(/?)([a-zA-Z][^\s/>]*)"
 _TAG = re.compile(_NAME + r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _PLAIN_TAG = re.compile(_NAME + r"([^>]*+)>")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -77,11 +84,18 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
     loose: Element | None = None  # of a table or row: the block before the table for what is loose in it
+    unseen: bool = False  # takes up room, but its own text does not show
 
     @property
     def visible(self) -> bool:
         a = self.attributes
-        return self.tag not in HIDDEN and "hidden" not in a and not _INVISIBLE.search(a.get("style", ""))
+        closed = self.tag == "dialog" and "open" not in a
+        return self.tag not in HIDDEN and not closed and "hidden" not in a and not _NO_DISPLAY.search(a.get("style", ""))
+
+    def number(self, name: str, default: int, low: int, high: int) -> int:
+        """A whole-number attribute within bounds."""
+        found = _NUMBER.match(self.attributes.get(name, ""))
+        return min(max(int(found[1]), low), high) if found else default
 
 
 def _tokens(page: str) -> Iterator[tuple]:
@@ -150,7 +164,21 @@ def parse(page: str) -> Element:
     """The page's tree; elements without an end tag end where their kind must."""
     root = Element("html")
     path = [root]
+    # Open tags of a hidden element that is too deep for the tree, and its own tag.
+    buried: Counter[str] = Counter()
+    hidden = ""
     for kind, *token in _tokens(page):
+        if buried:
+            if kind == "open":
+                buried[token[0]] += not token[2]
+            elif kind == "close" and buried[token[0]]:
+                buried[token[0]] -= 1
+                if not buried[hidden]:
+                    buried.clear()
+            elif kind == "close" and any(e.tag == token[0] for e in path):
+                buried.clear()
+            if buried or kind != "close" or token[0] == hidden:
+                continue
         if kind == "text":
             parent = path[-1]
             if parent.tag == "head" and token[0].strip(" \t\n\r\f"):
@@ -158,7 +186,8 @@ def parse(page: str) -> Element:
                 parent = path[-1]
             elif parent.tag in TABLE_FRAME and token[0].strip(" \t\n\r\f"):
                 parent = _before_table(path)
-            parent.children.append(token[0])
+            if not parent.unseen:
+                parent.children.append(token[0])
         elif kind == "close":
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == token[0]), 0)
             walls = _ROWS if token[0] in TABLE_PARTS else TABLE_PARTS
@@ -182,7 +211,8 @@ def parse(page: str) -> Element:
             elif tag == "table" and path[-1].tag in TABLE_FRAME:
                 # A table directly in a table follows it.
                 del path[next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == "table"), len(path)) :]
-            element = Element(tag, attributes)
+            seen = _VISIBILITY.search(attributes.get("style", ""))
+            element = Element(tag, attributes, unseen=seen[1].lower() != "visible" if seen else path[-1].unseen)
             if path[-1].tag in TABLE_FRAME and tag not in IN_FRAME:
                 _before_table(path).children.append(element)
             else:
@@ -190,6 +220,8 @@ def parse(page: str) -> Element:
                 path[-1].loose = None  # what is loose after this element starts a new line
             if not empty and len(path) < MAX_DEPTH:
                 path.append(element)
+            elif not empty and (element.unseen or not element.visible):
+                buried[tag], hidden = 1, tag
     return root
 
 
@@ -224,8 +256,8 @@ class Page:
             return
         if tag == "br":
             return self.end_line()
-        if tag == "img":
-            return self.text(element.attributes.get("alt", ""))
+        if tag == "img" or tag == "input":
+            return None if element.unseen else self.text(_shown(element))
         if tag == "drawn-mfrac":
             return self.fraction(element)
         if tag in ("optgroup", "option") and "label" in element.attributes:
@@ -253,7 +285,8 @@ class Page:
             self.text(" ")
 
     def children(self, element: Element) -> None:
-        for child in element.children:
+        folded = element.tag == "details" and "open" not in element.attributes
+        for child in _summary(element) if folded else element.children:
             if not isinstance(child, str):
                 self.render(child)
             elif element.tag not in DRAWN:
@@ -266,6 +299,19 @@ class Page:
             self.render(child)
 
 
+def _summary(details: Element) -> list[Element]:
+    """All that folded details show: their first summary."""
+    return [c for c in details.children if isinstance(c, Element) and c.tag == "summary"][:1]
+
+
+def _shown(element: Element) -> str:
+    """Text that an image or a field of a form shows."""
+    a = element.attributes
+    if element.tag == "img" or a.get("type", "").lower() == "image":
+        return a.get("alt", "")
+    return "" if a.get("type", "").lower() in SILENT_FIELDS else f" {a.get('value', '')} "
+
+
 def _lines(element: Element) -> list[str]:
     page = Page()
     page.children(element)
@@ -285,7 +331,7 @@ def _plain(element: Element) -> str:
 
 def _list(element: Element) -> list[str]:
     """Items with their marks; further lines of an item are indented under its text."""
-    lines, number = [], 0
+    lines, number = [], element.number("start", 1, -(10**9), 10**9) - 1
     for child in element.children:
         if isinstance(child, str):
             lines += [child.strip()] if child.strip() else []
@@ -298,7 +344,7 @@ def _list(element: Element) -> list[str]:
             page.end_line()
             lines += page.lines
             continue
-        number += 1
+        number = child.number("value", number + 1, -(10**9), 10**9)
         mark = f"{number}. " if element.tag == "ol" else "- "
         item = [line for line in _lines(child) if line]
         lines += [(" " * len(mark) if i else mark) + line for i, line in enumerate(item)]
@@ -314,24 +360,53 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield child
 
 
+def _placed(row: Element, taken: dict[int, int]) -> list[tuple[int, int, str]]:
+    """(column, columns spanned, text) of a row's cells; ``taken`` has the columns that cells above reach down into."""
+    cells, column = [], 0
+    reaching = {c: n - 1 for c, n in taken.items() if n > 1}
+    for cell in (c for c in row.children if isinstance(c, Element) and c.visible):
+        while column in taken:
+            column += 1
+        span = cell.number("colspan", 1, 1, 1000)
+        cells.append((column, span, " ".join(line.strip() for line in _lines(cell) if line)))
+        if (rows := cell.number("rowspan", 1, 0, 65534)) != 1:
+            reaching |= dict.fromkeys(range(column, column + span), (rows or 65535) - 1)
+        column += span
+    taken.clear()
+    taken |= reaching
+    return cells
+
+
 def _table(element: Element) -> list[str]:
-    """One line per row, its cells padded to their column's width; other content keeps its own lines."""
-    rows: list[list[str] | str] = []
+    """One line per row, its cells padded to their column's place; other content keeps its own lines."""
+    rows: list[list[tuple[int, int, str]] | str] = []
+    taken: dict[int, int] = {}
     for row in _rows(element):
-        if row.tag != "tr":
-            rows += _lines(row)
-            continue
-        cells = [c for c in row.children if isinstance(c, Element) and c.visible]
-        rows.append([" ".join(line.strip() for line in _lines(c) if line) for c in cells])
-    widths: dict[int, int] = {}
+        rows += [_placed(row, taken)] if row.tag == "tr" else _lines(row)
+    cells = [cell for row in rows if isinstance(row, list) for cell in row]
+    columns = max((column + span for column, span, _ in cells), default=0)
+
+    def starts(most: float) -> list[int]:
+        """Where each column starts, when cells of more than ``most`` characters do not widen theirs."""
+        widths = [0] * columns
+        for column, span, text in sorted(cells, key=lambda cell: cell[1]):
+            if text and len(text) <= most:
+                room = sum(widths[column : column + span]) + 2 * (span - 1)
+                widths[column + span - 1] += max(0, len(text) - room)
+        return [0, *accumulate(w + 2 for w in widths)]
+
+    places = starts(float("inf"))
+    if places[-1] > MAX_COLUMN and places[-1] * len(rows) > MAX_BLANKS * sum(len(text) for *_, text in cells):
+        places = starts(MAX_COLUMN)
+    lines = []
     for row in rows:
-        for i, cell in enumerate(row if isinstance(row, list) else ()):
-            if len(cell) <= MAX_COLUMN:
-                widths[i] = max(widths.get(i, 0), len(cell))
-    lines = [
-        row if isinstance(row, str) else "  ".join(c.ljust(widths.get(i, 0)) for i, c in enumerate(row)).rstrip()
-        for row in rows
-    ]
+        if isinstance(row, list):
+            line = ""
+            for column, _, text in row:
+                if text:
+                    line = (line and line + "  ").ljust(places[column]) + text
+            row = line
+        lines.append(row)
     return [line for line in lines if line]
 
 
