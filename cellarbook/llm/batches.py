@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, _parse_datatype_string
 
-from cellarbook.session import new_run_id, shared_dir, ship_package
+from cellarbook.session import ship_package
+from cellarbook.sources.stored import stored
+
+__all__ = ["fold_bucket", "spare_name", "stored", "text_function"]
 
 # Texts turned into Python objects at a time; a batch itself holds at most
 # spark.sql.execution.arrow.maxBytesPerBatch bytes.
@@ -40,16 +43,12 @@ def text_function(
     return F.arrow_udf(run, spark_type).asNondeterministic()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it back.
-
-    Cuts the lineage, so later steps neither recompute Python work nor depend
-    on executors that may be lost.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/corpus-{new_run_id()}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def spare_name(df: DataFrame, wish: str) -> str:
+    """A name for a helper column that no column of ``df`` has, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
 
 
 def fold_bucket(key: Column, buckets: int) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -123,10 +124,18 @@ class ItemIndex:
         return [(self.items[i][0], *found) for i, found in sorted(best.items())]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in lists of about ``block_chars`` characters, read one list at a time."""
+# The index that a worker process used last, so that the batches and tasks of a block share one.
+_INDEXES: dict[str, ItemIndex] = {}
+
+
+def _blocks(
+    items: DataFrame, id_col: str, text_col: str, block_chars: int, least_words: int
+) -> Iterator[list[tuple]]:
+    """The items of at least ``least_words`` words in lists of about ``block_chars`` characters, read one list at a time."""
     block, size = [], 0
     for item_id, text in items.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
+        if len(words_of(text)) < least_words:
+            continue
         block.append((item_id, text))
         size += len(text)
         if size >= block_chars:
@@ -142,6 +151,7 @@ def with_benchmark_items(
     edit_rate: float = EDIT_RATE,
     min_words: int = MIN_WORDS,
     block_chars: int = BLOCK_CHARS,
+    least_words: int = 1,
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
@@ -153,20 +163,22 @@ def with_benchmark_items(
     ``edit_rate`` of its words) and end_word (how many words of the text lie
     up to the end of the copy). Case, punctuation and line breaks do not
     count. In scripts without spaces every character is a word. Items of fewer
-    than ``min_words`` words match exact copies only; those without words and
-    null texts never match.
+    than ``min_words`` words match exact copies only; those of fewer than
+    ``least_words``, those without words and null texts never match.
     Items with equal texts are all reported. A column already named ``out``
     is replaced.
     """
     kind = items.schema[item_id_col].dataType.simpleString()
     none = F.array().cast(RESULT.format(id_type=kind))
     found = []
-    for block in _blocks(items, item_id_col, item_text_col, block_chars):
+    for block in _blocks(items, item_id_col, item_text_col, block_chars, least_words):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def kernel(texts: Iterable[str | None], shared=shared) -> Iterator[list]:
-            index = ItemIndex(shared.value, edit_rate, min_words)
-            return (index.matches(t) for t in texts)
+        def kernel(texts: Iterable[str | None], shared=shared, name=uuid4().hex) -> Iterator[list]:
+            if name not in _INDEXES:
+                _INDEXES.clear()
+                _INDEXES[name] = ItemIndex(shared.value, edit_rate, min_words)
+            return map(_INDEXES[name].matches, texts)
 
         found.append(text_function(docs, kernel, RESULT.format(id_type=kind))(F.col(text_col)))
     return docs.withColumn(out, F.concat(none, *found))

@@ -35,13 +35,15 @@ def dedup_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     out: str = "lines",
+    copy_col: str | None = None,
 ) -> DataFrame:
     """``docs`` plus a struct ``out``: n_lines, n_dropped, kept (the text that remains).
 
     A line whose key has at least ``min_chars`` characters and stands in at
     least ``min_docs`` documents goes from every document, each copy of it;
     the other lines stay in order. Every row counts as one document, also when
-    its id is null or repeated. A null or empty text is one empty line, which
+    its id is null or repeated; with ``copy_col``, rows that are equal there are copies
+    and count as one document together. A null or empty text is one empty line, which
     stays. When all lines go, kept is empty. A column already named ``out`` is
     replaced.
     """
@@ -50,9 +52,11 @@ def dedup_lines(
     # to share this key only share a longer list of frequent lines.
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     hashes = F.array_distinct(F.array_compact(F.transform(lines, lambda x: _hash(x, min_chars))))
-    marked = stored(docs.select(row.alias("row"), hashes.alias("hashes")))
+    copies = [F.col(copy_col).alias("copies")] if copy_col else []
+    marked = stored(docs.select(row.alias("row"), hashes.alias("hashes"), *copies))
     seen = marked.select("row", F.explode("hashes").alias("line"))
-    frequent = stored(seen.groupBy("line").count().where(F.col("count") >= min_docs).select("line"))
+    counted = marked.select("copies", F.explode("hashes").alias("line")).distinct() if copy_col else seen
+    frequent = stored(counted.groupBy("line").count().where(F.col("count") >= min_docs).select("line"))
     found = seen.join(frequent, "line").groupBy("row").agg(F.collect_set("line").alias("frequent"))
 
     plain = docs.drop(out)

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import stored, text_function
-from cellarbook.llm.components import connected_components
+from cellarbook.llm.batches import spare_name, stored, text_function
+from cellarbook.operators.components import connected_components
 from cellarbook.session import ship_package
 
 BITS = 64
@@ -200,7 +200,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates: the first as stored."""
-    row = "_row_number"
+    row = spare_name(docs, "row_number")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
     groups = near_duplicates(numbered, words_per_shingle, max_bits, row, text_col)
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(row))

@@ -29,3 +29,22 @@ def test_pipeline(spark, tmp_path, no_docs):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns, name
         assert stage(spark, plain, str(tmp_path)).count() == 0, name
     assert corpus_pipeline.encode(spark, plain, str(tmp_path)).count() == 0
+
+
+def test_one_of_many_whole_copies_keeps_its_text(spark, tmp_path):
+    random.seed(3)
+    words = [f"word{i}" for i in range(3000)]
+    line = lambda: " ".join(random.choices(words, k=40))
+    copied, menu = "\n".join(line() for _ in range(4)), "Home | Wines | Contact us today"
+    # Twelve whole copies, one of them with another ending, and twenty different texts that share a menu.
+    made = [copied] * 12 + [copied + "\nthe end"] + [f"{menu}\n{line()}\n{line()}" for _ in range(20)]
+    rows = [(i, t, "en", "made", len(t), "mine") for i, t in enumerate(made)]
+    kind = "doc_id long, text string, lang string, source string, n_chars long, stage_result string"
+    docs = spark.createDataFrame(rows, kind)
+    spark.createDataFrame([(1, "word1")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = docs.collect()
+    assert len(left) == 21 and all(r.stage_result == "mine" for r in left)
+    assert sum(r.text.startswith(copied) for r in left) == 1
+    assert not any(menu in r.text for r in left) and all(r.n_chars == len(r.text) > 0 for r in left)
