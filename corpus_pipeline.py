@@ -1,8 +1,8 @@
 """The corpus pipeline: raw documents to token ids, ready for training.
 
-Documents that fail the quality rules go, then the lines that many documents
-share, then all but one of each group of near duplicates, then documents that
-hold a benchmark item; what is left is encoded. Each stage is written to shared
+Documents that fail the quality rules go, then the lines that many different
+documents share, then all but one of each group of near duplicates, then documents
+that hold a benchmark item; what is left is encoded. Each stage is written to shared
 storage and read by the next, so a lost executor costs at most one stage.
 """
 
@@ -11,28 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import stored
+from cellarbook.llm.batches import spare_name, stored
 from cellarbook.llm.byte_bpe import with_tokens
 from cellarbook.llm.decontaminate import with_benchmark_items
 from cellarbook.llm.jobs import vocabulary_path
 from cellarbook.llm.line_dedup import dedup_lines
-from cellarbook.llm.near_duplicates import drop_near_duplicates
+from cellarbook.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cellarbook.llm.repetition import repetition_rules
 
-NOTE = "_stage_result"
+NOTE = "stage_result"
+# Benchmark items of fewer words are too common to give a document away.
+LEAST_ITEM_WORDS = 8
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the repetition rules keep."""
-    return repetition_rules(docs, out=NOTE).where(F.col(NOTE).kept).drop(NOTE)
+    note = spare_name(docs, NOTE)
+    return repetition_rules(docs, out=note).where(F.col(note).kept).drop(note)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    text = F.col(NOTE).kept
+    """Documents without the lines that ten or more of them share; those left without words go.
+
+    Near copies count as one document: else a text that many documents hold whole
+    would lose all its lines in each of them, before one of them is chosen to stay.
+    """
+    note, row, copies = (spare_name(docs, name) for name in (NOTE, "row_number", "copies"))
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, id_col=row).select(F.col("doc_id").alias(row), F.col("component_id").alias(copies))
+    noted = dedup_lines(numbered.join(groups, row), id_col=row, out=note, copy_col=copies)
+    text = F.col(note).kept
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    noted = dedup_lines(docs, out=NOTE)
-    return noted.withColumns({c: v for c, v in changed.items() if c in docs.columns}).drop(NOTE)
+    left = noted.where((F.col(note).n_dropped == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumns({c: v for c, v in changed.items() if c in docs.columns}).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +52,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item of ``LEAST_ITEM_WORDS`` or more words."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return with_benchmark_items(docs, items, out=NOTE).where(F.size(NOTE) == 0).drop(NOTE)
+    note = spare_name(docs, NOTE)
+    return with_benchmark_items(docs, items, least_words=LEAST_ITEM_WORDS, out=note).where(F.size(note) == 0).drop(note)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, token_ids), after checking that the ids decode to the text."""
-    coded = with_tokens(docs, vocabulary_path("byte_bpe_multi_50k.tiktoken"), out=NOTE)
+    note = spare_name(docs, NOTE)
+    coded = with_tokens(docs, vocabulary_path("byte_bpe_multi_50k.tiktoken"), out=note)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    ids = F.when(F.col(NOTE).decoded == text, F.col(NOTE).ids).otherwise(
+    ids = F.when(F.col(note).decoded == text, F.col(note).ids).otherwise(
         F.raise_error(F.concat(F.lit("the tokens do not decode to document "), F.col("doc_id").cast("string")))
     )
     return coded.select("doc_id", "lang", "source", ids.alias("token_ids")).select(
