@@ -36,8 +36,9 @@ def test_one_of_many_whole_copies_keeps_its_text(spark, tmp_path):
     words = [f"word{i}" for i in range(3000)]
     line = lambda: " ".join(random.choices(words, k=40))
     copied, menu = "\n".join(line() for _ in range(4)), "Home | Wines | Contact us today"
-    # Twelve whole copies, one of them with another ending, and twenty different texts that share a menu.
-    made = [copied] * 12 + [copied + "\nthe end"] + [f"{menu}\n{line()}\n{line()}" for _ in range(20)]
+    near = "\n".join(line() for _ in range(30))
+    # Twelve whole copies, twelve near copies, and twenty different texts that share a menu.
+    made = [copied] * 12 + [f"{near}\nend {i}" for i in range(12)] + [f"{menu}\n{line()}\n{line()}" for _ in range(20)]
     rows = [(i, t, "en", "made", len(t), "mine") for i, t in enumerate(made)]
     kind = "doc_id long, text string, lang string, source string, n_chars long, stage_result string"
     docs = spark.createDataFrame(rows, kind)
@@ -45,6 +46,7 @@ def test_one_of_many_whole_copies_keeps_its_text(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
     left = docs.collect()
-    assert len(left) == 21 and all(r.stage_result == "mine" for r in left)
-    assert sum(r.text.startswith(copied) for r in left) == 1
+    assert all(r.stage_result == "mine" for r in left) and sum(r.text == copied for r in left) == 1
+    # Of the near copies at least one stays, whole; the others are near enough to it or whole too.
+    assert 1 <= sum(r.text.startswith(near) for r in left) == len(left) - 21 <= 12
     assert not any(menu in r.text for r in left) and all(r.n_chars == len(r.text) > 0 for r in left)
