@@ -16,12 +16,14 @@ from cellarbook.llm.byte_bpe import with_tokens
 from cellarbook.llm.decontaminate import with_benchmark_items
 from cellarbook.llm.jobs import vocabulary_path
 from cellarbook.llm.line_dedup import dedup_lines
-from cellarbook.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from cellarbook.llm.near_duplicates import drop_near_duplicates
 from cellarbook.llm.repetition import repetition_rules
 
 NOTE = "stage_result"
 # Benchmark items of fewer words are too common to give a document away.
 LEAST_ITEM_WORDS = 8
+# A document that shares this part of its text with others is a copy of them.
+COPIED = 0.8
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,19 +33,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without words go.
+    """All documents, without the lines that ten or more different texts share.
 
-    Near copies count as one document: else a text that many documents hold whole
-    would lose all its lines in each of them, before one of them is chosen to stay.
+    Whole copies of a text count once, and a document that would lose nearly all of
+    its text stays as it is: it is a near copy, of which the next stage keeps one.
+    Else a text that many documents hold would be lost in every one of them.
     """
-    note, row, copies = (spare_name(docs, name) for name in (NOTE, "row_number", "copies"))
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered, id_col=row).select(F.col("doc_id").alias(row), F.col("component_id").alias(copies))
-    noted = dedup_lines(numbered.join(groups, row), id_col=row, out=note, copy_col=copies)
-    text = F.col(note).kept
+    note, copies = (spare_name(docs, name) for name in (NOTE, "copies"))
+    noted = dedup_lines(docs.withColumn(copies, F.xxhash64("text")), out=note, copy_col=copies)
+    kept, whole = F.col(note).kept, F.col("text")
+    text = F.when(F.length(kept) > (1 - COPIED) * F.length(whole), kept).otherwise(whole)
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    left = noted.where((F.col(note).n_dropped == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumns({c: v for c, v in changed.items() if c in docs.columns}).select(docs.columns)
+    return noted.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
