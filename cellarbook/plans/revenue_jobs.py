@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.keys import nan_to_null
-from cellarbook.functions.money import EXACT, total_or_zero
+from cellarbook.functions.money import exact_sum, total_or_zero
 from cellarbook.operators.reconcile import bridge_join, inner_join
 from cellarbook.operators.revenue import (
     MERGED_COLUMNS,
@@ -15,7 +15,7 @@ from cellarbook.operators.revenue import (
     top_products,
     with_row_revenue,
 )
-from cellarbook.operators.scoring import SCORE_DIGITS, class_summary, threshold_split, with_z_score
+from cellarbook.operators.scoring import class_summary, threshold_split, with_z_score
 from cellarbook.plans.sql import with_stages
 from cellarbook.plans.stages import Stages
 from cellarbook.sources.csv import write_csv
@@ -121,7 +121,7 @@ def global_sum_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GLOBAL_MEAN_SQL = with_stages(
-    "SELECT round(avg(price), 9) AS mean_price, count(price) AS priced_rows FROM erp_clean",
+    "SELECT avg(price) AS mean_price, count(price) AS priced_rows FROM erp_clean",
     upto="erp_clean",
 )
 
@@ -129,28 +129,24 @@ GLOBAL_MEAN_SQL = with_stages(
 def global_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean clean catalogue price and the number of priced rows.
 
-    The mean is an exact decimal average rounded to 9 decimals, so it does not
-    depend on the order in which partial sums are merged.
+    The sum is a decimal, so the mean does not depend on the order in which partial sums are merged.
     """
     erp = Stages.read(spark, base_dir).erp_clean
     return erp.agg(
-        F.round(F.avg(F.col("price").cast(EXACT)), SCORE_DIGITS).cast("double").alias("mean_price"),
+        (exact_sum("price").cast("double") / F.nullif(F.count("price"), F.lit(0))).alias("mean_price"),
         F.count("price").alias("priced_rows"),
     )
 
 
 SAMPLE_STDDEV_SQL = with_stages(
-    "SELECT round(stddev_samp(price), 9) AS stddev_price FROM erp_clean", upto="erp_clean"
+    "SELECT stddev_samp(price) AS stddev_price FROM erp_clean", upto="erp_clean"
 )
 
 
 def sample_stddev_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sample standard deviation of clean catalogue prices (divisor n - 1), rounded to 9 decimals.
-
-    The rounding keeps the figure independent of how partial aggregates are merged.
-    """
+    """Sample standard deviation of clean catalogue prices (divisor n - 1)."""
     erp = Stages.read(spark, base_dir).erp_clean
-    return erp.agg(F.round(F.stddev_samp("price"), SCORE_DIGITS).alias("stddev_price"))
+    return erp.agg(F.stddev_samp("price").alias("stddev_price"))
 
 
 Z_SCORE_SQL = with_stages(
