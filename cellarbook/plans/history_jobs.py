@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators.cleaning import clean_product_links, web_products
+from cellarbook.operators.cleaning import clean_product_links
 from cellarbook.operators.history import (
     catalog_versions,
+    current_products,
     latest_catalog,
     latest_posts,
     post_versions,
@@ -83,12 +84,7 @@ def latest_web_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_inputs(raw: RawExtracts) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean-shaped catalogue, mapping and web tables built from the latest extract state."""
     erp = latest_catalog(catalog_versions(raw.erp)).drop("extracted_at")
-    posts = latest_posts(post_versions(raw.web))
-    web = (
-        posts.where(web_products(posts))
-        .select(F.col("sku").alias("id_web"), "total_sales", "post_title", "post_type")
-        .distinct()
-    )
+    web = current_products(latest_posts(post_versions(raw.web)))
     return erp, clean_product_links(raw.links), web
 
 
