@@ -6,6 +6,11 @@ reached. No piece crosses from a word into the space before the next one, so
 the state after each such border is the start state: the words are chunks whose
 state map is constant, and the counts of a batch of texts are the prefix sums
 over its chunks.
+
+A longer run without a border, as in scripts without spaces, is cut into chunks of
+fixed length. Each has a map from the state before it to the state after it and the
+tokens emitted between; a scan composes these maps along the run. The states are too
+many to list in every map, so a map is filled in for those that are met.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ MIXED = re.compile(rf"{LETTER}(?!{LETTER})[^{SPACE}]|(?!{LETTER})[^{SPACE}]{LETT
 # Transitions and chunks a task remembers before it starts afresh; bounds its memory.
 MAX_TRANSITIONS = 1_500_000
 MAX_CHUNKS = 1_500_000
+# Characters of a chunk at most, and the chunks of long runs whose maps a task remembers.
+CHUNK_CHARS = 512
+MAX_MAPS = 20_000
 START = 0
 NEVER = float("inf")
 # Layout of the packed transitions.
@@ -80,6 +88,14 @@ class CountingTransducer:
         self.states = [start]
         self.numbers = {start: START}
         self.moves: dict[int, int] = {}
+        self.maps: dict[str, dict[int, tuple[int, int]]] = {}
+
+    def _number(self, state: tuple) -> int:
+        number = self.numbers.get(state)
+        if number is None:
+            number = self.numbers[state] = len(self.states)
+            self.states.append(state)
+        return number
 
     def merge(self, text: str) -> list[str]:
         """The tokens of a short text by merging: the best-scored pair first, the leftmost among equals."""
@@ -114,37 +130,51 @@ class CountingTransducer:
                 break
         grown = fewer + (1 if token in self.costs else len(char.encode()))
         key = tuple((s + char, t, n - grown) for s, t, n in places if s + char in self.open) + (("", token, 0),)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
         # An emission can be negative: a longer piece takes the place of several.
-        move = self.moves[state << CHAR_BITS | ord(char)] = number << EMIT_BITS | (grown + EMIT_ZERO)
+        move = self.moves[state << CHAR_BITS | ord(char)] = self._number(key) << EMIT_BITS | (grown + EMIT_ZERO)
         return move
 
-    def count(self, chunk: str) -> int:
-        """Tokens of a chunk, read from the start state."""
-        if len(self.moves) >= MAX_TRANSITIONS:
-            self._clear()
-        state, total, get = START, 0, self.moves.get
+    def read(self, state: int, chunk: str) -> tuple[int, int]:
+        """The state after a chunk that is entered in ``state``, and the tokens emitted on the way."""
+        total, get = 0, self.moves.get
         for char in chunk:
             move = get(state << CHAR_BITS | ord(char)) or self._move(state, char)
             state = move >> EMIT_BITS
             total += move & EMIT_MASK
-        return total - EMIT_ZERO * len(chunk)
+        return state, total - EMIT_ZERO * len(chunk)
+
+    def count(self, run: str) -> int:
+        """Tokens of a run without a border; those of a long one by the maps of its chunks."""
+        if len(run) <= CHUNK_CHARS and len(self.moves) < MAX_TRANSITIONS:
+            return self.read(START, run)[1]
+        state, total = START, 0
+        for i in range(0, len(run), CHUNK_CHARS):
+            if len(self.moves) >= MAX_TRANSITIONS or len(self.maps) >= MAX_MAPS:
+                places = self.states[state]
+                self._clear()
+                state = self._number(places)
+            chunk = run[i : i + CHUNK_CHARS]
+            exits = self.maps.setdefault(chunk, {})
+            if state not in exits:
+                exits[state] = self.read(state, chunk)
+            state, emitted = exits[state]
+            total += emitted
+        return total
 
     def totals(self, texts: Iterable[str | None]) -> np.ndarray:
         """Tokens of each text; a null or empty text has none."""
-        chunks = [self.chunks.findall(SPACE + t.replace(" ", SPACE)) if t else () for t in texts]
-        ends = np.cumsum([0, *map(len, chunks)])
+        runs = [self.chunks.findall(SPACE + t.replace(" ", SPACE)) if t else () for t in texts]
+        ends = np.cumsum([0, *map(len, runs)])
         known = self.counts
         emitted = []
-        for chunk in chain.from_iterable(chunks):
-            n = known.get(chunk)
+        for run in chain.from_iterable(runs):
+            n = known.get(run)
             if n is None:
+                n = self.count(run)
                 if len(known) >= MAX_CHUNKS:
                     known.clear()
-                n = known[chunk] = self.count(chunk)
+                if len(run) <= CHUNK_CHARS:
+                    known[run] = n
             emitted.append(n)
         before = np.cumsum([0, *emitted])
         return before[ends[1:]] - before[ends[:-1]]
