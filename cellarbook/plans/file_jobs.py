@@ -16,6 +16,7 @@ from cellarbook.sources.tables import Workspace
 from cellarbook.sources.workbooks import (
     audit_workbooks,
     decode_workbooks,
+    decoding_tasks,
     ingest_log,
     raw_rows,
     read_sheet,
@@ -118,9 +119,11 @@ def ingest_workbooks(ws: Workspace, files: DataFrame) -> DataFrame:
     a file already present in a raw table (a run stopped before writing its
     log) are not appended again. The log is written last.
     """
+    # Told from the delivered table alone, before the log's own files join in.
+    tasks = decoding_tasks(files)
     if ws.exists("ingest_log"):
         files = files.join(ws.table("ingest_log").select("path"), "path", "left_anti")
-    decoded = ws.save("ingest_decoded", decode_workbooks(files, strict=False))
+    decoded = ws.save("ingest_decoded", decode_workbooks(files, strict=False, tasks=tasks))
     for kind, table in (("erp", "raw_erp"), ("liaison", "raw_liaison"), ("web", "raw_web")):
         rows = raw_rows(decoded, kind)
         if ws.exists(table):

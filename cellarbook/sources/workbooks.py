@@ -2,9 +2,9 @@
 
 Reading: the input is a DataFrame of files (path, content), as produced by
 ``spark.read.format("binaryFile")`` over a landing folder or stored in a
-table. Files are spread over tasks by a hash of their path, and each task
-decodes its workbooks with ``mapInArrow``; a workbook is never split, so
-scale comes from the number of files.
+table. Tasks decode the workbooks that they read with ``mapInArrow``; only a table
+of few stored files is dealt out to more tasks first. A workbook is never split,
+so scale comes from the number of workbooks.
 
 Writing: each task streams its partition's rows into workbooks (a new workbook
 every time a sheet would pass the row limit) that stay where they are written. A
@@ -140,21 +140,34 @@ def file_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def decoding_tasks(files: DataFrame) -> int:
+    """Tasks to deal the workbooks of ``files`` out to before decoding; 0 to leave them where they are read.
+
+    A table stored in at least as many files as the cluster has cores is read by
+    enough tasks, so its workbooks need no shuffle. A smaller one, or rows that come
+    from no file, would keep most cores idle.
+    """
+    spark = files.sparkSession
+    return 0 if len(files.inputFiles()) >= spark.sparkContext.defaultParallelism else file_tasks(spark)
+
+
+def _dealt_out(files: DataFrame, tasks: int | None) -> DataFrame:
+    rows = files.select("path", "content")
+    tasks = decoding_tasks(files) if tasks is None else tasks
+    return rows.repartition(tasks, "path") if tasks else rows
+
+
 def decode_workbooks(files: DataFrame, strict: bool = False, tasks: int | None = None) -> DataFrame:
     """Decode every workbook of ``files`` (path, content) into file rows and typed data rows.
 
     With ``strict`` a file lacking a required column (or not a workbook) ends
     the job with an error naming the file; otherwise it gets a status row. Files
-    are dealt out to ``tasks`` tasks (by default the session's shuffle partitions);
+    are dealt out to ``tasks`` tasks, by default as many as ``decoding_tasks`` says;
     0 leaves them as they are read, which suits a folder, where Spark fills its
     partitions by file size.
     """
-    spark = files.sparkSession
-    ship_package(spark)
-    spread = files.select("path", "content")
-    if tasks != 0:
-        spread = spread.repartition(tasks or file_tasks(spark), "path")
-    return spread.mapInArrow(_decoder(strict), DECODED_SCHEMA)
+    ship_package(files.sparkSession)
+    return _dealt_out(files, tasks).mapInArrow(_decoder(strict), DECODED_SCHEMA)
 
 
 AUDIT_SCHEMA = (
@@ -195,10 +208,12 @@ def audit_file(path: str, content: bytes) -> list[dict]:
     return list(records.values())
 
 
-def audit_workbooks(files: DataFrame) -> DataFrame:
-    """``audit_file`` of every workbook of ``files`` (path, content), in tasks; a damaged file ends nothing."""
-    spark = files.sparkSession
-    ship_package(spark)
+def audit_workbooks(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``audit_file`` of every workbook of ``files`` (path, content), in tasks; a damaged file ends nothing.
+
+    ``tasks`` is that of ``decode_workbooks``.
+    """
+    ship_package(files.sparkSession)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,8 +222,7 @@ def audit_workbooks(files: DataFrame) -> DataFrame:
                 if records:
                     yield pa.RecordBatch.from_pylist(records)
 
-    spread = files.select("path", "content").repartition(file_tasks(spark), "path")
-    return spread.mapInArrow(audit, AUDIT_SCHEMA)
+    return _dealt_out(files, tasks).mapInArrow(audit, AUDIT_SCHEMA)
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:

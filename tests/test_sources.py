@@ -211,6 +211,17 @@ def test_landing_folder_reads_like_the_landing_table(spark, sf_mid):
     assert len(os.listdir(os.path.join(output, "landed"))) == 1
 
 
+def test_workbooks_of_many_stored_files_are_decoded_where_they_are_read(spark, sf_mid):
+    few = spark.read.parquet(os.path.join(sf_mid, "landing_workbooks.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="cellarbook-inbox-"), "table")
+    few.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(path)
+    many = spark.read.parquet(path)
+    for work in (decode_workbooks, audit_workbooks):
+        shuffles = ["Exchange" in work(files)._jdf.queryExecution().toString() for files in (few, many)]
+        assert shuffles == [True, False]
+        assert sorted(map(str, work(few).collect())) == sorted(map(str, work(many).collect()))
+
+
 def test_workbook_ingest_is_idempotent(spark, sf_mid):
     from cellarbook.plans.file_jobs import ingest_workbooks
 
