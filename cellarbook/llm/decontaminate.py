@@ -24,6 +24,8 @@ EDIT_RATE = 0.2
 MIN_WORDS = 8
 # Items are searched for in blocks of about this many characters; bounds what is broadcast.
 BLOCK_CHARS = 2_000_000
+# Blocks whose indexes a worker process keeps, at some 130 MB each.
+HELD_BLOCKS = 4
 RESULT = "array<struct<item_id: {id_type}, distance: int, end_word: int>>"
 
 _WORD = re.compile(r"\w+")
@@ -124,8 +126,20 @@ class ItemIndex:
         return [(self.items[i][0], *found) for i, found in sorted(best.items())]
 
 
-# The index that a worker process used last, so that the batches and tasks of a block share one.
-_INDEXES: dict[str, ItemIndex] = {}
+# The indexes of a worker process by search and block, shared by its batches and tasks.
+_INDEXES: dict[tuple[str, int], ItemIndex] = {}
+
+
+def _index(search: str, block: int, items: list[tuple], edit_rate: float, min_words: int) -> ItemIndex:
+    """The index of a block, built at first use; those of earlier searches are let go."""
+    if any(other != search for other, _ in _INDEXES):
+        _INDEXES.clear()
+    if (search, block) not in _INDEXES:
+        if len(_INDEXES) == HELD_BLOCKS:
+            # Every batch asks for the blocks in turn, so the newest is needed again last.
+            _INDEXES.popitem()
+        _INDEXES[search, block] = ItemIndex(items, edit_rate, min_words)
+    return _INDEXES[search, block]
 
 
 def _blocks(
@@ -170,15 +184,12 @@ def with_benchmark_items(
     """
     kind = items.schema[item_id_col].dataType.simpleString()
     none = F.array().cast(RESULT.format(id_type=kind))
-    found = []
-    for block in _blocks(items, item_id_col, item_text_col, block_chars, least_words):
+    found, search = [], uuid4().hex
+    for i, block in enumerate(_blocks(items, item_id_col, item_text_col, block_chars, least_words)):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def kernel(texts: Iterable[str | None], shared=shared, name=uuid4().hex) -> Iterator[list]:
-            if name not in _INDEXES:
-                _INDEXES.clear()
-                _INDEXES[name] = ItemIndex(shared.value, edit_rate, min_words)
-            return map(_INDEXES[name].matches, texts)
+        def kernel(texts: Iterable[str | None], shared=shared, i=i) -> Iterator[list]:
+            return map(_index(search, i, shared.value, edit_rate, min_words).matches, texts)
 
         found.append(text_function(docs, kernel, RESULT.format(id_type=kind))(F.col(text_col)))
     return docs.withColumn(out, F.concat(none, *found))
