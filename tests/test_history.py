@@ -154,6 +154,22 @@ def test_keyed_state_rewrites_only_touched_buckets(spark):
     assert again == rows
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    from cellarbook.sources.state import KeyedStateTable
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table = KeyedStateTable(spark, f"{tmp_path}/state", "k", buckets=1)
+        rows = spark.range(0, 100_000, 1, 8).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
+        merged = table.merge(rows, lambda df: df.distinct())
+        assert merged.count() == 100_000
+        assert len(merged.inputFiles()) > 1
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_stopped_merge_keeps_the_earlier_state(spark, monkeypatch):
     from cellarbook.sources import state
 
