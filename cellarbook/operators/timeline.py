@@ -38,8 +38,10 @@ def latest_spans(versions: DataFrame, key: str, order: Sequence[str]) -> DataFra
     hold together, and a row known no earlier than a greater one never holds.
     """
     content = [c for c in versions.columns if c != "since"]
-    rows = versions.where("since IS NOT NULL").groupBy(*content).agg(F.min("since").alias("since"))
-    marks = rows.groupBy(key, *order).agg(F.min("since").alias("_known"))
+    known = versions.where("since IS NOT NULL")
+    rows = known.groupBy(*content).agg(F.min("since").alias("since"))
+    # Taken from the versions, not from their distinct rows: so titles and other content are not read for it.
+    marks = known.groupBy(key, *order).agg(F.min("since").alias("_known"))
     greater = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     ends = marks.select(key, *order, F.min("_known").over(greater).alias("until"))
     return rows.join(ends, [key, *order]).where("until IS NULL OR since < until")
@@ -103,8 +105,10 @@ def revenue_steps(spans: DataFrame, *keys: str) -> DataFrame:
         F.struct(F.col("since").alias("at"), F.lit(1).alias("rows"), revenue.alias("revenue")),
         F.struct(F.col("until").alias("at"), F.lit(-1).alias("rows"), (-revenue).cast(EXACT).alias("revenue")),
     )
-    steps = spans.select(*keys, F.inline(ends)).where("at IS NOT NULL")
-    return steps.groupBy(*keys, "at").agg(F.sum("rows").alias("rows"), F.sum("revenue").cast(EXACT).alias("revenue"))
+    changes = spans.select(*keys, F.inline(ends)).where("at IS NOT NULL")
+    steps = changes.groupBy(*keys, "at").agg(F.sum("rows").alias("rows"), F.sum("revenue").cast(EXACT).alias("revenue"))
+    # Else the tasks that join the spans also do all that follows by key, and hold the memory of every step at once.
+    return steps.repartition(*keys) if keys else steps
 
 
 def revenue_by_time(spans: DataFrame, times: Sequence[int]) -> DataFrame:

@@ -92,3 +92,14 @@ def test_approx_quantiles_rank_error(stages):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, p in enumerate(prices) if p == value]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_revenue_over_time_is_compared_in_other_tasks_than_it_is_joined(spark):
+    from cellarbook.operators.timeline import revenue_corrections, revenue_movements
+
+    linked = spark.createDataFrame([], "product_id int, id_web string, price double, since timestamp, until timestamp")
+    spans = linked.join(spark.createDataFrame([], "id_web string, total_sales double").hint("merge"), "id_web")
+    for compared in (revenue_movements(spans, [0]), revenue_corrections(spans, spans, [0])):
+        plan = plan_text(compared, "simple")
+        after_join = plan[plan.index("Window") : plan.index("SortMergeJoin")]
+        assert "Exchange hashpartitioning(product_id" in after_join
