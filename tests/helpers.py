@@ -9,7 +9,7 @@ from datetime import datetime
 
 import duckdb
 
-RAW_TABLES = ["erp_catalog", "product_links", "web_export", "landing_workbooks"]
+RAW_TABLES = ["erp_catalog", "product_links", "web_export", "landing_workbooks", "pages"]
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with the raw tables of ``base_dir`` as views, timestamps in UTC."""
     con = duckdb.connect()
