Shuffle texts of product posts only in monthly_run_on_latest

Symptom: monthly_run_on_latest shuffled about four times as much data as it read.
Evidence: Finding each post's latest version moved every web export row twice with all its texts, though most rows are attachments, variations and revisions, which the job drops afterwards.
Fix: Versions that are not products with a SKU keep only their post number and times, so they still replace older product versions but carry no texts through the shuffles.
Effect: at 1 GB of input CPU 601 -> 556 s, shuffle 4.11 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 2276 -> 1917 s, shuffle 25.41 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 602 -> 559 s, shuffle 4.11 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -13,6 +13,7 @@ from cellarbook.operators.history import (
     latest_posts,
     post_versions,
     price_history,
+    product_details,
 )
 from cellarbook.operators.revenue import MERGED_COLUMNS, product_revenue
 from cellarbook.operators.scoring import classify
@@ -84,7 +85,7 @@ def latest_web_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_inputs(raw: RawExtracts) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean-shaped catalogue, mapping and web tables built from the latest extract state."""
     erp = latest_catalog(catalog_versions(raw.erp)).drop("extracted_at")
-    web = current_products(latest_posts(post_versions(raw.web)))
+    web = current_products(latest_posts(product_details(post_versions(raw.web))))
     return erp, clean_product_links(raw.links), web
 
 

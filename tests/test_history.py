@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
@@ -303,3 +304,40 @@ def test_streams_read_tables_of_part_files(spark, sf_small, tmp_path):
     for job in (streaming_extract_ingest_job, streaming_extract_metrics_job):
         parts, single = job(spark, str(tmp_path)).collect(), job(spark, sf_small).collect()
         assert parts and sorted(map(str, parts)) == sorted(map(str, single))
+
+
+def test_latest_products_shuffle_no_details_of_other_posts(spark, sf_small):
+    """A post's latest version counts whatever its type, but only product posts carry their texts along."""
+    from cellarbook.operators.history import current_products, latest_posts, post_versions
+    from cellarbook.plans.history_jobs import latest_inputs
+
+    jan, feb = datetime(2026, 1, 15), datetime(2026, 2, 15)
+    nan = float("nan")
+    # Posts made up for this test.
+    rows = [
+        (1, "A", 5.0, "Rouge", "product", "publish", jan, jan),
+        (1, "A", 5.0, "Rouge", "attachment", "inherit", jan, feb),  # no product any more
+        (2, "B", 1.0, "Blanc", "product", "publish", jan, feb),
+        (2, "B", 1.0, "Blanc", "product", "draft", jan, feb),
+        (2, "B", 1.0, "Blanc", "revision", "inherit", jan, feb),  # as late as the product rows
+        (3, "C", 2.0, "Rosé", "product", "publish", jan, jan),
+        (3, None, 2.0, "Rosé", "product", "publish", feb, jan),  # lost its SKU
+        (4, "D", 3.0, "Cidre", "product", "publish", jan, jan),
+        (4, "D", 3.0, "Cidre", None, None, jan, feb),  # lost its type
+        (5, "E", nan, None, "product", None, jan, jan),
+        (5, "E", nan, None, "product", None, jan, jan),
+        (6, "F", 4.0, "Porto", "revision", "inherit", jan, jan),
+        (6, "F", 4.0, "Porto", "product", "publish", jan, feb),  # became a product
+    ]
+    raw = RawExtracts.read(spark, sf_small)
+    columns = ["post_id", "sku", "total_sales", "post_title", "post_type", "post_status", "post_modified", "extracted_at"]
+    raw.web = spark.createDataFrame(rows, raw.web.select(*columns).schema)
+    web = latest_inputs(raw)[2]
+    assert _sorted(web) == [
+        "('B', 1.0, 'Blanc', 'product')",
+        "('E', None, None, 'product')",
+        "('F', 4.0, 'Porto', 'product')",
+    ]
+    assert _sorted(web) == _sorted(current_products(latest_posts(post_versions(raw.web))))
+    plan = latest_inputs(RawExtracts.read(spark, sf_small))[2]._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN [^,]* THEN post_title#\d+ END AS post_title", plan)
